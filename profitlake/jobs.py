@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlake.plans import mart
+from profitlake.session import scratch_path
+from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
 
 PERIOD_START = "2026-01-01"
@@ -78,3 +80,44 @@ def executive_summary_series(spark: SparkSession, folder: str, start: str = PERI
     """The executive summary for every day of a date range."""
     w = Warehouse(spark, folder)
     return mart.executive_summary_series(w.fact, w.dim_date, start, end)
+
+
+def report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded, numbered line of every readable report export."""
+    return reports.read_report_lines(Warehouse(spark, folder).report_files)
+
+
+def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales lines parsed from the report exports."""
+    return reports.accepted_lines(reports.parse_reports(Warehouse(spark, folder).report_files))
+
+
+def report_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines that fail parsing, with the first failing field and a preview."""
+    return reports.rejected_lines(reports.parse_reports(Warehouse(spark, folder).report_files))
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export: readable or not, lines read, skipped, accepted and rejected."""
+    files = Warehouse(spark, folder).report_files
+    return reports.ingest_summary(files, reports.parse_reports(files))
+
+
+def normalized_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted lines as the normalized CSV, then read the folder back."""
+    path = out_dir or scratch_path(spark, "normalized-csv")
+    sales = report_ingest(spark, folder)
+    csv_export.write_normalized_csv(sales, path)
+    return csv_export.read_normalized_csv(spark, path)
+
+
+def staging_append(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Append the parsed export lines to staging; return the whole table after."""
+    path = out_dir or scratch_path(spark, "staging-append")
+    w = Warehouse(spark, folder)
+    return staging.append_staging(w.staged_lines, report_ingest(spark, folder), path)
+
+
+def duplicate_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of byte-identical report exports."""
+    return landing.duplicate_exports(Warehouse(spark, folder).report_files)
