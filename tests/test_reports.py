@@ -24,12 +24,11 @@ def test_report_lines_match(spark, sf001, parsed):
 
 def test_report_ingest_matches(spark, sf001, parsed):
     got = sorted((tuple(r) for r in jobs.report_ingest(spark, sf001).collect()), key=repr)
-    want = sorted(
-        (p, p.rsplit("/", 1)[-1], n, *[payload[k] for k in (
-            "cust_code", "customer_name", "item_code", "item_description", "invoice_date",
-            "invoice_no", "quantity", "price", "amount", "cost", "profit", "margin")])
-        for p, ok, lines in parsed for n, _, status, payload in lines if status == "accepted"),
-        key=repr)
+    fields = ("cust_code", "customer_name", "item_code", "item_description", "invoice_date",
+              "invoice_no", "quantity", "price", "amount", "cost", "profit", "margin")
+    want = sorted(((p, p.rsplit("/", 1)[-1], n, *[payload[k] for k in fields])
+                   for p, ok, lines in parsed for n, _, status, payload in lines
+                   if status == "accepted"), key=repr)
     assert got == want
 
 
