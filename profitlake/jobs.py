@@ -12,8 +12,10 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from profitlake.plans import mart
+from profitlake.operators import dimensions, facts, layout, quality, versions
+from profitlake.plans import mart, views
 from profitlake.session import scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
@@ -21,6 +23,8 @@ from profitlake.tables import Warehouse
 PERIOD_START = "2026-01-01"
 PERIOD_END = "2026-11-30"
 CLOSE_DATE = "2026-11-30"
+# Staging loads made from this instant on (UTC) are the batch the warehouse lacks.
+BATCH_SINCE = "2026-12-01 00:00:00+00:00"
 TREND_FIRST_MONTH = "2021-01"
 TREND_LAST_MONTH = "2026-11"
 
@@ -121,3 +125,133 @@ def staging_append(spark: SparkSession, folder: str, out_dir: str | None = None)
 def duplicate_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of byte-identical report exports."""
     return landing.duplicate_exports(Warehouse(spark, folder).report_files)
+
+
+def _base(w: Warehouse) -> dict[str, DataFrame]:
+    return {"dim_customer": w.dim_customer, "dim_item": w.dim_item, "dim_date": w.dim_date,
+            "fact_sales_profitability": w.fact}
+
+
+def upsert_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Customer dimension after a type-1 upsert from all staged lines, as a new version."""
+    w = Warehouse(spark, folder)
+    root = out_dir or scratch_path(spark, "dim-customer")
+    versions.write_version(dimensions.upsert_customers(w.dim_customer, w.staged_lines), root)
+    return versions.read_latest(spark, root)
+
+
+def upsert_items(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Item dimension after a type-1 upsert from all staged lines, as a new version."""
+    w = Warehouse(spark, folder)
+    root = out_dir or scratch_path(spark, "dim-item")
+    versions.write_version(dimensions.upsert_items(w.dim_item, w.staged_lines), root)
+    return versions.read_latest(spark, root)
+
+
+def extend_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension with rows for staged invoice dates it lacks."""
+    w = Warehouse(spark, folder)
+    return dimensions.extend_dates(w.dim_date, w.staged_lines)
+
+
+def load_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fact rows that all staged lines yield against the upserted dimensions."""
+    w = Warehouse(spark, folder)
+    root = out_dir or scratch_path(spark, "load-facts")
+    customers = upsert_customers(spark, folder, f"{root}/dim_customer")
+    items = upsert_items(spark, folder, f"{root}/dim_item")
+    top = w.fact.agg(F.max("sales_id")).first()[0] or 0
+    load = facts.load_facts(w.staged_lines, customers, items, int(top))
+    versions.write_version(load.facts, f"{root}/fact")
+    return versions.read_latest(spark, f"{root}/fact")
+
+
+def warehouse_load(spark: SparkSession, folder: str, since: str = BATCH_SINCE,
+                   out_dir: str | None = None) -> DataFrame:
+    """Load the staging batch since ``since``; return the fact table afterwards."""
+    w = Warehouse(spark, folder)
+    store = facts.WarehouseStore(spark, out_dir or scratch_path(spark, "warehouse"), _base(w))
+    facts.warehouse_load(store, w.staged_lines, since)
+    return store.fact()
+
+
+def batch_reload(spark: SparkSession, folder: str, since: str = BATCH_SINCE,
+                 out_dir: str | None = None) -> DataFrame:
+    """Run the batch load twice, as after a retry; return the fact table after."""
+    w = Warehouse(spark, folder)
+    store = facts.WarehouseStore(spark, out_dir or scratch_path(spark, "warehouse"), _base(w))
+    facts.warehouse_load(store, w.staged_lines, since)
+    facts.warehouse_load(store, w.staged_lines, since)
+    return store.fact()
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL violations per checked warehouse column."""
+    return quality.null_violations(_base(Warehouse(spark, folder)))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated primary and unique key values of staging and the warehouse."""
+    w = Warehouse(spark, folder)
+    return quality.key_violations({"staged_lines": w.staged_lines, **_base(w)})
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose date, customer or item key has no dimension row."""
+    w = Warehouse(spark, folder)
+    return quality.orphan_facts(w.fact, _base(w))
+
+
+def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines repeated on date, customer, item, invoice and amount."""
+    return quality.duplicate_lines(Warehouse(spark, folder).fact)
+
+
+def unloadable_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines that cannot load, with the first reason."""
+    w = Warehouse(spark, folder)
+    return quality.unloadable_staged_lines(w.staged_lines, w.dim_customer, w.dim_item)
+
+
+def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export name: staged lines and sales against fact lines and sales."""
+    w = Warehouse(spark, folder)
+    return quality.staging_fact_reconciliation(w.staged_lines, w.fact)
+
+
+def measure_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines whose amount, profit or margin disagree with the other measures."""
+    return quality.measure_consistency(Warehouse(spark, folder).fact)
+
+
+def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct values, min and max of every staging column."""
+    return quality.column_profile(Warehouse(spark, folder).staged_lines)
+
+
+def customer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes staged under several names, with the name kept."""
+    return quality.customer_name_conflicts(Warehouse(spark, folder).staged_lines)
+
+
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name each customer code has had in staging, with when."""
+    return quality.customer_name_history(Warehouse(spark, folder).staged_lines)
+
+
+def late_and_future_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines loaded long after their date, or dated after their load."""
+    return quality.late_and_future_lines(Warehouse(spark, folder).staged_lines)
+
+
+def write_for_lookup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the fact laid out for month, customer, item and invoice reads."""
+    path = out_dir or scratch_path(spark, "fact-lookup")
+    layout.write_for_lookup(Warehouse(spark, folder).fact, path)
+    return layout.read_for_lookup(spark, path)
+
+
+def publish_report_views(spark: SparkSession, folder: str, catalog_root: str | None = None) -> DataFrame:
+    """Register the tables and publish the mart views; list the views' columns."""
+    views.register_tables(spark, folder, catalog_root or scratch_path(spark, "catalog"))
+    return views.view_columns(spark, views.publish_views(spark))
