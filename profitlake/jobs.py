@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlake.operators import dimensions, facts, layout, quality, versions
-from profitlake.plans import mart, views
+from profitlake.plans import customers, lookups, mart, profitability, views
 from profitlake.session import scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
@@ -27,6 +27,9 @@ CLOSE_DATE = "2026-11-30"
 BATCH_SINCE = "2026-12-01 00:00:00+00:00"
 TREND_FIRST_MONTH = "2021-01"
 TREND_LAST_MONTH = "2026-11"
+COMPARE_MONTH = (2026, 10)
+LOOKUP_INVOICE_SUFFIX = "77"
+SERVICE_CUSTOMER = "TIDE001"
 
 
 def staging_lines_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,3 +258,139 @@ def publish_report_views(spark: SparkSession, folder: str, catalog_root: str | N
     """Register the tables and publish the mart views; list the views' columns."""
     views.register_tables(spark, folder, catalog_root or scratch_path(spark, "catalog"))
     return views.view_columns(spark, views.publish_views(spark))
+
+
+def customer_item_profitability(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                                to_date: str = PERIOD_END) -> DataFrame:
+    """Quantity, sales, cost, profit and margin per customer and item over a period."""
+    w = Warehouse(spark, folder)
+    return profitability.customer_item_profitability(w.fact, w.dim_date, w.dim_customer,
+                                                     w.dim_item, from_date, to_date)
+
+
+def customer_profitability(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                           to_date: str = PERIOD_END) -> DataFrame:
+    """Sales, cost, profit, margin, lines and invoices per customer over a period."""
+    w = Warehouse(spark, folder)
+    return profitability.customer_profitability(w.fact, w.dim_date, w.dim_customer,
+                                                from_date, to_date)
+
+
+def item_profitability(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                       to_date: str = PERIOD_END) -> DataFrame:
+    """Quantity, sales, cost, profit, margin and buyers per item over a period."""
+    w = Warehouse(spark, folder)
+    return profitability.item_profitability(w.fact, w.dim_date, w.dim_item, from_date, to_date)
+
+
+def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales, cost, profit, credits and activity counts."""
+    w = Warehouse(spark, folder)
+    return profitability.monthly_sales_trend(w.fact, w.dim_date)
+
+
+def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit by month with quarter, year and total subtotals."""
+    w = Warehouse(spark, folder)
+    return profitability.sales_by_calendar(w.fact, w.dim_date)
+
+
+def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per invoice number across the warehouse."""
+    w = Warehouse(spark, folder)
+    return profitability.invoice_totals(w.fact, w.dim_date)
+
+
+def loss_making_lines(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                      to_date: str = PERIOD_END) -> DataFrame:
+    """Every line sold at a loss in a period, with labels."""
+    w = Warehouse(spark, folder)
+    return profitability.loss_making_lines(w.fact, w.dim_date, w.dim_customer, w.dim_item,
+                                           from_date, to_date)
+
+
+def top_items_per_customer(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                           to_date: str = PERIOD_END, k: int = 5) -> DataFrame:
+    """Each customer's best-selling items over a period."""
+    w = Warehouse(spark, folder)
+    return profitability.top_items_per_customer(w.fact, w.dim_date, from_date, to_date, k)
+
+
+def top_customers_by_profit(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                            to_date: str = PERIOD_END, k: int = 20) -> DataFrame:
+    """The most profitable customers over a period."""
+    w = Warehouse(spark, folder)
+    return profitability.top_customers_by_profit(w.fact, w.dim_date, w.dim_customer,
+                                                 from_date, to_date, k)
+
+
+def item_abc_classification(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                            to_date: str = PERIOD_END) -> DataFrame:
+    """Pareto (ABC) classes of items by share of period sales."""
+    w = Warehouse(spark, folder)
+    return profitability.item_abc_classification(w.fact, w.dim_date, from_date, to_date)
+
+
+def period_over_period(spark: SparkSession, folder: str, year: int = COMPARE_MONTH[0],
+                       month: int = COMPARE_MONTH[1]) -> DataFrame:
+    """Per customer, a month's sales against the same month a year earlier."""
+    w = Warehouse(spark, folder)
+    return customers.period_over_period(w.fact, w.dim_date, year, month)
+
+
+def rolling_90_day_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and purchase day, the day's and the trailing 90 days' sales."""
+    w = Warehouse(spark, folder)
+    return customers.rolling_90_day_sales(w.fact, w.dim_date)
+
+
+def customer_rfm(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    w = Warehouse(spark, folder)
+    return customers.customer_rfm(w.fact, w.dim_date, as_of)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    w = Warehouse(spark, folder)
+    return customers.customer_cohort_retention(w.fact, w.dim_date)
+
+
+def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New customers per month and their first-month sales."""
+    w = Warehouse(spark, folder)
+    return customers.new_customers_by_month(w.fact, w.dim_date)
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime activity, sales and profit per customer."""
+    w = Warehouse(spark, folder)
+    return customers.customer_lifetime_summary(w.fact, w.dim_date, w.dim_customer)
+
+
+def purchase_gap_overdue(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> DataFrame:
+    """Customer-item pairs overdue against their usual reorder interval."""
+    w = Warehouse(spark, folder)
+    return customers.purchase_gap_overdue(w.fact, w.dim_date, as_of)
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change in the unit price a customer paid for an item."""
+    w = Warehouse(spark, folder)
+    return customers.price_changes(w.fact, w.dim_date)
+
+
+def invoice_lookup(spark: SparkSession, folder: str,
+                   suffix: str = LOOKUP_INVOICE_SUFFIX) -> DataFrame:
+    """Warehouse lines of the invoice numbers ending in ``suffix``, with labels."""
+    w = Warehouse(spark, folder)
+    wanted = lookups.invoices_ending_with(w.fact, suffix)
+    return lookups.invoice_lookup(w.fact, w.dim_date, w.dim_customer, w.dim_item, wanted)
+
+
+def customer_item_history(spark: SparkSession, folder: str,
+                          cust_code: str = SERVICE_CUSTOMER) -> DataFrame:
+    """Purchase history of one customer code for each item code it has bought."""
+    w = Warehouse(spark, folder)
+    requests = lookups.items_bought_by(w.fact, w.dim_customer, w.dim_item, cust_code)
+    return lookups.customer_item_history(w.fact, w.dim_date, w.dim_customer, w.dim_item, requests)
