@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlake.operators import dimensions, facts, layout, quality, versions
+from profitlake.operators import dimensions, facts, graph, layout, quality, sketches, versions
 from profitlake.plans import customers, lookups, mart, profitability, views
 from profitlake.session import scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
@@ -30,6 +30,8 @@ TREND_LAST_MONTH = "2026-11"
 COMPARE_MONTH = (2026, 10)
 LOOKUP_INVOICE_SUFFIX = "77"
 SERVICE_CUSTOMER = "TIDE001"
+AUDIT_SAMPLE_SIZE = 20
+AUDIT_SEED = 20261201
 
 
 def staging_lines_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,3 +396,37 @@ def customer_item_history(spark: SparkSession, folder: str,
     w = Warehouse(spark, folder)
     requests = lookups.items_bought_by(w.fact, w.dim_customer, w.dim_item, cust_code)
     return lookups.customer_item_history(w.fact, w.dim_date, w.dim_customer, w.dim_item, requests)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    w = Warehouse(spark, folder)
+    return sketches.approx_distinct_customers_by_month(w.fact, w.dim_date)
+
+
+def approx_margin_quantiles_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line margin per item."""
+    return sketches.approx_margin_quantiles_by_item(Warehouse(spark, folder).fact)
+
+
+def approx_heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items holding at least one percent of all warehouse lines."""
+    return sketches.heavy_hitter_items(Warehouse(spark, folder).fact)
+
+
+def invoice_membership_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged invoice numbers flagged when they may already be in the warehouse."""
+    w = Warehouse(spark, folder)
+    return sketches.membership_flags(w.staged_lines, w.fact, "invoice_no")
+
+
+def audit_sample(spark: SparkSession, folder: str, n: int = AUDIT_SAMPLE_SIZE,
+                 seed: int = AUDIT_SEED) -> DataFrame:
+    """A seeded random audit sample of staged lines from every export file."""
+    return sketches.sample_per_group(Warehouse(spark, folder).staged_lines, "source_file", n, seed)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes that probably denote one business, linked through names."""
+    w = Warehouse(spark, folder)
+    return graph.customer_identity_clusters(w.staged_lines, w.dim_customer)
