@@ -88,7 +88,7 @@ def batch_name(since: dt.datetime | str) -> str:
         since = dt.datetime.fromisoformat(since)
     if since.tzinfo is not None:
         since = since.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return "b" + since.strftime("%Y%m%dT%H%M%S")
+    return "b" + since.strftime("%Y%m%dT%H%M%S%f")
 
 
 def _since_literal(since: dt.datetime | str):
@@ -147,17 +147,22 @@ class LoadReport:
 
 def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
                    loaded_at=None, strict_names: bool = False) -> LoadReport:
-    """Load the staged batch ``since <= created_at [< until]`` into the warehouse.
+    """Load the staged batch ``since <= created_at [< until]`` into the warehouse."""
+    rows = staged.where(F.col("created_at") >= _since_literal(since))
+    if until is not None:
+        rows = rows.where(F.col("created_at") < _since_literal(until))
+    return load_batch(store, rows, batch_name(since), loaded_at, strict_names)
+
+
+def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=None,
+               strict_names: bool = False) -> LoadReport:
+    """Load one batch of staged rows into the warehouse.
 
     Dimensions are upserted and dates added from the batch; NULL, key and
     orphan checks run on exactly what is about to be written and stop the
     load before any write.  Dimensions are written before the fact, and the
     batch's facts replace any earlier run of the same batch.
     """
-    batch = batch_name(since)
-    rows = staged.where(F.col("created_at") >= _since_literal(since))
-    if until is not None:
-        rows = rows.where(F.col("created_at") < _since_literal(until))
     customers = dimensions.upsert_customers(store.dim_customer(), rows, loaded_at=loaded_at,
                                             strict=strict_names)
     items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at)
