@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlake.operators import dimensions, facts, graph, layout, quality, sketches, versions
-from profitlake.plans import customers, lookups, mart, profitability, views
+from profitlake.plans import customers, lookups, mart, models, profitability, views
 from profitlake.session import scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
@@ -23,6 +23,8 @@ from profitlake.tables import Warehouse
 PERIOD_START = "2026-01-01"
 PERIOD_END = "2026-11-30"
 CLOSE_DATE = "2026-11-30"
+# Loads lag invoices, so the warehouse holds October 2026 whole but not November.
+LAST_WHOLE_MONTH = "2026-10-31"
 # Staging loads made from this instant on (UTC) are the batch the warehouse lacks.
 BATCH_SINCE = "2026-12-01 00:00:00+00:00"
 TREND_FIRST_MONTH = "2021-01"
@@ -430,3 +432,33 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customer codes that probably denote one business, linked through names."""
     w = Warehouse(spark, folder)
     return graph.customer_identity_clusters(w.staged_lines, w.dim_customer)
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk that each active customer stops ordering in the next 60 days."""
+    w = Warehouse(spark, folder)
+    return models.churn_risk(w.fact, w.dim_date).scores
+
+
+def customer_segments(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> DataFrame:
+    """Customer segments by recency, frequency, spend and margin."""
+    w = Warehouse(spark, folder)
+    return models.customer_segments(w.fact, w.dim_date, as_of)
+
+
+def sales_forecast(spark: SparkSession, folder: str, last_month: str = LAST_WHOLE_MONTH) -> DataFrame:
+    """Next month's sales forecast per customer and per item."""
+    w = Warehouse(spark, folder)
+    return models.sales_forecast(w.fact, w.dim_date, last_month)
+
+
+def item_recommendations(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> DataFrame:
+    """Items each customer is likely to buy, from similar customers' purchases."""
+    w = Warehouse(spark, folder)
+    return models.item_recommendations(w.fact, w.dim_date, as_of)
+
+
+def margin_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines whose margin is unusual for the item, customer and month."""
+    w = Warehouse(spark, folder)
+    return models.margin_anomalies(w.fact, w.dim_date)
