@@ -25,5 +25,4 @@ def normalized_name(col: Column) -> Column:
     pandas UDF; whitespace handling stays a built-in expression.
     """
     folded = _compat_casefold(col)
-    return F.regexp_replace(F.regexp_replace(folded, rf"(?U){WS_CLASS}+", " "),
-                            r"^ | $", "")
+    return F.btrim(F.regexp_replace(folded, rf"{WS_CLASS}+", " "), F.lit(" "))

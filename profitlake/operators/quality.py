@@ -180,24 +180,31 @@ def _as_text(col: Column, dtype: T.DataType) -> Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, exact distinct non-NULL values, min and max as text.
 
-    One aggregate covers every column; min and max are taken in the column's
-    own type and only then written as text.
+    Each column is profiled by two stacked aggregates over a one-column
+    scan: rows are first grouped by value (NULL included; partial
+    aggregation shrinks them in every task), then one grand total counts
+    rows, NULLs and distinct values and takes min and max.  The per-column
+    results are unioned.  A single aggregate with a distinct count per
+    column would instead expand every row once per column before the
+    shuffle.  Min and max are taken in the column's own type and only then
+    written as text.
     """
-    aggs = []
+    parts = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-                 F.count_distinct(c).alias(f"{f.name}__distinct"),
-                 F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
-    wide = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"),
-                     F.col("__rows").alias("rows"),
-                     F.col(f"{f.name}__nulls").cast("bigint").alias("nulls"),
-                     F.col(f"{f.name}__distinct").cast("bigint").alias("distinct_values"),
-                     _as_text(F.col(f"{f.name}__min"), f.dataType).alias("min_value"),
-                     _as_text(F.col(f"{f.name}__max"), f.dataType).alias("max_value"))
-            for f in df.schema.fields]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+        per_value = df.groupBy(F.col(f"`{f.name}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_value.agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.count("v").alias("distinct_values"),
+            F.min("v").alias("lo"), F.max("v").alias("hi"),
+        ).select(
+            F.lit(f.name).alias("column_name"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+            F.col("distinct_values").cast("bigint").alias("distinct_values"),
+            _as_text(F.col("lo"), f.dataType).alias("min_value"),
+            _as_text(F.col("hi"), f.dataType).alias("max_value")))
+    return union_all(parts)
 
 
 def customer_name_conflicts(staged: DataFrame) -> DataFrame:

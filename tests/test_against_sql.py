@@ -22,7 +22,7 @@ WITH_SQL = {
         "null_violations", "key_violations", "orphan_facts", "duplicate_lines",
         "unloadable_staged_lines", "staging_fact_reconciliation", "measure_consistency",
         "customer_name_conflicts", "customer_name_history", "late_and_future_lines",
-        "extend_dates",
+        "extend_dates", "staging_profile",
     ],
 }
 CASES = [(pkg, name) for pkg, names in WITH_SQL.items() for name in names]
