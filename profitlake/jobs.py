@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlake.operators import dimensions, facts, graph, layout, quality, sketches, versions
-from profitlake.plans import customers, lookups, mart, models, profitability, views
+from profitlake.plans import affinity, customers, lookups, mart, models, profitability, views
 from profitlake.session import scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
@@ -462,3 +462,10 @@ def margin_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines whose margin is unusual for the item, customer and month."""
     w = Warehouse(spark, folder)
     return models.margin_anomalies(w.fact, w.dim_date)
+
+
+def item_pair_affinity(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                       to_date: str = PERIOD_END, min_invoices: int = 20) -> DataFrame:
+    """Item pairs often bought on the same invoice, with support and confidence."""
+    w = Warehouse(spark, folder)
+    return affinity.item_pair_affinity(w.fact, w.dim_date, from_date, to_date, min_invoices)

@@ -17,6 +17,7 @@ WITH_SQL = {
         "period_over_period", "rolling_90_day_sales", "customer_rfm",
         "customer_cohort_retention", "new_customers_by_month", "customer_lifetime_summary",
         "purchase_gap_overdue", "price_changes", "invoice_lookup", "customer_item_history",
+        "item_pair_affinity",
     ],
     "profitlake.operators": [
         "null_violations", "key_violations", "orphan_facts", "duplicate_lines",
