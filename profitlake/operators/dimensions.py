@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlake.functions.calendar import calendar_row, date_key
+from profitlake.operators.keys import load_time, new_ids
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,13 @@ def upsert_dimension(dim: DataFrame, staged: DataFrame, spec: DimensionSpec,
     current = one_row_per_code(dim, spec)
     proposals = proposed_labels(staged, spec)
     top = dim.agg(F.max(spec.id)).first()[0] or 0
-    load_time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     merged = current.join(proposals, spec.code, "full")
     is_new = F.col(spec.id).isNull()
     return merged.select(
-        F.when(is_new, F.lit(top + 1) + F.monotonically_increasing_id())
-         .otherwise(F.col(spec.id)).alias(spec.id),
+        F.when(is_new, new_ids(top)).otherwise(F.col(spec.id)).alias(spec.id),
         spec.code,
         F.coalesce(F.col("proposed"), F.col(spec.label)).alias(spec.label),
-        F.when(is_new, load_time).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(is_new, load_time(loaded_at)).otherwise(F.col("created_at")).alias("created_at"),
     )
 
 

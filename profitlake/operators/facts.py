@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from profitlake.functions.calendar import date_key, utc_timestamp
 from profitlake.functions.joins import broadcast_if_small
-from profitlake.operators import dimensions, quality, versions
+from profitlake.operators import dimensions, keys, quality, versions
 from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, FACT_COLUMNS
 
 
@@ -54,16 +54,14 @@ def check_invoice_numbers(resolved: DataFrame) -> None:
 
 def fact_rows(resolved: DataFrame, id_base: int, loaded_at=None) -> DataFrame:
     """Fact rows for resolved lines: new ids above ``id_base`` and a load time."""
-    load_time = (F.localtimestamp() if loaded_at is None
-                 else F.lit(loaded_at).cast("timestamp_ntz"))
     return resolved.select(
-        (F.lit(id_base + 1) + F.monotonically_increasing_id()).alias("sales_id"),
+        keys.new_ids(id_base).alias("sales_id"),
         date_key(F.col("invoice_date")).alias("date_key"),
         "customer_id", "item_id", "invoice_no", "quantity",
         F.col("price").alias("unit_price"), F.col("amount").alias("sales_amount"),
         F.col("cost").alias("cost_amount"), F.col("profit").alias("profit_amount"),
         F.col("margin").alias("margin_pct"), "source_file",
-        load_time.alias("load_timestamp"),
+        keys.load_time(loaded_at, local=True).alias("load_timestamp"),
     )
 
 

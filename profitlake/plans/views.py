@@ -84,6 +84,35 @@ VIEWS = {
 }
 
 
+def create_warehouse(spark: SparkSession, root: str) -> list[str]:
+    """Create the three layers and the five typed tables, empty, under ``root``.
+
+    Parquet tables store no keys and do not enforce NOT NULL; the quality
+    jobs check those rules before every write.
+    """
+    from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
+
+    root = root.rstrip("/")
+    for ns in ("staging", "warehouse", "mart"):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
+    tables = {
+        "staging.customer_item_profitability": (STAGING, None),
+        "warehouse.dim_customer": (DIM_CUSTOMER, None),
+        "warehouse.dim_item": (DIM_ITEM, None),
+        "warehouse.dim_date": (DIM_DATE, None),
+        "warehouse.fact_sales_profitability": (FACT, "month_key"),
+    }
+    for name, (schema, part) in tables.items():
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        if part:
+            cols += f", `{part}` int"
+        spec = f" PARTITIONED BY ({part})" if part else ""
+        location = f"{root}/{name.replace('.', '/')}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{spec} "
+                  f"LOCATION '{location}'")
+    return list(tables)
+
+
 def register_tables(spark: SparkSession, folder: str, catalog_root: str) -> None:
     """Register the tables under ``folder`` as external Parquet tables."""
     for ns in ("staging", "warehouse", "mart"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitlake.operators.keys import load_time, new_ids
 from profitlake.schemas import STAGING
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
@@ -23,11 +24,10 @@ def stage_lines(lines: DataFrame, id_base: int, loaded_at=None) -> DataFrame:
     task numbers the whole batch; they are unique and above every existing
     id, not consecutive.  All rows of one run share one load time.
     """
-    load_time = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     return lines.select(
-        (F.lit(id_base + 1) + F.monotonically_increasing_id()).alias("id"),
+        new_ids(id_base).alias("id"),
         *[c for c in STAGING_COLUMNS if c not in ("id", "created_at")],
-        load_time.alias("created_at"),
+        load_time(loaded_at).alias("created_at"),
     )
 
 
@@ -44,3 +44,18 @@ def append_staging(existing: DataFrame, lines: DataFrame, table_path: str,
     spark = existing.sparkSession
     written = spark.read.schema(STAGING).parquet(table_path)
     return existing.select(*STAGING_COLUMNS).unionByName(written.select(*STAGING_COLUMNS))
+
+
+def load_staging(spark, csv_path: str, table_path: str, existing: DataFrame | None = None,
+                 loaded_at=None) -> DataFrame:
+    """Append a normalized CSV export to the staging table at ``table_path``.
+
+    The CSV is read with the staging line schema and fails on any malformed
+    row rather than loading part of it.
+    """
+    from profitlake.sources.csv_export import read_normalized_csv
+
+    lines = read_normalized_csv(spark, csv_path)
+    if existing is None:
+        existing = spark.createDataFrame([], STAGING)
+    return append_staging(existing, lines, table_path, loaded_at)

@@ -127,3 +127,19 @@ def test_checks_find_planted_faults(spark, store):
     assert [r.foreign_key for r in orphans] == ["customer_id"]
     nulls = quality.null_violations({"dim_customer": dim.withColumn("customer_name", F.lit(None))})
     assert {r.column_name: r.nulls for r in nulls.collect()} == {"cust_code": 0, "customer_name": 2}
+
+
+def test_csv_to_staging_and_catalog(spark, tmp_path_factory):
+    from profitlake.plans import views
+    from profitlake.sources import csv_export, staging as staging_mod
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    lines = staged(spark, B1, T0).drop("id", "created_at")
+    csv_dir = tempfile.mkdtemp(prefix="csv-", dir=root)
+    csv_export.write_normalized_csv(lines, csv_dir)
+    table = tempfile.mkdtemp(prefix="stage-", dir=root) + "/t"
+    out = staging_mod.load_staging(spark, csv_dir, table)
+    assert out.count() == 2 and out.select("id").distinct().count() == 2
+    names = views.create_warehouse(spark, tempfile.mkdtemp(prefix="cat-", dir=root))
+    assert spark.table("warehouse.fact_sales_profitability").columns[-1] == "month_key"
+    assert len(names) == 5
