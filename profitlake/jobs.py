@@ -437,7 +437,15 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Risk that each active customer stops ordering in the next 60 days."""
     w = Warehouse(spark, folder)
-    return models.churn_risk(w.fact, w.dim_date).scores
+    return models.churn_risk(w.fact, w.dim_date, check_from=None, check_to=None).scores
+
+
+def churn_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn model's area under the ROC curve on the months after scoring."""
+    w = Warehouse(spark, folder)
+    model = models.churn_risk(w.fact, w.dim_date)
+    return model.scores.agg(F.count(F.lit(1)).alias("scored_customers")).select(
+        F.lit(model.auc).cast("double").alias("auc"), "scored_customers")
 
 
 def customer_segments(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> DataFrame:

@@ -91,7 +91,7 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int, id_col: str =
                                 + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)))
     sizes = keyed.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
     keep = F.least(F.lit(1.0), F.lit(float(oversample * n + slack)) / F.col("_size"))
-    sized = keyed.join(sizes, "_g")
+    sized = keyed.join(broadcast_if_small(sizes), "_g")
     rank = Window.partitionBy("_g").orderBy("_u", id_col)
     picked = (sized.where(F.col("_u") < keep)
               .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= n))

@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -27,7 +27,8 @@ from pyspark.sql.window import Window
 from profitlake.plans.star import dated_lines, to_date
 
 FEATURES = ["recency", "tenure", "lines_180", "days_180", "sales_180", "lines_60",
-            "sales_60", "lines_30", "mean_gap"]
+            "sales_60", "lines_30", "mean_gap", "days_90", "days_60", "days_30", "overdue",
+            "sales_trend", "recent_share"]
 
 
 def daily_customer_sales(fact, dim_date) -> DataFrame:
@@ -38,25 +39,33 @@ def daily_customer_sales(fact, dim_date) -> DataFrame:
                  F.sum("sales_amount").cast("double").alias("sales")))
 
 
-def _cutoff_table(spark, cutoffs: list[dt.date]) -> DataFrame:
-    return spark.createDataFrame([(c,) for c in cutoffs], "cutoff date")
+def _fan_out(daily: DataFrame, first_cut: dt.date, last_cut: dt.date,
+             before: int, after: int) -> DataFrame:
+    """Pair each daily row with every month-end cutoff c in [first_cut, last_cut]
+    with c - before < date <= c + after.
 
-
-def _fan_out(daily: DataFrame, cutoffs: DataFrame, before: int, after: int) -> DataFrame:
-    """Pair each daily row with every cutoff c with c - before < date <= c + after.
-
-    The cutoff list is a handful of dates and is broadcast; the join is a
-    range join evaluated inside each task (no shuffle of the daily rows).
+    The cutoffs of a row are generated from its own date (a short sequence
+    of month ends), so each row is expanded only into the cutoffs it
+    belongs to; no join against the cutoff list is needed.
     """
     d = F.col("full_date")
-    return daily.join(F.broadcast(cutoffs),
-                      (d > F.date_sub("cutoff", before)) & (d <= F.date_add("cutoff", after)))
+    months = F.sequence(F.trunc(F.date_sub(d, after), "month"),
+                        F.trunc(F.date_add(d, before), "month"), F.expr("INTERVAL 1 MONTH"))
+    fanned = daily.withColumn("cutoff", F.explode(F.transform(months, lambda m: F.last_day(m))))
+    c = F.col("cutoff")
+    return fanned.where((d > F.date_sub(c, before)) & (d <= F.date_add(c, after))
+                        & c.between(F.lit(first_cut), F.lit(last_cut)))
 
 
-def customer_features(daily: DataFrame, cutoffs: DataFrame, window: int = 180) -> DataFrame:
-    """Behaviour features per (customer, cutoff) for customers active in the window."""
+def customer_features(daily: DataFrame, first_cut: dt.date, last_cut: dt.date,
+                      window: int = 180) -> DataFrame:
+    """Behaviour features per (customer, month-end cutoff).
+
+    Customers qualify with a line from ``window`` days before the cutoff
+    through the cutoff, both days included.
+    """
     first = daily.groupBy("customer_id").agg(F.min("full_date").alias("first_date"))
-    rows = _fan_out(daily, cutoffs, window, 0)
+    rows = _fan_out(daily, first_cut, last_cut, window + 1, 0)
     age = F.datediff("cutoff", "full_date")
     feats = rows.groupBy("customer_id", "cutoff").agg(
         F.max("full_date").alias("last_date"), F.min("full_date").alias("window_first"),
@@ -64,7 +73,12 @@ def customer_features(daily: DataFrame, cutoffs: DataFrame, window: int = 180) -
         F.sum("sales").alias("sales_180"),
         F.sum(F.when(age < 60, F.col("lines")).otherwise(0)).alias("lines_60"),
         F.sum(F.when(age < 60, F.col("sales")).otherwise(0.0)).alias("sales_60"),
-        F.sum(F.when(age < 30, F.col("lines")).otherwise(0)).alias("lines_30"))
+        F.sum(F.when(age < 30, F.col("lines")).otherwise(0)).alias("lines_30"),
+        F.count_if(age < 90).alias("days_90"), F.count_if(age < 60).alias("days_60"),
+        F.count_if(age < 30).alias("days_30"),
+        F.max(F.when(age >= 90, F.col("full_date"))).alias("last_before_90"))
+    gap = (F.datediff("last_date", "window_first")
+           / F.greatest(F.col("days_180") - 1, F.lit(1))).cast("double")
     return (feats.join(first, "customer_id")
             .select("customer_id", "cutoff",
                     F.datediff("cutoff", "last_date").cast("double").alias("recency"),
@@ -73,16 +87,22 @@ def customer_features(daily: DataFrame, cutoffs: DataFrame, window: int = 180) -
                     F.coalesce("sales_180", F.lit(0.0)).alias("sales_180"),
                     F.col("lines_60").cast("double"),
                     F.coalesce("sales_60", F.lit(0.0)).alias("sales_60"),
-                    F.col("lines_30").cast("double"),
-                    (F.datediff("last_date", "window_first")
-                     / F.greatest(F.col("days_180") - 1, F.lit(1))).cast("double")
-                    .alias("mean_gap")))
-
-
-def lapse_labels(daily: DataFrame, examples: DataFrame, cutoffs: DataFrame,
+                    F.col("lines_30").cast("double"), gap.alias("mean_gap"),
+                    F.col("days_90").cast("double"), F.col("days_60").cast("double"),
+                    F.col("days_30").cast("double"),
+                    (F.datediff("cutoff", "last_date") / F.greatest(gap, F.lit(1.0)))
+                    .alias("overdue"),
+                    (F.coalesce("sales_60", F.lit(0.0)) * 3.0
+                     / F.greatest(F.abs(F.coalesce("sales_180", F.lit(0.0))), F.lit(1.0)))
+                    .alias("sales_trend"),
+                    (F.col("days_90") / F.col("days_180")).cast("double").alias("recent_share")))
+
+
+def lapse_labels(daily: DataFrame, examples: DataFrame, first_cut: dt.date, last_cut: dt.date,
                  horizon: int = 60) -> DataFrame:
     """label 1 when the customer has no line in the ``horizon`` days after the cutoff."""
-    seen = (_fan_out(daily, cutoffs, 0, horizon).where(F.col("full_date") > F.col("cutoff"))
+    seen = (_fan_out(daily, first_cut, last_cut, 0, horizon)
+            .where(F.col("full_date") > F.col("cutoff"))
             .select("customer_id", "cutoff").distinct().withColumn("active", F.lit(1)))
     return (examples.join(seen, ["customer_id", "cutoff"], "left")
             .withColumn("label", F.when(F.col("active").isNull(), 1.0).otherwise(0.0))
@@ -107,42 +127,58 @@ def _month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
         y, m = nxt.year, nxt.month
 
 
+def _churn_pipelines(seed: int) -> list[Pipeline]:
+    """Three different learners whose probabilities are averaged."""
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    return [
+        Pipeline(stages=[assemble, GBTClassifier(maxIter=40, maxDepth=4, seed=seed)]),
+        Pipeline(stages=[assemble, RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed)]),
+        Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+                         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+                         LogisticRegression(maxIter=100, regParam=0.01)]),
+    ]
+
+
 def churn_risk(fact, dim_date, train_until="2026-07-31", score_at="2026-09-30",
                check_from="2026-10-01", check_to="2026-11-29", horizon=60, window=180,
-               first_cutoff="2022-06-30", seed=7) -> ChurnModel:
+               train_months=12, seed=7) -> ChurnModel:
     """Probability that each active customer lapses in the next ``horizon`` days.
 
-    Training examples are (customer, month-end cutoff) pairs whose whole
-    label window ends by ``train_until``; no feature or label looks past it.
-    Scoring uses lines up to ``score_at`` only.  When check dates are given,
-    the area under the ROC curve against what actually happened is returned.
+    Training examples are (customer, month-end cutoff) pairs over the last
+    ``train_months`` cutoffs whose whole label window ends by
+    ``train_until``; no feature or label looks past it.  Scoring uses lines
+    up to ``score_at`` only, for customers with a line in the ``window``
+    days before it.  The risk is the mean probability of a boosted-tree, a
+    random-forest and a logistic model, which ranks more steadily than any
+    one of them.  When check dates are given, the area under the ROC curve
+    against what actually happened is returned.
     """
-    spark = fact.sparkSession
     train_until, score_at = to_date(train_until), to_date(score_at)
+    if score_at != _month_ends(score_at.replace(day=1), score_at)[-1]:
+        raise ValueError("the scoring cutoff must be a month end")
     daily = daily_customer_sales(fact, dim_date)
-    train_cuts = _cutoff_table(spark, _month_ends(to_date(first_cutoff),
-                                                  train_until - dt.timedelta(days=horizon)))
+    cuts = _month_ends(dt.date(2000, 1, 1), train_until - dt.timedelta(days=horizon))
+    cuts = cuts[-train_months:]
     history = daily.where(F.col("full_date") <= F.lit(train_until))
-    train = lapse_labels(history, customer_features(history, train_cuts, window), train_cuts,
-                         horizon)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4,
-                        seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-
-    score_cut = _cutoff_table(spark, [score_at])
+    train = lapse_labels(history, customer_features(history, cuts[0], cuts[-1], window),
+                         cuts[0], cuts[-1], horizon).cache()
     past = daily.where(F.col("full_date") <= F.lit(score_at))
-    scored = model.transform(customer_features(past, score_cut, window))
-    scores = scored.select("customer_id",
-                           vector_to_array("probability")[1].alias("risk"))
+    current = customer_features(past, score_at, score_at, window).cache()
+    scored = current.select("customer_id")
+    for i, pipe in enumerate(_churn_pipelines(seed)):
+        p = (pipe.fit(train).transform(current)
+             .select("customer_id", vector_to_array("probability")[1].alias(f"p{i}")))
+        scored = scored.join(p, "customer_id")
+    scores = scored.select("customer_id", ((F.col("p0") + F.col("p1") + F.col("p2")) / 3.0)
+                           .alias("risk"))
     auc = None
     if check_from and check_to:
         after = (daily.where(F.col("full_date").between(F.lit(to_date(check_from)),
                                                         F.lit(to_date(check_to))))
                  .select("customer_id").distinct().withColumn("active", F.lit(1)))
-        truth = (scored.join(after, "customer_id", "left")
+        truth = (scores.join(after, "customer_id", "left")
                  .withColumn("label", F.when(F.col("active").isNull(), 1.0).otherwise(0.0)))
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability",
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk",
                                             labelCol="label").evaluate(truth)
     return ChurnModel(scores, auc)
 
