@@ -17,14 +17,17 @@ WITH_SQL = {
         "period_over_period", "rolling_90_day_sales", "customer_rfm",
         "customer_cohort_retention", "new_customers_by_month", "customer_lifetime_summary",
         "purchase_gap_overdue", "price_changes", "invoice_lookup", "customer_item_history",
-        "item_pair_affinity",
+        "item_pair_affinity", "executive_summary_series", "lost_customers_by_month",
+        "dropoff_by_item",
     ],
     "profitlake.operators": [
         "null_violations", "key_violations", "orphan_facts", "duplicate_lines",
         "unloadable_staged_lines", "staging_fact_reconciliation", "measure_consistency",
         "customer_name_conflicts", "customer_name_history", "late_and_future_lines",
-        "extend_dates", "staging_profile",
+        "extend_dates", "staging_profile", "write_for_lookup", "approx_heavy_hitter_items",
+        "invoice_membership_filter",
     ],
+    "profitlake.sources": ["duplicate_exports"],
 }
 CASES = [(pkg, name) for pkg, names in WITH_SQL.items() for name in names]
 
