@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,41 +160,48 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
     Dimensions are upserted and dates added from the batch; NULL, key and
     orphan checks run on exactly what is about to be written and stop the
     load before any write.  Dimensions are written before the fact, and the
-    batch's facts replace any earlier run of the same batch.
+    batch's facts replace any earlier run of the same batch.  The batch, the
+    new dimensions and the fact rows are each computed once and kept for
+    their checks and writes, so what is written is what was checked.
     """
-    customers = dimensions.upsert_customers(store.dim_customer(), rows, loaded_at=loaded_at,
-                                            strict=strict_names)
-    items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at)
-    dates = dimensions.extend_dates(store.dim_date(), rows)
-    new_dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
-    quality.require_clean({
-        "null_violations": quality.null_violations(new_dims),
-        "key_violations": quality.key_violations(
-            {"dim_customer": customers.select("cust_code"), "dim_item": items.select("item_code"),
-             "dim_date": dates.select("date_key")},
-            {"dim_customer": ["cust_code"], "dim_item": ["item_code"], "dim_date": ["date_key"]}),
-    })
-    check_invoice_numbers(resolve_lines(rows, customers, items))
-
-    run = versions.new_run_id()
-    for name, df in new_dims.items():
-        versions.write_version(df, f"{store.root}/{name}", run_id=run)
-    customers, items, dates = store.dim_customer(), store.dim_item(), store.dim_date()
-    quality.require_clean({"key_violations": quality.key_violations(
-        {"dim_customer": customers, "dim_item": items},
-        {"dim_customer": ["customer_id"], "dim_item": ["item_id"]})})
-
-    resolved = resolve_lines(rows, customers, items)
-    facts = fact_rows(resolved, store._max_sales_id(batch), loaded_at)
-    quality.require_clean({
-        "null_violations": quality.null_violations(
-            {"fact_sales_profitability": facts},
-            {"fact_sales_profitability": quality.NOT_NULL["fact_sales_profitability"]}),
-        "orphan_facts": quality.orphan_facts(
-            facts, {"dim_customer": customers, "dim_item": items, "dim_date": dates}),
-    })
-    out = facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-    versions.write_version(out, f"{store.root}/fact/batch_id={batch}", ["month_key"], run_id=run)
-    staged_n = rows.count()
-    loaded_n = versions.read_latest(store.spark, f"{store.root}/fact/batch_id={batch}").count()
-    return LoadReport(batch, staged_n, loaded_n, staged_n - loaded_n)
+    kept: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    try:
+        rows = keep(rows)
+        customers = keep(dimensions.upsert_customers(store.dim_customer(), rows,
+                                                     loaded_at=loaded_at, strict=strict_names))
+        items = keep(dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at))
+        dates = keep(dimensions.extend_dates(store.dim_date(), rows))
+        new_dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
+        quality.require_clean({
+            "null_violations": quality.null_violations(new_dims),
+            "key_violations": quality.key_violations(new_dims, {
+                "dim_customer": ["customer_id", "cust_code"], "dim_item": ["item_id", "item_code"],
+                "dim_date": ["date_key"]}),
+        })
+        check_invoice_numbers(resolve_lines(rows, customers, items))
+
+        run = versions.new_run_id()
+        for name, df in new_dims.items():
+            versions.write_version(df, f"{store.root}/{name}", run_id=run)
+        facts = keep(fact_rows(resolve_lines(rows, customers, items),
+                               store._max_sales_id(batch), loaded_at))
+        quality.require_clean({
+            "null_violations": quality.null_violations(
+                {"fact_sales_profitability": facts},
+                {"fact_sales_profitability": quality.NOT_NULL["fact_sales_profitability"]}),
+            "orphan_facts": quality.orphan_facts(
+                facts, {"dim_customer": customers, "dim_item": items, "dim_date": dates}),
+        })
+        out = facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+        versions.write_version(out, f"{store.root}/fact/batch_id={batch}", ["month_key"],
+                               run_id=run)
+        staged_n, loaded_n = rows.count(), facts.count()
+        return LoadReport(batch, staged_n, loaded_n, staged_n - loaded_n)
+    finally:
+        for df in kept:
+            df.unpersist()
