@@ -188,6 +188,9 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
         run = versions.new_run_id()
         for name, df in new_dims.items():
             versions.write_version(df, f"{store.root}/{name}", run_id=run)
+        # Facts take their ids from the dimensions as written, so a
+        # recomputed partition of the kept upsert can never leak other ids.
+        customers, items, dates = store.dim_customer(), store.dim_item(), store.dim_date()
         facts = keep(fact_rows(resolve_lines(rows, customers, items),
                                store._max_sales_id(batch), loaded_at))
         quality.require_clean({
