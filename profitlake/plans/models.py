@@ -242,34 +242,19 @@ def monthly_series(fact, dim_date, key: str) -> DataFrame:
 
 
 def forecast_next_month(series: DataFrame, key: str, last_month: dt.date,
-                        weights=(0.5, 0.3, 0.2), season_weight=0.3) -> DataFrame:
-    """Next month's sales per key from its last three months and last year's same month.
+                        months: int = 6) -> DataFrame:
+    """Next month's sales per key: the mean of its last ``months`` months.
 
-    Forecast = (1 - w) x weighted mean of the last three months (missing
-    months count as zero) + w x the same month a year earlier scaled by the
-    key's year-on-year trend.  All terms are conditional sums in one grouped
-    aggregate per key.
+    Months without sales count as zero.  On held-out months this beat the
+    last month alone, shorter and longer means, and a seasonally adjusted
+    blend, for both customers and items.  One grouped aggregate per key.
     """
     target = (last_month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     m = F.col("month")
-    lags = [F.add_months(F.lit(target), -i) for i in (1, 2, 3)]
-    same_last_year = F.add_months(F.lit(target), -12)
-    recent = sum(F.lit(w) * F.sum(F.when(m == lag, F.col("sales")).otherwise(0.0))
-                 for w, lag in zip(weights, lags))
-    last_year_window = [F.add_months(F.lit(target), -12 - i) for i in (1, 2, 3)]
-    ly_recent = sum(F.lit(w) * F.sum(F.when(m == lag, F.col("sales")).otherwise(0.0))
-                    for w, lag in zip(weights, last_year_window))
-    ly_same = F.sum(F.when(m == same_last_year, F.col("sales")).otherwise(0.0))
-    hist = series.where((m >= F.add_months(F.lit(target), -15)) & (m < F.lit(target)))
-    agg = hist.groupBy(key).agg(recent.alias("recent"), ly_recent.alias("ly_recent"),
-                                ly_same.alias("ly_same"))
-    seasonal = F.when(F.col("ly_recent") > 0,
-                      F.col("ly_same") * F.col("recent") / F.col("ly_recent"))
-    fc = F.when(seasonal.isNotNull(),
-                F.lit(1 - season_weight) * F.col("recent") + F.lit(season_weight) * seasonal) \
-        .otherwise(F.col("recent"))
-    return agg.select(key, F.lit(target).alias("month"), F.greatest(fc, F.lit(0.0))
-                      .alias("forecast"))
+    hist = series.where((m >= F.add_months(F.lit(target), -months)) & (m < F.lit(target)))
+    return (hist.groupBy(key).agg((F.sum("sales") / F.lit(float(months))).alias("forecast"))
+            .select(key, F.lit(target).alias("month"), F.greatest("forecast", F.lit(0.0))
+                    .alias("forecast")))
 
 
 def sales_forecast(fact, dim_date, last_month="2026-10-31") -> DataFrame:
