@@ -2,9 +2,11 @@
 
 Every write goes to a new folder named by a sortable run id.  Readers take,
 per key (a whole table, or each batch of a fact), only the latest run that
-finished.  Spark's file commit makes a run's files visible only when its job
-succeeds, so a failed or interrupted write leaves the previous version in
-force, and nothing is ever deleted to replace data.
+finished, which is the latest with Spark's ``_SUCCESS`` marker.  Spark's
+file commit makes a run's files visible only when its job succeeds, so a
+failed or interrupted write leaves the previous version in force, and
+nothing is ever deleted to replace data.  Finding the latest run lists
+folders; it never scans data.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 
 def new_run_id() -> str:
@@ -36,33 +37,56 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders under ``path`` starting with ``prefix``, sorted."""
+    _, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run folder names under ``root`` whose write finished, oldest first."""
+    jvm, p, fs = _fs(spark, root)
+    return [name for name in subfolders(spark, root, "run=")
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{name}/_SUCCESS"))]
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    runs = finished_runs(spark, root)
+    return f"{root.rstrip('/')}/{runs[-1]}" if runs else None
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The latest finished version under ``root``, or None when there is none."""
-    try:
-        versions = spark.read.parquet(root) if schema is None else \
-            spark.read.schema(_with_run(schema)).parquet(root)
-    except AnalysisException:
-        return None
-    runs = versions.select("run").distinct()
-    latest = runs.agg(F.max("run")).first()[0]
-    if latest is None:
+    path = latest_path(spark, root)
+    if path is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/run={latest}")
+    return reader.parquet(path)
 
 
 def read_latest_per_key(spark: SparkSession, root: str, key: str,
                         schema: T.StructType | None = None) -> DataFrame | None:
-    """Rows of the latest finished run of each ``key`` value (e.g. each batch)."""
-    try:
-        rows = spark.read.parquet(root) if schema is None else \
-            spark.read.schema(schema).parquet(root)
-    except AnalysisException:
-        return None
-    latest = (rows.select(key, "run").distinct()
-              .groupBy(key).agg(F.max("run").alias("run")))
-    return rows.join(F.broadcast(latest), [key, "run"], "left_semi")
-
+    """Rows of the latest finished run of each ``key=<value>`` folder (e.g. each batch).
 
-def _with_run(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("run", T.StringType())])
+    All latest runs are read in one scan; partition discovery below
+    ``root`` adds the ``key`` and ``run`` columns (and any deeper partition
+    columns) to the data.
+    """
+    root = root.rstrip("/")
+    paths = [p for p in (latest_path(spark, f"{root}/{folder}")
+                         for folder in subfolders(spark, root, f"{key}=")) if p]
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)

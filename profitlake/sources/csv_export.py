@@ -1,9 +1,16 @@
-"""The normalized CSV exchanged between report ingest and staging."""
+"""The normalized CSV exchanged between report ingest and staging.
+
+Each export is written as a new version folder under the target folder and
+readers take the latest finished one, so a new export replaces the earlier
+content for every reader without anything being deleted, and an export that
+fails part-way is never seen.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitlake.operators import versions
 from profitlake.schemas import CSV_LINE
 
 CSV_COLUMNS = [f.name for f in CSV_LINE.fields]
@@ -21,12 +28,25 @@ CSV_OPTIONS = {
 }
 
 
-def write_normalized_csv(sales: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with the 13-column normalized lines."""
-    sales.select(*CSV_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_normalized_csv(sales: DataFrame, path: str) -> str:
+    """Write the 13-column normalized lines as the new content of ``path``.
+
+    Returns the folder of this export's CSV part files.
+    """
+    target = f"{path.rstrip('/')}/run={versions.new_run_id()}"
+    sales.select(*CSV_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    return target
+
+
+def latest_export(spark: SparkSession, path: str) -> str:
+    """Folder of the latest finished export under ``path``."""
+    latest = versions.latest_path(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no finished export under {path}")
+    return latest
 
 
 def read_normalized_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a normalized CSV folder back with the staging line schema."""
+    """Read the latest normalized CSV export under ``path`` with the staging line schema."""
     return (spark.read.schema(CSV_LINE).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").csv(latest_export(spark, path)))

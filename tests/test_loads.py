@@ -1,4 +1,7 @@
-"""Warehouse load scenarios on small made-up batches."""
+"""Warehouse load scenarios on small batches.
+
+Customers, items, invoices and amounts here are made up for the test.
+"""
 
 import datetime as dt
 import tempfile
