@@ -42,7 +42,12 @@ def test_fact_scan_reads_only_needed_columns(spark, tiny):
 
 
 def test_report_parsing_does_not_shuffle(spark, tiny):
-    assert "Exchange" not in plan(jobs.report_ingest(spark, tiny))
+    text = plan(jobs.report_ingest(spark, tiny))
+    nodes = [ln for ln in text.splitlines() if ln.lstrip(" :+-").startswith("Exchange (")]
+    # at most the spread of whole exports by path before decoding; lines never shuffle
+    assert len(nodes) <= 1
+    if nodes:
+        assert "hashpartitioning(path" in text
 
 
 def test_lookup_layout_prunes(spark, tiny):
