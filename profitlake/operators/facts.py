@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from profitlake.functions.calendar import date_key, utc_timestamp
 from profitlake.functions.joins import broadcast_if_small
 from profitlake.operators import dimensions, keys, quality, versions
-from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, FACT_COLUMNS
+from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT_COLUMNS
 
 
 class NullInvoiceNumber(quality.ConstraintViolation):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitlake.tables import read_table
 
 SOURCE_TABLES = {
     "staging.staged_lines": "staged_lines",
@@ -139,5 +138,3 @@ def view_columns(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(
         rows, "view_name string, ordinal int, column_name string, data_type string")
 
-
-__all__ = ["VIEWS", "publish_views", "read_table", "register_tables", "view_columns"]

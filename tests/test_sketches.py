@@ -3,16 +3,11 @@
 import unicodedata
 from collections import Counter, defaultdict
 
-import pytest
-from pyspark.sql import functions as F
-
 from brute import read_rows
 from duck import duck_rows
 from profitlake import jobs
 from profitlake.operators import sketches
 
-_WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
-
 
 def test_distinct_customers_within_five_percent(spark, sf001):
     exact = {(y, m): n for y, m, n in duck_rows(sf001, """
