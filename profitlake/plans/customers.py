@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profitlake.plans.star import customers, dated_lines, to_date
+from profitlake.schemas import TOTAL
 
 
 def period_over_period(fact, dim_date, year: int, month: int):
@@ -30,7 +31,7 @@ def period_over_period(fact, dim_date, year: int, month: int):
            .agg(F.sum(F.when(in_cur, F.col("sales_amount"))).alias("sales_current"),
                 F.sum(F.when(in_prior, F.col("sales_amount"))).alias("sales_prior")))
     return per.select("customer_id", "sales_current", "sales_prior",
-                      (F.col("sales_current") - F.col("sales_prior")).alias("change"))
+                      (F.col("sales_current") - F.col("sales_prior")).cast(TOTAL).alias("change"))
 
 
 def rolling_90_day_sales(fact, dim_date, days: int = 90):
@@ -41,7 +42,7 @@ def rolling_90_day_sales(fact, dim_date, days: int = 90):
     w = (Window.partitionBy("customer_id").orderBy(F.unix_date("full_date"))
          .rangeBetween(-(days - 1), 0))
     return daily.select("customer_id", "full_date", "sales_day",
-                        F.sum("sales_day").over(w).alias("sales_90d"))
+                        F.sum("sales_day").over(w).cast(TOTAL).alias("sales_90d"))
 
 
 def customer_rfm(fact, dim_date, as_of, window_days: int = 365):
@@ -88,7 +89,7 @@ def new_customers_by_month(fact, dim_date):
         F.min_by("sales", "month").alias("first_sales"))
     return first.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("new_customers"),
-        F.sum("first_sales").alias("first_month_sales"))
+        F.sum("first_sales").cast(TOTAL).alias("first_month_sales"))
 
 
 def customer_lifetime_summary(fact, dim_date, dim_customer):

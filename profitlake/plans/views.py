@@ -60,7 +60,7 @@ VIEWS = {
     "vw_all_customers_lost": f"""
         SELECT c.customer_name, max(p.last_order_date) AS last_order_date,
                CAST(datediff(current_date(), max(p.last_order_date)) AS INT) AS days_since_last_order,
-               sum(p.total_sales) AS total_sales
+               CAST(sum(p.total_sales) AS DECIMAL(28,4)) AS total_sales
         FROM (SELECT customer_id, max(full_date) AS last_order_date,
                      sum(sales_amount) AS total_sales
               FROM ({_WH}) wh GROUP BY customer_id) p

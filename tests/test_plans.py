@@ -76,3 +76,13 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
 
 def test_lookup_writer_options():
     assert layout.LOOKUP_OPTIONS["parquet.bloom.filter.enabled#invoice_no"] == "true"
+
+
+@pytest.mark.parametrize("name,column", [
+    ("all_customers_lost", "total_sales"), ("executive_summary_series", "sales_wtd"),
+    ("period_over_period", "change"), ("rolling_90_day_sales", "sales_90d"),
+    ("new_customers_by_month", "first_month_sales"), ("executive_summary", "sales_ytd"),
+    ("customer_profitability", "sales")])
+def test_money_totals_are_decimal_28_4(spark, tiny, name, column):
+    df = getattr(jobs, name)(spark, tiny)
+    assert df.schema[column].dataType.simpleString() == "decimal(28,4)"
