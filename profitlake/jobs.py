@@ -477,3 +477,9 @@ def item_pair_affinity(spark: SparkSession, folder: str, from_date: str = PERIOD
     """Item pairs often bought on the same invoice, with support and confidence."""
     w = Warehouse(spark, folder)
     return affinity.item_pair_affinity(w.fact, w.dim_date, from_date, to_date, min_invoices)
+
+
+def customer_margin_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-item months whose margin fell well below the pair's recent norm."""
+    w = Warehouse(spark, folder)
+    return customers.customer_margin_drift(w.fact, w.dim_date)

@@ -137,3 +137,44 @@ def price_changes(fact, dim_date):
     return (daily.withColumn("old_price", F.lag("new_price").over(w))
             .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
             .select("customer_id", "item_id", "full_date", "old_price", "new_price"))
+
+
+def customer_margin_drift(fact, dim_date, months: int = 6, min_history: int = 3,
+                          drop_points: float = 5.0) -> DataFrame:
+    """Customer-item months whose margin fell well below the pair's recent norm.
+
+    Per (customer, item) and calendar month with positive sales, the
+    realized margin is 100 x profit / sales.  The norm is the median margin
+    of the pair's priced months among the previous ``months`` calendar
+    months; a month is flagged when it has at least ``min_history`` such
+    months behind it and its margin is more than ``drop_points`` below the
+    norm.  The window runs per pair over monthly totals and holds at most
+    ``months`` values, whose median is taken from the sorted list.
+    """
+    monthly = (dated_lines(fact, dim_date, ["customer_id", "item_id", "sales_amount",
+                                            "profit_amount"])
+               .groupBy("customer_id", "item_id", F.trunc("full_date", "month").alias("month"))
+               .agg(F.sum("sales_amount").alias("sales"), F.sum("profit_amount").alias("profit"))
+               .where((F.col("sales") > 0) & F.col("profit").isNotNull())
+               .withColumn("margin_pct", F.lit(100.0) * F.col("profit").cast("double")
+                           / F.col("sales").cast("double"))
+               .withColumn("month_no", (F.year("month") * 12 + F.month("month")).cast("int")))
+    prior = (Window.partitionBy("customer_id", "item_id").orderBy("month_no")
+             .rangeBetween(-months, -1))
+    history = F.array_sort(F.collect_list("margin_pct").over(prior))
+    n = F.size("history")
+    middle = (n + 1) / 2
+    median = F.when(n % 2 == 1, F.element_at("history", middle.cast("int"))).otherwise(
+        (F.element_at("history", (n / 2).cast("int"))
+         + F.element_at("history", (n / 2 + 1).cast("int"))) / 2)
+    with_norm = (monthly.select("customer_id", "item_id", "month", "sales", "margin_pct",
+                                history.alias("history"))
+                 .select("customer_id", "item_id", "month", "sales", "margin_pct",
+                         F.when(n > 0, median).alias("norm_margin_pct"),
+                         n.alias("history_months")))
+    return (with_norm
+            .where((F.col("history_months") >= min_history)
+                   & (F.col("margin_pct") < F.col("norm_margin_pct") - F.lit(drop_points)))
+            .select("customer_id", "item_id", "month", F.col("sales").cast(TOTAL).alias("sales"),
+                    "margin_pct", "norm_margin_pct",
+                    (F.col("norm_margin_pct") - F.col("margin_pct")).alias("drop_points")))

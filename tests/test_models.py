@@ -44,3 +44,34 @@ def test_recommendations_skip_recent_purchases(spark, sf001):
 @pytest.mark.parametrize("name", ["margin_anomaly_detection", "sales_forecast"])
 def test_other_models_run(spark, tiny, name):
     assert getattr(jobs, name)(spark, tiny).columns
+
+
+def test_margin_drift_matches_plain_python(spark, sf001):
+    import statistics
+    from collections import defaultdict
+
+    from brute import read_rows
+
+    dates = {r["date_key"]: r["full_date"] for r in read_rows(f"{sf001}/dim_date.parquet")}
+    months = defaultdict(lambda: [0, 0])
+    profit_seen = defaultdict(bool)
+    for r in read_rows(f"{sf001}/fact_sales_profitability.parquet"):
+        day = dates.get(r["date_key"])
+        if day is None:
+            continue
+        key = (r["customer_id"], r["item_id"], day.year * 12 + day.month)
+        if r["sales_amount"] is not None:
+            months[key][0] += r["sales_amount"]
+        if r["profit_amount"] is not None:
+            months[key][1] += r["profit_amount"]
+            profit_seen[key] = True
+    margin = {k: 100.0 * float(v[1]) / float(v[0]) for k, v in months.items()
+              if v[0] > 0 and profit_seen[k]}
+    want = set()
+    for (c, i, m), mg in margin.items():
+        hist = [margin[(c, i, p)] for p in range(m - 6, m) if (c, i, p) in margin]
+        if len(hist) >= 3 and mg < statistics.median(hist) - 5.0:
+            want.add((c, i, m))
+    got = {(r.customer_id, r.item_id, r.month.year * 12 + r.month.month)
+           for r in jobs.customer_margin_drift(spark, sf001).collect()}
+    assert got == want and want
