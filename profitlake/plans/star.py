@@ -42,20 +42,28 @@ def dated_lines(fact: DataFrame, dim_date: DataFrame, columns: list[str],
 
     Bounds are inclusive on ``full_date``.  The same bounds are also put on
     the fact's own ``date_key`` (``yyyymmdd`` of the date, an invariant of
-    the date dimension), so the Parquet scan skips row groups, and month
-    partitions of a partitioned fact, before the join.
+    the date dimension), so the Parquet scan skips row groups before the
+    join; a fact laid out with a ``month_key`` partition column (yyyymm)
+    gets the month bounds too, so whole month folders are skipped.
     """
+    partitioned = "month_key" in fact.columns
     wanted = list(dict.fromkeys(["date_key", *columns]))
-    lines = fact.select(*wanted)
+    lines = fact.select(*wanted, *(["month_key"] if partitioned else []))
     dates = calendar(dim_date, *calendar_columns)
     if since is not None:
         lo = F.lit(since) if isinstance(since, dt.date) else since
         lines = lines.where(F.col("date_key") >= date_key(lo))
+        if partitioned:
+            lines = lines.where(F.col("month_key") >= F.floor(date_key(lo) / 100))
         dates = dates.where(F.col("full_date") >= lo)
     if until is not None:
         hi = F.lit(until) if isinstance(until, dt.date) else until
         lines = lines.where(F.col("date_key") <= date_key(hi))
+        if partitioned:
+            lines = lines.where(F.col("month_key") <= F.floor(date_key(hi) / 100))
         dates = dates.where(F.col("full_date") <= hi)
+    if partitioned:
+        lines = lines.drop("month_key")
     return lines.join(dates, "date_key")
 
 

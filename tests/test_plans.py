@@ -86,3 +86,17 @@ def test_lookup_writer_options():
 def test_money_totals_are_decimal_28_4(spark, tiny, name, column):
     df = getattr(jobs, name)(spark, tiny)
     assert df.schema[column].dataType.simpleString() == "decimal(28,4)"
+
+
+def test_reports_prune_month_partitions_of_the_lookup_layout(spark, tiny):
+    from profitlake.plans import mart
+    from profitlake.tables import Warehouse
+
+    path = spark.conf.get("spark.checkpoint.dir") + "/lookup-months"
+    laid_out = jobs.write_for_lookup(spark, tiny, out_dir=path)
+    w = Warehouse(spark, tiny)
+    report = mart.important_customers_lost(laid_out, w.dim_date, w.dim_customer, "2026-11-30")
+    text = plan(report)
+    assert "PartitionFilters: [isnotnull(month_key#" in text and "202609" in text
+    flat = mart.important_customers_lost(w.fact, w.dim_date, w.dim_customer, "2026-11-30")
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, flat.collect()))
