@@ -18,6 +18,24 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (tens of terabytes and up), merged over
+# DEFAULT_CONF by ``build_session(..., conf=SCALE_CONF)``.  Shuffles start
+# wide and adaptive execution coalesces them to ~256 MB partitions; scans
+# split files into 256 MB tasks; skewed join partitions (one customer can
+# hold a tenth of the lines) are split at run time; streaming state lives
+# in RocksDB instead of the JVM heap.
+SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(app_name: str = "profitlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs are written for."""
