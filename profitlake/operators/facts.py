@@ -105,6 +105,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._base_max: int | None = None
 
     def _latest(self, name, schema) -> DataFrame:
         got = versions.read_latest(self.spark, f"{self.root}/{name}", schema)
@@ -129,11 +130,16 @@ class WarehouseStore:
         return base if loaded is None else base.unionByName(loaded.select(*FACT_COLUMNS))
 
     def _max_sales_id(self, batch: str) -> int:
-        ids = self.base["fact_sales_profitability"].select("sales_id")
+        """Largest sales id outside ``batch``: base fact (scanned once) and other batches."""
+        if self._base_max is None:
+            base = self.base["fact_sales_profitability"].agg(F.max("sales_id")).first()[0]
+            self._base_max = int(base or 0)
+        top = self._base_max
         loaded = self.loaded_facts()
         if loaded is not None:
-            ids = ids.unionByName(loaded.where(F.col("batch_id") != batch).select("sales_id"))
-        return int(ids.agg(F.max("sales_id")).first()[0] or 0)
+            other = loaded.where(F.col("batch_id") != batch).agg(F.max("sales_id")).first()[0]
+            top = max(top, int(other or 0))
+        return top
 
 
 @dataclass
