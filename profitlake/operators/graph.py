@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitlake.session import ensure_checkpoint_dir
+
 
 def min_label_components(edges: DataFrame, node: str, value: str,
                          max_rounds: int = 100) -> DataFrame:
     """(node, component) where component is the smallest node connected to it."""
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, value).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):

@@ -63,11 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into the configured shared folder."""
-    root = checkpoint_root(spark)
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to.
+
+    An already set SparkContext checkpoint folder is kept; otherwise it is
+    set to :func:`checkpoint_root`.
+    """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    if jdir.isDefined():
+        return jdir.get()
+    root = f"{checkpoint_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
