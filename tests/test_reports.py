@@ -170,3 +170,48 @@ def test_staging_append_ids(spark, sf001):
     assert new.count() == jobs.report_ingest(spark, sf001).count()
     assert out.count() == existing.count() + new.count()
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_layout_fixture_totals(spark):
+    # Made-up report: the eleven banners, blank and form-feed lines, then
+    # variations of one invoice line, some of them deliberately corrupted.
+    banners = [p + "x" for p in ("Customer Item Profitability", "From ", "Alphabetical Order",
+                                  "Inactive Skipped", "All Customers", "By Item",
+                                  "Full Line Item Detail", "Canadian Dollars",
+                                  "Marketing Costs Not Included", "Cust Code", "Rpt Total:")]
+    lines = banners + [
+        " \t ", "\x0cCust Code",
+        variant(),
+        variant(invoice_date="MAR 14, 2026", amount="-1.23445"),
+        variant()[:116],
+        variant(cust_code=""),
+        variant(cust_code="From"),
+        variant(invoice_date="Feb 30, 2026", price="x"),
+        variant(amount="1,234.50"),
+        variant(margin="12%"),
+        "Page 2",
+        variant(cost="NaN"),
+    ]
+    text = "\r\n".join(lines)
+    le = b"\xff\xfe" + text.encode("utf-16-le")
+    be = b"\xfe\xff" + text.encode("utf-16-be")
+    files = spark.createDataFrame(
+        [("/in/le.txt", le), ("/in/be.txt", be), ("/in/none.txt", text.encode("utf-16-le")),
+         ("/in/odd.txt", le + b"\x00")], "path string, content binary")
+    summary = {r.source_path: r for r in
+               reports.ingest_summary(files, reports.parse_reports(files)).collect()}
+    for path in ("/in/le.txt", "/in/be.txt"):
+        r = summary[path]
+        assert (r.lines_read, r.accepted, r.rejected, r.skipped) == (23, 4, 5, 14)
+    assert not summary["/in/none.txt"].readable and not summary["/in/odd.txt"].readable
+    rejects = {(r.line_no, r.error_field) for r in reports.rejected_lines(
+        reports.parse_reports(files)).where("source_path = '/in/le.txt'").collect()}
+    assert rejects == {(19, "invoice_date"), (20, "amount"), (21, "margin"),
+                       (22, "invoice_date"), (23, "cost")}
+    accepted = {r.line_no: r for r in reports.accepted_lines(reports.parse_reports(files))
+                .where("source_path = '/in/le.txt'").collect()}
+    assert sorted(accepted) == [14, 15, 16, 17]
+    assert accepted[14].invoice_date == dt.date(2026, 3, 9) and accepted[14].invoice_no == "000123"
+    assert accepted[15].amount == Decimal("-1.2345")
+    assert accepted[16].invoice_no is None and accepted[16].margin is None
+    assert accepted[17].cust_code is None
