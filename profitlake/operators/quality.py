@@ -93,7 +93,8 @@ def orphan_facts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for column, (table, dim_column) in FOREIGN_KEYS.items():
         if table not in dims:
             continue
-        known = broadcast_if_small(dims[table].select(F.col(dim_column).alias(column)).distinct())
+        known = broadcast_if_small(dims[table].select(F.col(dim_column).alias(column)).distinct(),
+                                   bound=dims[table])
         out.append(fact.where(F.col(column).isNotNull())
                    .join(known, column, "left_anti")
                    .select("sales_id", F.lit(column).alias("foreign_key"),
@@ -114,9 +115,9 @@ def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
                             dim_item: DataFrame) -> DataFrame:
     """(id, reason) for each staged line that cannot reach the fact table."""
     codes = broadcast_if_small(dim_customer.select("cust_code").distinct()
-                               .withColumn("known_customer", F.lit(True)))
+                               .withColumn("known_customer", F.lit(True)), bound=dim_customer)
     items = broadcast_if_small(dim_item.select("item_code").distinct()
-                               .withColumn("known_item", F.lit(True)))
+                               .withColumn("known_item", F.lit(True)), bound=dim_item)
     joined = (staged.select("id", "invoice_date", "cust_code", "item_code")
               .join(codes, "cust_code", "left").join(items, "item_code", "left"))
     reason = (F.when(F.col("invoice_date").isNull(), F.lit("no_invoice_date"))

@@ -22,8 +22,9 @@ def invoice_lookup(fact, dim_date, dim_customer, dim_item, invoices: DataFrame):
     lines = fact.join(wanted, "invoice_no", "left_semi")
     return (lines.join(calendar(dim_date), "date_key", "left")
             .join(broadcast_if_small(customers(dim_customer, "customer_id", "cust_code",
-                                               "customer_name")), "customer_id", "left")
-            .join(broadcast_if_small(items(dim_item, "item_id", "item_code", "item_description")),
+                                               "customer_name"), bound=dim_customer), "customer_id", "left")
+            .join(broadcast_if_small(items(dim_item, "item_id", "item_code", "item_description"),
+                                 bound=dim_item),
                   "item_id", "left")
             .select("sales_id", "invoice_no", "full_date", "cust_code", "customer_name",
                     "item_code", "item_description", "quantity", "unit_price", "sales_amount"))

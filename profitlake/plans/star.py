@@ -21,7 +21,7 @@ from profitlake.functions.joins import broadcast_if_small, distinct_rows
 def calendar(dim_date: DataFrame, *columns: str) -> DataFrame:
     """Distinct calendar rows with the wanted columns, broadcast when small."""
     cols = columns or ("date_key", "full_date")
-    return broadcast_if_small(distinct_rows(dim_date, *cols))
+    return broadcast_if_small(distinct_rows(dim_date, *cols), bound=dim_date)
 
 
 def customers(dim_customer: DataFrame, *columns: str) -> DataFrame:
