@@ -30,8 +30,11 @@ BATCH_SINCE = "2026-12-01 00:00:00+00:00"
 TREND_FIRST_MONTH = "2021-01"
 TREND_LAST_MONTH = "2026-11"
 COMPARE_MONTH = (2026, 10)
+# Standing lookups: invoice numbers ending in these digits, and the largest
+# account, whose history the service desk pulls most often.
 LOOKUP_INVOICE_SUFFIX = "77"
 SERVICE_CUSTOMER = "TIDE001"
+# Lines drawn per export file for the audit, and the seed that makes the draw repeatable.
 AUDIT_SAMPLE_SIZE = 20
 AUDIT_SEED = 20261201
 
