@@ -245,11 +245,17 @@ class ConstraintViolation(RuntimeError):
 
 
 def require_clean(checks: dict[str, DataFrame]) -> None:
-    """Raise if any check DataFrame has a violating row (stops after the first)."""
+    """Raise if any check DataFrame has a violating row.
+
+    All checks are probed in one job: their violations are unioned as
+    (check, detail) rows and at most one is fetched.
+    """
+    probes = []
     for name, df in checks.items():
         if name == "null_violations":
-            bad = df.where(F.col("nulls") > 0).limit(1).collect()
-        else:
-            bad = df.limit(1).collect()
-        if bad:
-            raise ConstraintViolation(f"{name}: {bad[0].asDict()}")
+            df = df.where(F.col("nulls") > 0)
+        probes.append(df.select(F.lit(name).alias("check"),
+                                F.to_json(F.struct(*df.columns)).alias("detail")))
+    bad = union_all(probes).limit(1).collect()
+    if bad:
+        raise ConstraintViolation(f"{bad[0]['check']}: {bad[0]['detail']}")
