@@ -365,3 +365,36 @@ def margin_anomalies(fact, dim_date, threshold: float = 6.0, min_lines: int = 8)
             .select("sales_id", "customer_id", "item_id", "full_date",
                     F.col("margin").alias("margin_pct"), F.col("item_median").alias("item_median"),
                     "robust_z", "reason"))
+
+
+def recommendation_hit_rate(fact, dim_date, as_of="2026-08-31", days=61, top_n: int = 10):
+    """Held-out check of ``item_recommendations``, with a popularity baseline.
+
+    Recommends as of ``as_of`` from history up to it.  Among recommended
+    customers who bought anything in the next ``days`` days, returns the
+    share who bought at least one recommended item, and the share who
+    bought at least one of the ``top_n`` most-bought items overall (the
+    baseline, which may name items the customer already buys; the model
+    leaves recent purchases out, so it aims at a harder target).
+    """
+    day = to_date(as_of)
+    history = dated_lines(fact, dim_date, ["sales_id", "customer_id", "item_id"], until=day)
+    history_fact = fact.join(history.select("sales_id"), "sales_id", "left_semi")
+    recs = item_recommendations(history_fact, dim_date, as_of=day, top_n=top_n)
+    future = (dated_lines(fact, dim_date, ["customer_id", "item_id"],
+                          since=day + dt.timedelta(days=1), until=day + dt.timedelta(days=days))
+              .select("customer_id", "item_id").distinct())
+    scope = (recs.select("customer_id").distinct()
+             .join(future.select("customer_id").distinct(), "customer_id", "left_semi")).cache()
+    n = scope.count()
+    if not n:
+        return float("nan"), float("nan")
+    model_hits = (future.join(recs.select("customer_id", "item_id"), ["customer_id", "item_id"],
+                              "left_semi")
+                  .select("customer_id").distinct().join(scope, "customer_id", "left_semi").count())
+    popular = (history.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), "item_id").limit(top_n).select("item_id"))
+    base_hits = (future.join(F.broadcast(popular), "item_id", "left_semi")
+                 .select("customer_id").distinct().join(scope, "customer_id", "left_semi").count())
+    scope.unpersist()
+    return model_hits / n, base_hits / n

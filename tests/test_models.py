@@ -75,3 +75,9 @@ def test_margin_drift_matches_plain_python(spark, sf001):
     got = {(r.customer_id, r.item_id, r.month.year * 12 + r.month.month)
            for r in jobs.customer_margin_drift(spark, sf001).collect()}
     assert got == want and want
+
+
+def test_recommendations_are_bought_in_held_out_months(spark, sf001):
+    w = Warehouse(spark, sf001)
+    model_rate, _ = models.recommendation_hit_rate(w.fact, w.dim_date)
+    assert model_rate >= 0.3
