@@ -215,3 +215,16 @@ def test_layout_fixture_totals(spark):
     assert accepted[15].amount == Decimal("-1.2345")
     assert accepted[16].invoice_no is None and accepted[16].margin is None
     assert accepted[17].cust_code is None
+
+
+def test_odd_tables_match_plain_python(spark):
+    from conftest import data_dir
+
+    folder = data_dir("odd")
+    parsed = parse_all(folder)
+    got = {(r.source_path, r.line_no): (r.status, r.error_field)
+           for r in reports.parse_reports(spark.read.parquet(f"{folder}/report_files.parquet"))
+           .collect()}
+    want = {(p, n): (status, payload if status == "rejected" else None)
+            for p, ok, lines in parsed for n, _, status, payload in lines}
+    assert got == want
