@@ -56,17 +56,17 @@ def heavy_hitter_items(fact, min_share: float = 0.01):
     return shares.where(F.col("share") >= min_share)
 
 
-def membership_flags(candidates: DataFrame, reference: DataFrame, key: str) -> DataFrame:
-    """For each distinct non-NULL ``key`` of ``candidates``: is it in ``reference``?
+def membership_flags(candidates: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """For each distinct non-NULL ``key`` of ``candidates``: is it in ``known``?
 
     Exact: no misses and no false alarms.  The candidate set is broadcast
-    after a size check and the reference is only scanned and semi-joined
-    against it, so the (large) reference is never shuffled when the
+    after a size check and ``known`` is only scanned and semi-joined
+    against it, so the (large) known set is never shuffled when the
     candidates are few; otherwise both sides shuffle as distinct keys.
     """
     cands = candidates.where(F.col(key).isNotNull()).select(key).distinct()
     probe = broadcast_if_small(cands)
-    found = (reference.select(key).join(probe, key, "left_semi").distinct()
+    found = (known.select(key).join(probe, key, "left_semi").distinct()
              .withColumn("hit", F.lit(True)))
     return (cands.join(found, key, "left")
             .select(key, F.coalesce(F.col("hit"), F.lit(False)).alias("may_be_loaded")))

@@ -129,6 +129,7 @@ def test_values_of_edge_lines(spark):
 
 
 def test_byte_order_and_truncation(spark):
+    # Made-up exports: one report in both byte orders, without a mark, and cut short.
     text = "\r\n".join(["Cust Code", variant(), variant(cust_code="C002")]) + "\r\n"
     le = b"\xff\xfe" + text.encode("utf-16-le")
     be = b"\xfe\xff" + text.encode("utf-16-be")
