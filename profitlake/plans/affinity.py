@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from profitlake.plans.star import dated_lines, to_date
 
-_BLOCK = 4096
+# Cells of one dense invoice-by-item block (float32: 32 MB).
+_BLOCK_CELLS = 1 << 23
 # Largest frequent-item count for which a task keeps the dense pair matrix
-# (20,000^2 counts of 8 bytes would be 3.2 GB).
+# (8,000^2 int32 counts are 256 MB).
 MAX_FREQUENT_ITEMS = 8_000
 
 
@@ -33,17 +34,18 @@ def _pair_counter(items: np.ndarray):
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = len(items)
-        counts = np.zeros((n, n), dtype=np.int64)
+        rows = max(64, min(4096, _BLOCK_CELLS // max(n, 1)))
+        counts = np.zeros((n, n), dtype=np.int32)
         carry = None
 
         def add(frame: pd.DataFrame) -> None:
             _, inv = np.unique(frame["invoice_no"].to_numpy(), return_inverse=True)
             col = np.searchsorted(items, frame["item_id"].to_numpy())
-            for start in range(0, int(inv.max()) + 1, _BLOCK):
-                sel = (inv >= start) & (inv < start + _BLOCK)
-                block = np.zeros((_BLOCK, n), dtype=np.float32)
+            for start in range(0, int(inv.max()) + 1, rows):
+                sel = (inv >= start) & (inv < start + rows)
+                block = np.zeros((rows, n), dtype=np.float32)
                 block[inv[sel] - start, col[sel]] = 1.0
-                counts[:] += (block.T @ block).astype(np.int64)
+                counts[:] += np.rint(block.T @ block).astype(np.int32)
 
         for batch in batches:
             if carry is not None:
@@ -60,7 +62,7 @@ def _pair_counter(items: np.ndarray):
         a, b = np.triu_indices(n, k=1)
         keep = counts[a, b] > 0
         yield pd.DataFrame({"item_a": items[a[keep]], "item_b": items[b[keep]],
-                            "invoices": counts[a, b][keep]})
+                            "invoices": counts[a, b][keep].astype(np.int64)})
 
     return count
 
