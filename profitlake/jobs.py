@@ -486,3 +486,9 @@ def customer_margin_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Customer-item months whose margin fell well below the pair's recent norm."""
     w = Warehouse(spark, folder)
     return customers.customer_margin_drift(w.fact, w.dim_date)
+
+
+def margin_bridge_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the profit change against the prior month split into price, cost and mix."""
+    w = Warehouse(spark, folder)
+    return profitability.margin_bridge_by_month(w.fact, w.dim_date)

@@ -81,3 +81,29 @@ def test_recommendations_are_bought_in_held_out_months(spark, sf001):
     w = Warehouse(spark, sf001)
     model_rate, _ = models.recommendation_hit_rate(w.fact, w.dim_date)
     assert model_rate >= 0.3
+
+
+def test_margin_bridge_adds_up_and_splits_a_made_up_case(spark, sf001):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from profitlake.plans.profitability import margin_bridge_by_month
+
+    rows = jobs.margin_bridge_by_month(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert abs(r.price_effect + r.cost_effect + r.volume_mix_effect - r.change) < 1e-6
+    # Made-up lines: one pair, 10 units at 5 (cost 3) in January, 12 units at 6 (cost 3.5) in February.
+    schema = ("sales_id long, date_key int, customer_id long, item_id long, quantity decimal(18,4), "
+              "sales_amount decimal(18,4), cost_amount decimal(18,4), profit_amount decimal(18,4)")
+    fact = spark.createDataFrame([
+        (1, 20260110, 1, 1, Decimal(10), Decimal(50), Decimal(30), Decimal(20)),
+        (2, 20260210, 1, 1, Decimal(12), Decimal(72), Decimal(42), Decimal(30))], schema)
+    dim_date = spark.createDataFrame([(20260110,), (20260210,)], "date_key int").select(
+        "date_key", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("full_date"))
+    feb = {r.month.month: r for r in margin_bridge_by_month(fact, dim_date).collect()}[2]
+    assert feb.change == 10.0
+    assert abs(feb.price_effect - 12.0) < 1e-9      # 12 x (6 - 5)
+    assert abs(feb.cost_effect + 6.0) < 1e-9        # -12 x (3.5 - 3)
+    assert abs(feb.volume_mix_effect - 4.0) < 1e-9  # (12 - 10) x (5 - 3)
