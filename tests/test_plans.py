@@ -20,7 +20,10 @@ REPORTS = ["executive_summary", "important_customers_lost", "all_customers_lost"
            "product_dropoff", "customer_item_profitability", "customer_profitability",
            "monthly_sales_trend", "sales_by_calendar", "rolling_90_day_sales", "customer_rfm",
            "price_changes", "top_customers_by_profit", "report_ingest", "report_rejects",
-           "ingest_summary", "unloadable_staged_lines", "measure_consistency"]
+           "ingest_summary", "unloadable_staged_lines", "measure_consistency",
+           "customer_margin_drift", "margin_bridge_by_month", "lost_customers_by_month",
+           "executive_summary_series", "staging_profile", "invoice_lookup",
+           "approx_distinct_customers_by_month", "audit_sample"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
