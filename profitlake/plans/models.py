@@ -285,6 +285,14 @@ def forecast_error(fact, dim_date, key: str, holdout_month="2026-10-01") -> floa
     return float(r["err"] / r["tot"]) if r["tot"] else float("nan")
 
 
+def _as_int_id(name: str):
+    """An id as INT for ALS, failing loudly (in any SQL mode) if it does not fit."""
+    col = F.col(name)
+    ok = F.assert_true(col.between(F.lit(-(2 ** 31)), F.lit(2 ** 31 - 1)),
+                       F.lit(f"{name} does not fit in an int"))
+    return F.when(ok.isNull(), col.cast("int"))
+
+
 def item_recommendations(fact, dim_date, as_of="2026-11-30", top_n: int = 10,
                          recent_days: int = 60, seed: int = 5) -> DataFrame:
     """Items each customer is likely to buy, learned from similar customers' baskets.
@@ -298,8 +306,8 @@ def item_recommendations(fact, dim_date, as_of="2026-11-30", top_n: int = 10,
     bought = lines.groupBy("customer_id", "item_id").agg(
         F.count(F.lit(1)).cast("float").alias("strength"),
         F.max("full_date").alias("last_date"))
-    ratings = bought.select(F.col("customer_id").cast("int").alias("user"),
-                            F.col("item_id").cast("int").alias("item"), "strength")
+    ratings = bought.select(_as_int_id("customer_id").alias("user"),
+                            _as_int_id("item_id").alias("item"), "strength")
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
               rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
