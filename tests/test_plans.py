@@ -103,3 +103,10 @@ def test_reports_prune_month_partitions_of_the_lookup_layout(spark, tiny):
     assert "PartitionFilters: [isnotnull(month_key#" in text and "202609" in text
     flat = mart.important_customers_lost(w.fact, w.dim_date, w.dim_customer, "2026-11-30")
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, flat.collect()))
+
+
+def test_scale_settings_name_real_spark_classes(spark):
+    from profitlake.session import SCALE_CONF
+
+    cls = SCALE_CONF["spark.sql.streaming.stateStore.providerClass"]
+    assert spark.sparkContext._jvm.java.lang.Class.forName(cls).getName() == cls
