@@ -43,6 +43,8 @@ def _groups(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
     suspects = marked.where("repeated").drop("repeated")
     groups = suspects.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"),
                                                  F.count(F.lit(1)).alias("group_size"))
+    # Stored, the groups leave the join free to broadcast them or to split a hot text.
+    groups = groups.checkpoint()
     return marked.where("not repeated").drop("repeated"), suspects.join(groups, "text_sha256")
 
 
@@ -62,6 +64,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without later copies of a text; all columns are kept."""
+    ensure_checkpoint_dir(docs.sparkSession)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"), row)
     unique, grouped = _groups(digests)

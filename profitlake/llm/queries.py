@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitlake.llm import exact_dedup, mixing, packing, quality, simhash
+from profitlake.llm import exact_dedup, mixing, packing, quality, simhash, token_files, warc
 from profitlake.tables import read_table
 
 
@@ -35,3 +35,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_groups(read_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document written to compressed token files and read back."""
+    return token_files.token_file_report(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    return warc.archived_pages(read_table(spark, folder, "pages"))
