@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitlake.llm import exact_dedup, mixing, packing, quality, simhash, token_files, warc
+from profitlake.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, substrings,
+                            token_files, warc)
 from profitlake.tables import read_table
 
 
@@ -45,3 +46,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back."""
     return warc.archived_pages(read_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that start in an earlier place."""
+    return substrings.passage_report(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds."""
+    return line_dedup.line_report(read_table(spark, folder, "documents"))
