@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlake.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, substrings,
-                            token_files, warc)
+                            token_files, vectors, warc)
 from profitlake.tables import read_table
 
 
@@ -56,3 +56,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document holds."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.9 or more."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))

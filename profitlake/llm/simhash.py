@@ -15,7 +15,6 @@ thousands of links, not their square.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlake.functions.joins import broadcast_if_small
+from profitlake.llm.forest import Groups
 from profitlake.operators.graph import connected_components
 from profitlake.session import ensure_checkpoint_dir
 
@@ -35,8 +35,6 @@ RADIUS = 4
 TILE_ROWS = 1 << 15
 BLOCK = 64
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -46,7 +44,7 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     A-Z are lower-cased, words are separated by ASCII white space, repeated
     shingles count each time, and a text with fewer words is one shingle.
     """
-    joined = b" ".join(_WORD.findall((text or "").encode("utf-8", "replace").translate(_LOWER)))
+    joined = b" ".join((text or "").encode().lower().split())
     if not joined:
         return 0
     ends = np.flatnonzero(np.frombuffer(joined + b" ", np.uint8) == 32)
@@ -79,22 +77,15 @@ def _pack(key: tuple, rows: pa.Table) -> pa.Table:
 
 def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links of a spanning forest over all pairs of two tiles within the radius."""
-    group_l, group_r = np.arange(len(left)), np.arange(len(right)) + len(left)
-    codes, found = np.concatenate([left, right]), []
-    if left is right:
-        group_r = group_l
+    same = left is right
+    groups, shift, found = Groups(len(left) + (0 if same else len(right))), 0 if same else len(left), []
     for at in range(0, len(left), BLOCK):
         near = np.bitwise_count(left[at:at + BLOCK, None] ^ right) <= radius
-        if left is right:
+        if same:
             near[np.arange(len(near)), at + np.arange(len(near))] = False
         for row in np.flatnonzero(near.any(axis=1)):
-            own = group_l[at + row]
-            others = group_r[near[row]]
-            for other in np.unique(others[others != own]):
-                found.append((int(codes[own]), int(codes[other])))
-                group_l[group_l == other] = own
-                if group_r is not group_l:
-                    group_r[group_r == other] = own
+            for other in groups.join(at + row, np.flatnonzero(near[row]) + shift):
+                found.append((int(left[at + row]), int(right[other - shift])))
     return found
 
 
