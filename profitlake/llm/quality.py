@@ -6,8 +6,9 @@ P(grade <= k) = sigmoid(threshold_k - position).  The model is fitted on a
 bounded sample of rated documents and then grades every document, giving its
 expected grade and the probability of reaching the wanted grade.
 
-Features are the words a text holds, each counted once, and the shapes of its
-words (capitals, digits, symbols) by the share of words that have them.  An L1
+Features are the words a text holds, each counted once, the shapes of its words
+(capitals, digits, symbols) by the share of words that have them, and the share
+of words that repeat the one before.  An L1
 penalty leaves words met in few rated documents without weight, so a long text
 is not judged by its rare words.
 """
@@ -20,6 +21,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -30,13 +33,17 @@ from pyspark.sql import functions as F
 #: Most rated documents that the model is fitted on.
 SAMPLE_ROWS = 20_000
 BUCKETS = 1 << 20
-STEPS = 120
+STEPS = 200
 #: A word needs about this many rated documents speaking for it to get a weight.
 EVIDENCE = 4.0
+#: Chance of the wanted grade from which a document is kept.
+LEAST_CHANCE = 0.7
 #: Grades of the ratings in ``labels``: toxic, poor, good.
 TOXIC, POOR, GOOD = 0, 1, 2
 
 _SHARES = 5
+#: Stands among the shapes for words that repeat the word before them.
+_AGAIN = "again"
 _CACHED_WORDS = 400_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _RUNS = re.compile(r"(.)\1+")
@@ -65,13 +72,14 @@ _words = _Words()
 
 def features(text: str | None) -> np.ndarray:
     """Sorted distinct feature ids of a text; none for NULL or blank text."""
-    counts = Counter((text or "").split())
-    total, shapes, ids = sum(counts.values()), Counter(), set()
+    words = (text or "").split()
+    counts, total, ids = Counter(words), len(words), set()
+    shapes = Counter({_AGAIN: sum(map(eq, words, islice(words, 1, None)))})
     for word, n in counts.items():
         own, shape = _words[word]
         ids.update(own)
         shapes[shape] += n
-    for shape, n in shapes.items():
+    for shape, n in (+shapes).items():
         # One feature for each halving of the share that the shape still reaches.
         for level in range(min(_SHARES, int(math.log2(total / n))), _SHARES):
             ids.add(zlib.crc32(f"{level} {shape}".encode()) % BUCKETS)
@@ -102,7 +110,11 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeModel:
     sizes = np.array([len(r) for r in rows], dtype=np.int64)
     ids = np.concatenate([*rows, np.zeros(0, np.int32)])
     owner = np.repeat(np.arange(len(rows)), sizes)
-    used, ids = np.unique(ids, return_inverse=True)
+    used, ids, met = np.unique(ids, return_inverse=True, return_counts=True)
+    # The penalty outweighs whatever rarer features could say.
+    common = met > EVIDENCE
+    owner, ids = owner[common[ids]], (np.cumsum(common) - 1)[ids[common[ids]]]
+    used = used[common]
     shares = np.array([(np.sum(grades <= k) + 1) / (n + 2) for k in range(levels - 1)])
     cuts = np.maximum.accumulate(np.log(shares / (1 - shares)))
     weights, past, past_cuts = np.zeros(len(used)), np.full(len(used), 1e-12), 1e-12
@@ -157,7 +169,7 @@ def train(docs: DataFrame, ratings: DataFrame, levels: int = 3,
 
 
 def grade(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
-          least: float = 0.5) -> DataFrame:
+          least: float = LEAST_CHANCE) -> DataFrame:
     """``docs`` with a struct ``graded``: expected_grade, tail_probability and kept.
 
     ``tail_probability`` is the chance of reaching grade ``wanted``; documents

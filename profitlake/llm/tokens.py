@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHED_PIECES = 1_000_000
+#: Pieces remembered by a worker, about 200 bytes each.
+_CACHED_PIECES = 2_000_000
 _PUNCTUATION = frozenset(",.;:?!")
 
 
@@ -22,12 +24,36 @@ class _SpaceAtEdge(Exception):
     """A piece begins or ends with white space, so its text is not cut here."""
 
 
+class _Letters(dict):
+    """letter -> what the model sees of it, after normalising and splitting; "" if not one word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.normal, self.split = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, letters: str) -> str:
+        text = self.normal.normalize_str(letters) if self.normal else letters
+        words = self.split.pre_tokenize_str(text)
+        self[letters] = found = words[0][0] if len(words) == 1 else ""
+        return found
+
+
 class _Pieces(dict):
     """piece -> ids (little-endian uint16) of a space followed by the piece."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = _Letters(tokenizer)
+        self.space = self.letters[" a"].removesuffix(self.letters["a"])
+
+    def word(self, piece: str) -> bytes:
+        """Ids of a piece of letters, which is one word, straight from the model."""
+        shown = [self.letters[letter] for letter in piece]
+        if "" in shown or not is_normalized("NFC", piece):
+            return self.encode(" " + piece)
+        found = self.model.tokenize(self.space + "".join(shown))
+        return np.array([token.id for token in found], "<u2").tobytes()
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
@@ -38,7 +64,9 @@ class _Pieces(dict):
             raise _SpaceAtEdge
         if len(self) > _CACHED_PIECES:
             self.clear()
-        if piece[-1] in _PUNCTUATION and piece[:-1].isalpha():
+        if piece.isalpha():
+            found = self.word(piece)
+        elif piece[-1] in _PUNCTUATION and piece[:-1].isalpha():
             # Letters and the mark after them are separate words.
             found = self[piece[:-1]] + self.encode(piece[-1])
         else:
