@@ -1,7 +1,7 @@
 """Token ids of whole texts, with words remembered between texts.
 
 Tokenizers split a text into words before they merge anything, and a single
-space between two other characters always starts a new word.  A text can
+space or newline between two other characters always ends a word.  A text can
 therefore be encoded piece by piece, and each worker keeps the ids of the
 pieces it has seen.  The ids equal those of encoding the text at once.
 """
@@ -9,6 +9,7 @@ pieces it has seen.  The ids equal those of encoding the text at once.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -39,38 +40,43 @@ class _Letters(dict):
 
 
 class _Pieces(dict):
-    """piece -> ids (little-endian uint16) of a space followed by the piece."""
+    """piece -> ids (little-endian uint16) of the piece behind ``before``, a space or nothing."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, before: str, line_starts: _Pieces | None = None):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.line_starts = self if line_starts is None else line_starts
         self.letters = _Letters(tokenizer)
-        self.space = self.letters[" a"].removesuffix(self.letters["a"])
+        self.shown_before = self.letters[before + "a"].removesuffix(self.letters["a"])
+        self.newline = self.encode("\n")
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}H", *ids)
 
     def word(self, piece: str) -> bytes:
         """Ids of a piece of letters, which is one word, straight from the model."""
         shown = [self.letters[letter] for letter in piece]
         if "" in shown or not is_normalized("NFC", piece):
-            return self.encode(" " + piece)
-        found = self.model.tokenize(self.space + "".join(shown))
-        return np.array([token.id for token in found], "<u2").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                        dtype="<u2").tobytes()
+            return self.encode(self.before + piece)
+        ids = [token.id for token in self.model.tokenize(self.shown_before + "".join(shown))]
+        return struct.pack(f"<{len(ids)}H", *ids)
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _SpaceAtEdge
+        first, *lines = piece.split("\n")
+        if lines:  # a single newline between other characters is a word of its own
+            return self.newline.join([self[first], *map(self.line_starts.__getitem__, lines)])
         if len(self) > _CACHED_PIECES:
             self.clear()
         if piece.isalpha():
             found = self.word(piece)
         elif piece[-1] in _PUNCTUATION and piece[:-1].isalpha():
             # Letters and the mark after them are separate words.
-            found = self[piece[:-1]] + self.encode(piece[-1])
+            found = self[piece[:-1]] + self.line_starts.encode(piece[-1])
         else:
-            found = self.encode(" " + piece)
+            found = self.encode(self.before + piece)
         self[piece] = found
         return found
 
@@ -82,7 +88,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids must fit 16 bits")
-        self.pieces = _Pieces(self.tokenizer)
+        self.starts = _Pieces(self.tokenizer, "")
+        self.pieces = _Pieces(self.tokenizer, " ", self.starts)
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Ids of a text as uint16; none for NULL."""
@@ -90,11 +97,9 @@ class TextEncoder:
             return np.zeros(0, "<u2")
         first, *rest = text.split(" ")
         try:
-            if not first or first[-1].isspace():
-                raise _SpaceAtEdge
-            ids = self.pieces.encode(first) + b"".join(map(self.pieces.__getitem__, rest))
+            ids = self.starts[first] + b"".join(map(self.pieces.__getitem__, rest))
         except _SpaceAtEdge:
-            ids = self.pieces.encode(text)
+            ids = self.starts.encode(text)
         return np.frombuffer(ids, "<u2")
 
 
