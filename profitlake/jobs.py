@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from profitlake.operators import dimensions, facts, graph, layout, quality, sketches, versions
 from profitlake.plans import affinity, customers, lookups, mart, models, profitability, views
-from profitlake.session import scratch_path
+from profitlake.schemas import FACT
+from profitlake.session import ensure_checkpoint_dir, scratch_path
 from profitlake.sources import csv_export, landing, reports, staging
 from profitlake.tables import Warehouse
 
@@ -165,15 +166,24 @@ def extend_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fact rows that all staged lines yield against the upserted dimensions."""
+    """Fact rows that all staged lines yield against the upserted dimensions.
+
+    Nothing is written unless every loading line has an invoice number.  The
+    number of lines dropped is stored beside the facts, in ``dropped``.
+    """
     w = Warehouse(spark, folder)
     root = out_dir or scratch_path(spark, "load-facts")
-    customers = upsert_customers(spark, folder, f"{root}/dim_customer")
-    items = upsert_items(spark, folder, f"{root}/dim_item")
+    ensure_checkpoint_dir(spark)
+    customers = dimensions.upsert_customers(w.dim_customer, w.staged_lines).checkpoint()
+    items = dimensions.upsert_items(w.dim_item, w.staged_lines).checkpoint()
     top = w.fact.agg(F.max("sales_id")).first()[0] or 0
     load = facts.load_facts(w.staged_lines, customers, items, int(top))
+    versions.write_version(customers, f"{root}/dim_customer")
+    versions.write_version(items, f"{root}/dim_item")
+    versions.write_version(spark.range(1).select(F.lit(load.dropped).alias("dropped")),
+                           f"{root}/dropped")
     versions.write_version(load.facts, f"{root}/fact")
-    return versions.read_latest(spark, f"{root}/fact")
+    return versions.read_latest(spark, f"{root}/fact", FACT)
 
 
 def warehouse_load(spark: SparkSession, folder: str, since: str = BATCH_SINCE,

@@ -11,6 +11,10 @@ version per load, and the fact as one folder per batch holding one version
 per run, partitioned by invoice month.  Reading takes the latest finished
 version of each, so repeating a batch replaces it and an interrupted run
 leaves the previous state in force.
+
+Every load also leaves a record (its newest line, its counts and its highest
+fact id) and its dropped lines.  A later load tries the dropped lines again,
+since a code or name they lacked may have arrived.
 """
 
 from __future__ import annotations
@@ -18,14 +22,23 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profitlake.functions.calendar import date_key, utc_timestamp
 from profitlake.functions.joins import broadcast_if_small
 from profitlake.operators import dimensions, keys, quality, versions
-from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT_COLUMNS
+from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, FACT_COLUMNS, STAGING
+from profitlake.session import ensure_checkpoint_dir
+
+#: Facts as stored per batch, and the record each load leaves.
+LOADED_FACT = T.StructType([*FACT.fields, T.StructField("month_key", T.IntegerType()),
+                            T.StructField("batch_id", T.StringType())])
+LOAD_RECORD = T.StructType([
+    T.StructField("newest_line", T.TimestampType()), T.StructField("staged", T.LongType()),
+    T.StructField("loaded", T.LongType()), T.StructField("dropped", T.LongType()),
+    T.StructField("top_sales_id", T.LongType()), T.StructField("batch_id", T.StringType())])
 
 
 class NullInvoiceNumber(quality.ConstraintViolation):
@@ -46,11 +59,12 @@ def resolve_lines(staged: DataFrame, customers: DataFrame, items: DataFrame) ->
             .join(cust, "cust_code").join(item, "item_code"))
 
 
-def check_invoice_numbers(resolved: DataFrame) -> None:
-    """Raise when any loading line lacks an invoice number."""
-    bad = resolved.where(F.col("invoice_no").isNull()).select("id").limit(1).collect()
+def check_invoice_numbers(facts: DataFrame) -> None:
+    """Raise when any fact row lacks an invoice number."""
+    bad = facts.where(F.col("invoice_no").isNull()).limit(1).collect()
     if bad:
-        raise NullInvoiceNumber(f"staged line {bad[0][0]} would load without an invoice number")
+        raise NullInvoiceNumber(f"a line of {bad[0]['source_file']} dated {bad[0]['date_key']} "
+                                "would load without an invoice number")
 
 
 def fact_rows(resolved: DataFrame, id_base: int, loaded_at=None) -> DataFrame:
@@ -74,11 +88,15 @@ class FactLoad:
 
 def load_facts(staged: DataFrame, customers: DataFrame, items: DataFrame,
                id_base: int, loaded_at=None) -> FactLoad:
-    """Fact rows of the loading lines and the count of lines dropped."""
-    resolved = resolve_lines(staged, customers, items)
-    check_invoice_numbers(resolved)
-    dropped = staged.count() - resolved.count()
-    return FactLoad(fact_rows(resolved, id_base, loaded_at), dropped)
+    """Fact rows of the loading lines and the count of lines dropped.
+
+    The lines are joined to the dimensions once; the stored result is
+    checked, counted and returned, so its ids are final.
+    """
+    ensure_checkpoint_dir(staged.sparkSession)
+    loading = fact_rows(resolve_lines(staged, customers, items), id_base, loaded_at).checkpoint()
+    check_invoice_numbers(loading)
+    return FactLoad(loading, staged.count() - loading.count())
 
 
 def batch_name(since: dt.datetime | str) -> str:
@@ -105,7 +123,6 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._base_max: int | None = None
 
     def _latest(self, name, schema) -> DataFrame:
         got = versions.read_latest(self.spark, f"{self.root}/{name}", schema)
@@ -121,7 +138,8 @@ class WarehouseStore:
         return self._latest("dim_date", DIM_DATE)
 
     def loaded_facts(self) -> DataFrame | None:
-        return versions.read_latest_per_key(self.spark, f"{self.root}/fact", "batch_id")
+        return versions.read_latest_per_key(self.spark, f"{self.root}/fact", "batch_id",
+                                            LOADED_FACT)
 
     def fact(self) -> DataFrame:
         """Base fact rows and the latest run of every loaded batch."""
@@ -129,17 +147,28 @@ class WarehouseStore:
         loaded = self.loaded_facts()
         return base if loaded is None else base.unionByName(loaded.select(*FACT_COLUMNS))
 
-    def _max_sales_id(self, batch: str) -> int:
-        """Largest sales id outside ``batch``: base fact (scanned once) and other batches."""
-        if self._base_max is None:
-            base = self.base["fact_sales_profitability"].agg(F.max("sales_id")).first()[0]
-            self._base_max = int(base or 0)
-        top = self._base_max
-        loaded = self.loaded_facts()
-        if loaded is not None:
-            other = loaded.where(F.col("batch_id") != batch).agg(F.max("sales_id")).first()[0]
-            top = max(top, int(other or 0))
-        return top
+    def loads(self) -> DataFrame:
+        """The latest record of every batch: newest line, counts and highest fact id."""
+        found = versions.read_latest_per_key(self.spark, f"{self.root}/loads", "batch_id",
+                                             LOAD_RECORD)
+        return found if found is not None else self.spark.createDataFrame([], LOAD_RECORD)
+
+    def _top_sales_id(self) -> int:
+        """Largest sales id in use: from the load records, or from the base fact before any."""
+        top = self.loads().agg(F.max("top_sales_id")).first()[0]
+        if top is None:
+            top = self.base["fact_sales_profitability"].agg(F.max("sales_id")).first()[0]
+        return int(top or 0)
+
+    def dropped_before(self, turn: str) -> DataFrame | None:
+        """Lines that loads before ``turn`` could not load, as the last of them left them."""
+        earlier = [t for t in versions.subfolders(self.spark, f"{self.root}/dropped", "turn=")
+                   if t < f"turn={turn}"]
+        for folder in reversed(earlier):
+            found = versions.read_latest(self.spark, f"{self.root}/dropped/{folder}", STAGING)
+            if found is not None:
+                return found
+        return None
 
 
 @dataclass
@@ -152,65 +181,76 @@ class LoadReport:
 
 def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
                    loaded_at=None, strict_names: bool = False) -> LoadReport:
-    """Load the staged batch ``since <= created_at [< until]`` into the warehouse."""
+    """Load the staged batch ``since <= created_at [< until]`` into the warehouse.
+
+    Without ``until``, the first run takes every line there is, and repeating
+    the batch takes lines up to the newest of that run.
+    """
+    batch = batch_name(since)
     rows = staged.where(F.col("created_at") >= _since_literal(since))
     if until is not None:
         rows = rows.where(F.col("created_at") < _since_literal(until))
-    return load_batch(store, rows, batch_name(since), loaded_at, strict_names)
+    else:
+        record = store.loads().where(F.col("batch_id") == batch).select("newest_line")
+        newest = record.first()
+        if newest is not None and newest[0] is not None:
+            rows = rows.where(F.col("created_at") <= F.lit(newest[0]))
+    return load_batch(store, rows, batch, loaded_at, strict_names)
 
 
 def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=None,
-               strict_names: bool = False) -> LoadReport:
-    """Load one batch of staged rows into the warehouse.
-
-    Dimensions are upserted and dates added from the batch; NULL, key and
-    orphan checks run on exactly what is about to be written and stop the
-    load before any write.  Dimensions are written before the fact, and the
-    batch's facts replace any earlier run of the same batch.  The batch, the
-    new dimensions and the fact rows are each computed once and kept for
-    their checks and writes, so what is written is what was checked.
+               strict_names: bool = False, turn: str | None = None) -> LoadReport:
+    """Load one batch of staged rows, and lines dropped before it, into the warehouse.
+
+    Dimensions are upserted and dates added from the batch, and its facts are
+    made.  All of it is stored aside first: NULL, key and orphan checks run on
+    exactly what is about to be written and stop the load before any write.
+    Dimensions are written before the fact, and the batch's facts replace any
+    earlier run of the same batch.
+
+    The counts returned and recorded include the lines taken over from earlier
+    loads.  ``turn`` orders loads among those that hand on dropped lines; by default it
+    is the batch name.  Repeating a load starts from the same dropped lines.
     """
-    kept: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return kept[-1]
-
-    try:
-        rows = keep(rows)
-        customers = keep(dimensions.upsert_customers(store.dim_customer(), rows,
-                                                     loaded_at=loaded_at, strict=strict_names))
-        items = keep(dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at))
-        dates = keep(dimensions.extend_dates(store.dim_date(), rows))
-        new_dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
-        quality.require_clean({
-            "null_violations": quality.null_violations(new_dims),
-            "key_violations": quality.key_violations(new_dims, {
-                "dim_customer": ["customer_id", "cust_code"], "dim_item": ["item_id", "item_code"],
-                "dim_date": ["date_key"]}),
-        })
-        check_invoice_numbers(resolve_lines(rows, customers, items))
-
-        run = versions.new_run_id()
-        for name, df in new_dims.items():
-            versions.write_version(df, f"{store.root}/{name}", run_id=run)
-        # Facts take their ids from the dimensions as written, so a
-        # recomputed partition of the kept upsert can never leak other ids.
-        customers, items, dates = store.dim_customer(), store.dim_item(), store.dim_date()
-        facts = keep(fact_rows(resolve_lines(rows, customers, items),
-                               store._max_sales_id(batch), loaded_at))
-        quality.require_clean({
-            "null_violations": quality.null_violations(
-                {"fact_sales_profitability": facts},
-                {"fact_sales_profitability": quality.NOT_NULL["fact_sales_profitability"]}),
-            "orphan_facts": quality.orphan_facts(
-                facts, {"dim_customer": customers, "dim_item": items, "dim_date": dates}),
-        })
-        out = facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        versions.write_version(out, f"{store.root}/fact/batch_id={batch}", ["month_key"],
-                               run_id=run)
-        staged_n, loaded_n = rows.count(), facts.count()
-        return LoadReport(batch, staged_n, loaded_n, staged_n - loaded_n)
-    finally:
-        for df in kept:
-            df.unpersist()
+    spark, turn = store.spark, turn or batch
+    ensure_checkpoint_dir(spark)
+    rows = rows.select(*[f.name for f in STAGING.fields])
+    waiting = store.dropped_before(turn)
+    rows = (rows if waiting is None else rows.unionByName(waiting)).checkpoint()
+    customers = dimensions.upsert_customers(store.dim_customer(), rows, loaded_at=loaded_at,
+                                            strict=strict_names).checkpoint()
+    items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at).checkpoint()
+    dates = dimensions.extend_dates(store.dim_date(), rows).checkpoint()
+    dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
+    top = store._top_sales_id()
+    load = load_facts(rows, customers, items, top, loaded_at)
+    tables = {**dims, "fact_sales_profitability": load.facts}
+    quality.require_clean({
+        "null_violations": quality.null_violations(tables),
+        "key_violations": quality.key_violations(tables, {
+            "dim_customer": ["customer_id", "cust_code"], "dim_item": ["item_id", "item_code"],
+            "dim_date": ["date_key"], "fact_sales_profitability": ["sales_id"]}),
+        "orphan_facts": quality.orphan_facts(load.facts, dims),
+    })
+
+    staged_n = rows.count()
+    found = load.facts.agg(F.max("sales_id")).first()[0]
+    record = rows.agg(F.max("created_at").alias("newest_line")).select(
+        "newest_line", F.lit(staged_n).cast("long").alias("staged"),
+        F.lit(staged_n - load.dropped).cast("long").alias("loaded"),
+        F.lit(load.dropped).cast("long").alias("dropped"),
+        F.lit(found or top).cast("long").alias("top_sales_id"))
+    # Lines with a date and both codes can still load once a dimension has the codes.
+    complete = rows.dropna(subset=["invoice_date", "cust_code", "item_code"])
+    dropped = complete.join(
+        quality.unloadable_staged_lines(complete, customers, items).select("id"), "id", "left_semi")
+    run = versions.new_run_id()
+    for name, df in dims.items():
+        versions.write_version(df, f"{store.root}/{name}", run_id=run)
+    versions.write_version(dropped, f"{store.root}/dropped/turn={turn}", run_id=run)
+    versions.write_version(record, f"{store.root}/loads/batch_id={batch}", run_id=run)
+    # A month's rows go to one file, or to several where a month is large.
+    out = (load.facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+           .hint("rebalance", "month_key"))
+    versions.write_version(out, f"{store.root}/fact/batch_id={batch}", ["month_key"], run_id=run)
+    return LoadReport(batch, staged_n, staged_n - load.dropped, load.dropped)

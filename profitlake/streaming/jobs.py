@@ -111,8 +111,10 @@ def start_fact_append(staged: DataFrame, store: facts.WarehouseStore, checkpoint
     """Load each staging load (one ``created_at``) into the warehouse, in order.
 
     A micro-batch may hold several loads; they are loaded one after another
-    in load-time order, dimensions before facts.  A replayed micro-batch
-    reloads its loads, which replaces their facts, so each line lands once.
+    in load-time order, dimensions before facts.  A load may also span several
+    micro-batches, so its part in each is a batch of its own.  A replayed
+    micro-batch replaces exactly the facts it wrote, so each line lands once.
+    ``store.loads()`` has the counts of every batch.
     """
     rows = staged.where(F.col("created_at") >= facts._since_literal(since))
 
@@ -122,8 +124,9 @@ def start_fact_append(staged: DataFrame, store: facts.WarehouseStore, checkpoint
             loads = [r[0] for r in batch.select("created_at").distinct()
                      .orderBy("created_at").collect()]
             for load_time in loads:
+                name = facts.batch_name(load_time)
                 facts.load_batch(store, batch.where(F.col("created_at") == F.lit(load_time)),
-                                 facts.batch_name(load_time))
+                                 f"{name}e{epoch_id}", turn=f"s{epoch_id:012d}{name}")
         finally:
             batch.unpersist()
 

@@ -146,3 +146,51 @@ def test_csv_to_staging_and_catalog(spark, tmp_path_factory):
     names = views.create_warehouse(spark, tempfile.mkdtemp(prefix="cat-", dir=root))
     assert spark.table("warehouse.fact_sales_profitability").columns[-1] == "month_key"
     assert len(names) == 5
+
+
+def test_repeating_an_older_batch_leaves_newer_lines_out(spark, store):
+    old, day = staged(spark, B1, T0), dt.timedelta(days=1)
+    both = old.unionByName(staged(spark, B1[:1], T0 + day, 10))
+    facts.warehouse_load(store, old, T0)
+    facts.warehouse_load(store, both, T0 + day)
+    assert facts.warehouse_load(store, both, T0).loaded == 2
+    assert store.fact().count() == 3
+
+
+def test_batch_without_loadable_lines_can_be_read_and_followed(spark, store):
+    nameless = [("C7", None, "I1", "Widget", D1, "0007", "7"), (None, "X", "I1", "W", D1, "8", "1")]
+    report = load(store, staged(spark, nameless, T0), "b1")
+    assert (report.loaded, report.dropped) == (0, 2) and store.fact().count() == 0
+    # The customer's name arrives later, and with it the first line.
+    named = [("C7", "Seventh", "I1", "Widget", D1, "0008", "8")]
+    for _ in range(2):
+        report = load(store, staged(spark, named, T0 + dt.timedelta(days=1), 10), "b2")
+        assert (report.staged, report.loaded, report.dropped) == (2, 2, 0)
+    assert sorted(r.invoice_no for r in store.fact().collect()) == ["0007", "0008"]
+    records = {r.batch_id: r.dropped for r in store.loads().collect()}
+    assert records == {"b1": 2, "b2": 0}
+
+
+def test_fact_ids_stay_unique_over_loads(spark, store):
+    for n in range(3):
+        load(store, staged(spark, B1, T0 + dt.timedelta(days=n), 10 * n), f"b{n}")
+    assert quality.key_violations({"fact_sales_profitability": store.fact()}).count() == 0
+
+
+def test_one_load_in_many_files_streams_in_once(spark, store, tmp_path):
+    from profitlake.streaming import jobs as streams
+
+    lines = [(f"C{n}", "Name" if n % 2 else None, "I1", "Widget", D1, f"{n}", "1") for n in range(4)]
+    named = [(f"C{n}", "Late name", "I1", "Widget", D1, f"9{n}", "1") for n in (0, 2)]
+    landing, checkpoint = str(tmp_path / "staging"), str(tmp_path / "checkpoint")
+
+    def drain():
+        streams.start_fact_append(streams.staging_stream(spark, landing), store, checkpoint,
+                                  T0).awaitTermination()
+
+    staged(spark, lines, T0).repartition(4).write.parquet(landing)
+    drain()
+    staged(spark, named, T0, 10).repartition(2).write.mode("append").parquet(landing)
+    drain()
+    got = sorted(r.invoice_no for r in store.fact().collect())
+    assert got == ["0", "1", "2", "3", "90", "92"]
