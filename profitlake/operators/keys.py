@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,15 @@ def new_ids(id_base: int) -> Column:
     return F.lit(id_base + 1) + F.monotonically_increasing_id()
 
 
-def assign_keys(df: DataFrame, id_col: str, id_base: int) -> DataFrame:
-    """``df`` with ``id_col`` filled by :func:`new_ids` as its first column."""
-    return df.select(new_ids(id_base).alias(id_col), *[c for c in df.columns if c != id_col])
+def numbered(rows: DataFrame, key: str, parts: int = 256) -> DataFrame:
+    """``rows``, whose ``key`` is unique, with a ``number`` from 0 up that is nearly dense.
+
+    Rows are counted within ``parts`` hash classes of the key, so no task
+    numbers the whole table, and equal input gives equal numbers.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
+    return rows.withColumn("number", place.cast("long") * parts + part)
 
 
 def load_time(at=None, local: bool = False) -> Column:
@@ -31,8 +37,3 @@ def load_time(at=None, local: bool = False) -> Column:
     if at is None:
         return F.localtimestamp() if local else F.current_timestamp()
     return F.lit(at).cast("timestamp_ntz" if local else "timestamp")
-
-
-def with_load_time(df: DataFrame, column: str, at=None, local: bool = False) -> DataFrame:
-    """Stamp every row of ``df`` with the load time in ``column``."""
-    return df.withColumn(column, load_time(at, local))

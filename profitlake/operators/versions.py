@@ -42,6 +42,30 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def replace_files(spark: SparkSession, new: str, folder: str) -> None:
+    """Make the files of ``new``, a folder inside ``folder``, the content of ``folder``.
+
+    What was there before moves to a folder whose name starts with ``_``,
+    which readers skip.  Nothing is deleted.
+    """
+    jvm, target, fs = _fs(spark, folder)
+    path, aside = jvm.org.apache.hadoop.fs.Path, f"_replaced-{new_run_id()}"
+    shown = [st.getPath() for st in fs.listStatus(target)
+             if not st.getPath().getName().startswith(("_", "."))]
+    if shown:
+        fs.mkdirs(path(target, aside))
+    for old in shown:
+        fs.rename(old, path(path(target, aside), old.getName()))
+    for st in fs.listStatus(path(new)):
+        if not st.getPath().getName().startswith(("_", ".")):
+            fs.rename(st.getPath(), path(target, st.getPath().getName()))
+
+
 def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the folders under ``path`` starting with ``prefix``, sorted."""
     _, p, fs = _fs(spark, path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -24,7 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from profitlake.functions.joins import broadcast_if_small
+from profitlake.operators.keys import numbered
 from profitlake.plans.star import dated_lines, to_date
+from profitlake.session import ensure_checkpoint_dir
 
 FEATURES = ["recency", "tenure", "lines_180", "days_180", "sales_180", "lines_60",
             "sales_60", "lines_30", "mean_gap", "days_90", "days_60", "days_30", "overdue",
@@ -234,15 +238,19 @@ def customer_segments(fact, dim_date, as_of="2026-11-30", k: int = 5, seed: int
                     "monetary", "margin_pct"))
 
 
-def monthly_series(fact, dim_date, key: str) -> DataFrame:
-    """(key, month, sales) monthly totals per customer or item."""
-    return (dated_lines(fact, dim_date, [key, "sales_amount"])
+#: Months whose mean is the forecast.
+FORECAST_MONTHS = 6
+
+
+def monthly_series(fact, dim_date, key: str, since: dt.date | None = None) -> DataFrame:
+    """(key, month, sales) monthly totals per customer or item, from ``since`` on."""
+    return (dated_lines(fact, dim_date, [key, "sales_amount"], since=since)
             .groupBy(key, F.trunc("full_date", "month").alias("month"))
             .agg(F.sum("sales_amount").cast("double").alias("sales")))
 
 
 def forecast_next_month(series: DataFrame, key: str, last_month: dt.date,
-                        months: int = 6) -> DataFrame:
+                        months: int = FORECAST_MONTHS) -> DataFrame:
     """Next month's sales per key: the mean of its last ``months`` months.
 
     Months without sales count as zero.  On held-out months this beat the
@@ -264,9 +272,11 @@ def sales_forecast(fact, dim_date, last_month="2026-10-31") -> DataFrame:
     the invoices, so the month in progress at the close is left out.
     """
     last = to_date(last_month)
+    since = dt.date(last.year - (last.month < FORECAST_MONTHS),
+                    (last.month - FORECAST_MONTHS) % 12 + 1, 1)
     out = []
     for level, key in (("customer", "customer_id"), ("item", "item_id")):
-        fc = forecast_next_month(monthly_series(fact, dim_date, key), key, last)
+        fc = forecast_next_month(monthly_series(fact, dim_date, key, since), key, last)
         out.append(fc.select(F.lit(level).alias("level"), F.col(key).alias("id"), "month",
                              "forecast"))
     return out[0].unionByName(out[1])
@@ -285,12 +295,7 @@ def forecast_error(fact, dim_date, key: str, holdout_month="2026-10-01") -> floa
     return float(r["err"] / r["tot"]) if r["tot"] else float("nan")
 
 
-def _as_int_id(name: str):
-    """An id as INT for ALS, failing loudly (in any SQL mode) if it does not fit."""
-    col = F.col(name)
-    ok = F.assert_true(col.between(F.lit(-(2 ** 31)), F.lit(2 ** 31 - 1)),
-                       F.lit(f"{name} does not fit in an int"))
-    return F.when(ok.isNull(), col.cast("int"))
+RECOMMENDATIONS = "customer_id long, rank int, item_id long, score double"
 
 
 def item_recommendations(fact, dim_date, as_of="2026-11-30", top_n: int = 10,
@@ -301,29 +306,43 @@ def item_recommendations(fact, dim_date, as_of="2026-11-30", top_n: int = 10,
     customer bought in the last ``recent_days`` are left out, so what
     remains are products to win back or to introduce.
     """
-    day = to_date(as_of)
+    spark, day = fact.sparkSession, to_date(as_of)
+    ensure_checkpoint_dir(spark)
     lines = dated_lines(fact, dim_date, ["customer_id", "item_id"], until=day)
     bought = lines.groupBy("customer_id", "item_id").agg(
         F.count(F.lit(1)).cast("float").alias("strength"),
         F.max("full_date").alias("last_date"))
-    ratings = bought.select(_as_int_id("customer_id").alias("user"),
-                            _as_int_id("item_id").alias("item"), "strength")
+    # The model takes 32-bit ids, so customers and items are numbered.
+    customers, items = (numbered(bought.select(key).dropna().distinct(), key)
+                        .select(key, F.col("number").cast("int").alias(name)).checkpoint()
+                        for key, name in (("customer_id", "user"), ("item_id", "item")))
+    bought = (bought.join(broadcast_if_small(customers), "customer_id")
+              .join(broadcast_if_small(items), "item_id").checkpoint())
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True,
               rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(ratings)
+    model = als.fit(bought.select("user", "item", "strength"))
     recent = (bought.where(F.col("last_date") > F.date_sub(F.lit(day), recent_days))
-              .select(F.col("customer_id").cast("int").alias("user"),
-                      F.col("item_id").cast("int").alias("item")))
-    recs = (model.recommendForAllUsers(top_n + 20)
-            .select("user", F.posexplode("recommendations").alias("pos", "rec"))
+              .select("user", "item"))
+    # Each customer gets enough items to leave out the recent ones, in steps of four times as many.
+    counts = (customers.select("user").join(recent.groupBy("user").count(), "user", "left")
+              .select("user", F.coalesce("count", F.lit(0)).alias("n")).checkpoint())
+    most, low, found = counts.agg(F.max("n")).first()[0], -1, []
+    while most is not None and low < most:
+        high = max(20, 4 * low)
+        some = counts.where((F.col("n") > low) & (F.col("n") <= high)).select("user")
+        found.append(model.recommendForUserSubset(some, top_n + high))
+        low = high
+    if not found:
+        return spark.createDataFrame([], RECOMMENDATIONS)
+    recs = (reduce(DataFrame.unionByName, found)
+            .select("user", F.explode("recommendations").alias("rec"))
             .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-            .join(recent, ["user", "item"], "left_anti"))
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+            .join(recent, ["user", "item"], "left_anti").join(broadcast_if_small(items), "item"))
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item_id"))
     return (recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
-            .select(F.col("user").cast("bigint").alias("customer_id"),
-                    F.col("rank").cast("int").alias("rank"),
-                    F.col("item").cast("bigint").alias("item_id"),
+            .join(broadcast_if_small(customers), "user")
+            .select("customer_id", F.col("rank").cast("int").alias("rank"), "item_id",
                     F.col("score").cast("double").alias("score")))
 
 

@@ -29,9 +29,21 @@ _STATUS = """CASE WHEN {age} > 30 THEN '30+ days'
                   WHEN {age} > 14 THEN '14+ days'
                   ELSE '7+ days' END"""
 
+# The same bound on the fact's own key, which the scan can use to skip data.
+_SINCE = "date_key >= CAST(date_format({day}, 'yyyyMMdd') AS INT)"
+
+
+def _trailing(days: int) -> str:
+    """Condition for the last ``days`` days."""
+    day = f"date_sub(current_date(), {days})"
+    return f"full_date >= {day} AND {_SINCE.format(day=day)}"
+
+
+_THIS_YEAR = "least(trunc(current_date(), 'week'), trunc(current_date(), 'year'))"
+
 _IMPORTANT = f"""
     SELECT customer_id FROM ({_WH}) wh
-    WHERE full_date >= date_sub(current_date(), 90)
+    WHERE {_trailing(90)}
     GROUP BY customer_id HAVING sum(sales_amount) >= 3000"""
 
 VIEWS = {
@@ -45,7 +57,7 @@ VIEWS = {
                sum(CASE WHEN full_date >= trunc(current_date(), 'month') THEN sales_amount END) AS sales_mtd,
                sum(CASE WHEN full_date >= trunc(current_date(), 'year') THEN sales_amount END) AS sales_ytd
         FROM ({_WH}) wh
-        WHERE full_date >= least(trunc(current_date(), 'week'), trunc(current_date(), 'year'))""",
+        WHERE full_date >= {_THIS_YEAR} AND {_SINCE.format(day=_THIS_YEAR)}""",
     "vw_important_customers": _IMPORTANT,
     "vw_important_customers_lost": f"""
         SELECT c.customer_name, l.last_order_date,
@@ -53,7 +65,7 @@ VIEWS = {
                {_STATUS.format(age="datediff(current_date(), l.last_order_date)")} AS status
         FROM (SELECT customer_id, max(full_date) AS last_order_date, sum(sales_amount) AS s
               FROM ({_WH}) wh
-              WHERE full_date >= date_sub(current_date(), 90)
+              WHERE {_trailing(90)}
               GROUP BY customer_id) l
         JOIN (SELECT DISTINCT * FROM warehouse.dim_customer) c ON c.customer_id = l.customer_id
         WHERE l.s >= 3000 AND datediff(current_date(), l.last_order_date) > 7""",
@@ -74,7 +86,7 @@ VIEWS = {
                {_STATUS.format(age="datediff(current_date(), p.last_purchase_date)")} AS status
         FROM (SELECT customer_id, item_id, count(*) AS n, max(full_date) AS last_purchase_date
               FROM ({_WH}) wh
-              WHERE full_date >= date_sub(current_date(), 60)
+              WHERE {_trailing(60)}
               GROUP BY customer_id, item_id) p
         JOIN ({_IMPORTANT}) ic ON ic.customer_id = p.customer_id
         JOIN (SELECT DISTINCT * FROM warehouse.dim_customer) c ON c.customer_id = p.customer_id

@@ -15,7 +15,6 @@ LINE_FIELDS = [
     "invoice_date", "invoice_no", "quantity", "price", "amount",
     "cost", "profit", "margin",
 ]
-TEXT_FIELDS = ["cust_code", "customer_name", "item_code", "item_description", "invoice_no"]
 MEASURE_FIELDS = ["quantity", "price", "amount", "cost", "profit", "margin"]
 
 SALES_LINE = T.StructType(
@@ -76,18 +75,6 @@ FACT = T.StructType([
 
 FACT_COLUMNS = [f.name for f in FACT.fields]
 
-# Staging measure -> fact measure, as the load copies them.
-STAGING_TO_FACT = {
-    "invoice_no": "invoice_no",
-    "quantity": "quantity",
-    "price": "unit_price",
-    "amount": "sales_amount",
-    "cost": "cost_amount",
-    "profit": "profit_amount",
-    "margin": "margin_pct",
-    "source_file": "source_file",
-}
-
 
 @dataclass(frozen=True)
 class ReportLayout:

@@ -1,9 +1,9 @@
 """The normalized CSV exchanged between report ingest and staging.
 
-Each export is written as a new version folder under the target folder and
-readers take the latest finished one, so a new export replaces the earlier
-content for every reader without anything being deleted, and an export that
-fails part-way is never seen.
+An export is first written to a hidden folder inside the target folder.  Once
+it is complete its files take the place of the earlier ones, which move to
+another hidden folder.  Any reader of the target folder sees one whole export,
+and an export that fails part-way is never seen.
 """
 
 from __future__ import annotations
@@ -28,25 +28,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_normalized_csv(sales: DataFrame, path: str) -> str:
-    """Write the 13-column normalized lines as the new content of ``path``.
-
-    Returns the folder of this export's CSV part files.
-    """
-    target = f"{path.rstrip('/')}/run={versions.new_run_id()}"
-    sales.select(*CSV_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
-    return target
-
-
-def latest_export(spark: SparkSession, path: str) -> str:
-    """Folder of the latest finished export under ``path``."""
-    latest = versions.latest_path(spark, path)
-    if latest is None:
-        raise FileNotFoundError(f"no finished export under {path}")
-    return latest
+def write_normalized_csv(sales: DataFrame, path: str) -> None:
+    """Write the 13-column normalized lines as the new content of ``path``."""
+    path = path.rstrip("/")
+    new = f"{path}/_new-{versions.new_run_id()}"
+    sales.select(*CSV_COLUMNS).write.options(**CSV_OPTIONS).csv(new)
+    versions.replace_files(sales.sparkSession, new, path)
 
 
 def read_normalized_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest normalized CSV export under ``path`` with the staging line schema."""
+    """Read the normalized CSV export at ``path`` with the staging line schema."""
     return (spark.read.schema(CSV_LINE).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").csv(latest_export(spark, path)))
+            .option("mode", "FAILFAST").csv(path))

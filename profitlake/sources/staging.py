@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitlake.operators import versions
 from profitlake.operators.keys import load_time, new_ids
 from profitlake.schemas import STAGING
+from profitlake.sources.csv_export import read_normalized_csv
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -31,31 +33,34 @@ def stage_lines(lines: DataFrame, id_base: int, loaded_at=None) -> DataFrame:
     )
 
 
+def _written(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The staging table at ``table_path``, if anything was written there."""
+    if not versions.exists(spark, table_path):
+        return None
+    return spark.read.schema(STAGING).parquet(table_path).select(*STAGING_COLUMNS)
+
+
 def append_staging(existing: DataFrame, lines: DataFrame, table_path: str,
                    loaded_at=None) -> DataFrame:
-    """Append parsed lines as new files of the staging table at ``table_path``.
+    """Append parsed lines at ``table_path`` to a staging table kept elsewhere.
 
     Existing rows are untouched; the new rows are written once (so their ids
-    and load time are fixed) and the table afterwards is the existing rows
-    plus what was written.
+    and load time are fixed).  Returns the existing rows and all rows at
+    ``table_path``.
     """
-    staged = stage_lines(lines, next_id_base(existing), loaded_at)
-    staged.write.mode("append").parquet(table_path)
-    spark = existing.sparkSession
-    written = spark.read.schema(STAGING).parquet(table_path)
-    return existing.select(*STAGING_COLUMNS).unionByName(written.select(*STAGING_COLUMNS))
+    spark, before = existing.sparkSession, _written(existing.sparkSession, table_path)
+    top = max(next_id_base(t) for t in (existing, before) if t is not None)
+    stage_lines(lines, top, loaded_at).write.mode("append").parquet(table_path)
+    return existing.select(*STAGING_COLUMNS).unionByName(_written(spark, table_path))
 
 
-def load_staging(spark, csv_path: str, table_path: str, existing: DataFrame | None = None,
-                 loaded_at=None) -> DataFrame:
-    """Append a normalized CSV export to the staging table at ``table_path``.
+def load_staging(spark: SparkSession, csv_path: str, table_path: str, loaded_at=None) -> DataFrame:
+    """Append a normalized CSV export to the staging table at ``table_path``; return the table.
 
     The CSV is read with the staging line schema and fails on any malformed
     row rather than loading part of it.
     """
-    from profitlake.sources.csv_export import read_normalized_csv
-
-    lines = read_normalized_csv(spark, csv_path)
-    if existing is None:
-        existing = spark.createDataFrame([], STAGING)
-    return append_staging(existing, lines, table_path, loaded_at)
+    lines, before = read_normalized_csv(spark, csv_path), _written(spark, table_path)
+    top = next_id_base(before) if before is not None else 0
+    stage_lines(lines, top, loaded_at).write.mode("append").parquet(table_path)
+    return _written(spark, table_path)

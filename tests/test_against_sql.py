@@ -10,7 +10,7 @@ from profitlake.sqlfiles import reference_sql
 WITH_SQL = {
     "profitlake.plans": [
         "staging_lines_view", "executive_summary", "important_customers",
-        "important_customers_lost", "all_customers_lost", "product_dropoff",
+        "all_customers_lost", "product_dropoff",
         "customer_item_profitability", "customer_profitability", "item_profitability",
         "monthly_sales_trend", "sales_by_calendar", "invoice_totals", "loss_making_lines",
         "top_items_per_customer", "top_customers_by_profit", "item_abc_classification",
@@ -18,7 +18,6 @@ WITH_SQL = {
         "customer_cohort_retention", "new_customers_by_month", "customer_lifetime_summary",
         "purchase_gap_overdue", "price_changes", "invoice_lookup", "customer_item_history",
         "item_pair_affinity", "executive_summary_series", "lost_customers_by_month",
-        "dropoff_by_item",
     ],
     "profitlake.operators": [
         "null_violations", "key_violations", "orphan_facts", "duplicate_lines",

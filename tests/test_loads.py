@@ -139,10 +139,13 @@ def test_csv_to_staging_and_catalog(spark, tmp_path_factory):
     root = spark.conf.get("spark.checkpoint.dir")
     lines = staged(spark, B1, T0).drop("id", "created_at")
     csv_dir = tempfile.mkdtemp(prefix="csv-", dir=root)
-    csv_export.write_normalized_csv(lines, csv_dir)
+    for _ in range(2):  # the second export takes the place of the first for any reader
+        csv_export.write_normalized_csv(lines, csv_dir)
+        assert spark.read.option("header", True).csv(csv_dir).count() == 2
     table = tempfile.mkdtemp(prefix="stage-", dir=root) + "/t"
-    out = staging_mod.load_staging(spark, csv_dir, table)
-    assert out.count() == 2 and out.select("id").distinct().count() == 2
+    for rows in (2, 4):
+        out = staging_mod.load_staging(spark, csv_dir, table)
+        assert out.count() == rows == out.select("id").distinct().count()
     names = views.create_warehouse(spark, tempfile.mkdtemp(prefix="cat-", dir=root))
     assert spark.table("warehouse.fact_sales_profitability").columns[-1] == "month_key"
     assert len(names) == 5

@@ -229,3 +229,13 @@ def test_odd_tables_match_plain_python(spark):
     want = {(p, n): (status, payload if status == "rejected" else None)
             for p, ok, lines in parsed for n, _, status, payload in lines}
     assert got == want
+
+
+def test_malformed_character_leaves_other_lines_and_files(spark):
+    # Made-up exports, one with half of a surrogate pair in a line.
+    good = b"\xff\xfe" + "first\nsecond".encode("utf-16-le")
+    bad = b"\xff\xfe" + "one\nt".encode("utf-16-le") + b"\x00\xd8" + "o\nthree".encode("utf-16-le")
+    files = spark.createDataFrame([("/a", bytearray(good)), ("/b", bytearray(bad))],
+                                  "path string, content binary")
+    got = {(r.source_path, r.line_no): r.line for r in reports.read_report_lines(files).collect()}
+    assert got[("/a", 2)] == "second" and got[("/b", 1)] == "one" and got[("/b", 3)] == "three"
