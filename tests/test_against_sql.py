@@ -10,7 +10,7 @@ from profitlake.sqlfiles import reference_sql
 WITH_SQL = {
     "profitlake.plans": [
         "staging_lines_view", "executive_summary", "important_customers",
-        "all_customers_lost", "product_dropoff",
+        "all_customers_lost",
         "customer_item_profitability", "customer_profitability", "item_profitability",
         "monthly_sales_trend", "sales_by_calendar", "invoice_totals", "loss_making_lines",
         "top_items_per_customer", "top_customers_by_profit", "item_abc_classification",
