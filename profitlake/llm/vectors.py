@@ -30,6 +30,8 @@ COSINE = 0.9
 SHARD_ROWS = 16_384
 #: Neighbours a vector keeps on each level, twice as many on the lowest.
 DEGREE = 12
+#: Places on the lowest level for vectors that nothing else links to.
+ADOPTED = 4
 BEAM, QUERIES_AT_ONCE = 48, 256
 AUDITED, RECALL = 256, 0.99
 
@@ -75,6 +77,8 @@ class Graph:
             step = min(max(64, done), 1024, n - done)
             self._insert(done, done + step)
             done += step
+        if n:
+            self._adopt()
 
     @classmethod
     def restored(cls, unit: np.ndarray, order: np.ndarray, links: list[np.ndarray]) -> Graph:
@@ -109,6 +113,28 @@ class Graph:
                                         links.shape[1])
             self._link_back(level, fresh)
 
+    def _reached(self, links: np.ndarray) -> np.ndarray:
+        """Which vectors can be reached from the first one."""
+        seen, front = np.zeros(len(links), dtype=bool), np.array([0])
+        while len(front):
+            seen[front] = True
+            near = np.unique(links[front])
+            front = near[(near >= 0) & ~seen[near]]
+        return seen
+
+    def _adopt(self) -> None:
+        """Link to every vector that no path reaches, from the nearest one with room for it.
+
+        In dense groups some vectors are among the nearest of no other.
+        """
+        links = np.hstack([self.links[0], np.full((len(self.unit), ADOPTED), -1, np.int32)])
+        while not (seen := self._reached(links)).all():
+            for lost in np.flatnonzero(~seen):
+                room = seen & (links[:, -1] < 0)
+                near = np.where(room, self.unit @ self.unit[lost], -np.inf).argmax()
+                links[near, np.argmax(links[near, -ADOPTED:] < 0) - ADOPTED] = lost
+        self.links[0] = links
+
     def _choose(self, rows: np.ndarray, found: np.ndarray, most: int) -> np.ndarray:
         out = np.full((len(rows), most), -1, np.int32)
         for at in range(0, len(rows), QUERIES_AT_ONCE):
