@@ -28,6 +28,8 @@ CLOSE_DATE = "2026-11-30"
 LAST_WHOLE_MONTH = "2026-10-31"
 # Staging loads made from this instant on (UTC) are the batch the warehouse lacks.
 BATCH_SINCE = "2026-12-01 00:00:00+00:00"
+# Exports written from this instant on are new to the daily run.
+NEW_EXPORTS_SINCE = "2027-01-08 00:00:00+00:00"
 TREND_FIRST_MONTH = "2021-01"
 TREND_LAST_MONTH = "2026-11"
 COMPARE_MONTH = (2026, 10)
@@ -271,6 +273,44 @@ def write_for_lookup(spark: SparkSession, folder: str, out_dir: str | None = Non
     return layout.read_for_lookup(spark, path)
 
 
+def write_staging_for_lookup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite staging laid out for reads by date, invoice, customer and item."""
+    path = out_dir or scratch_path(spark, "staging-lookup")
+    layout.write_staging_for_lookup(Warehouse(spark, folder).staged_lines, path)
+    return layout.read_staging_for_lookup(spark, path)
+
+
+def export_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export's printed total against the sum of its accepted lines."""
+    return reports.control_totals(Warehouse(spark, folder).report_files)
+
+
+def daily_refresh(spark: SparkSession, folder: str, new_since: str = NEW_EXPORTS_SINCE,
+                  since: str = BATCH_SINCE, start: str = "2026-12-01", end: str = "2027-01-09",
+                  out_dir: str | None = None) -> DataFrame:
+    """The whole daily run, ending in the executive summary of every day in a range.
+
+    Exports written since ``new_since`` are parsed and staged, copies and
+    exports staged by an earlier run left out.  The staging loads made since
+    ``since`` go into the warehouse, lines without an invoice number set aside,
+    and the report views then read the warehouse as loaded.
+    """
+    w, root = Warehouse(spark, folder), out_dir or scratch_path(spark, "daily")
+    added = f"{root}/staged"
+    new = landing.first_copies(w.report_files).where(
+        F.col("modified_at") >= F.lit(new_since).cast("timestamp"))
+    if versions.exists(spark, added):
+        done = spark.read.schema("export string").parquet(added).distinct()
+        new = new.join(done, F.col("path") == F.col("export"), "left_anti")
+    staged = staging.add_exports(w.staged_lines, new, added)
+    store = facts.WarehouseStore(spark, f"{root}/warehouse", _base(w))
+    facts.warehouse_load(store, staged, since, need_invoice=False)
+    views.register_tables(spark, folder, f"{root}/catalog")
+    views.register_loads(spark, folder, store)
+    views.publish_views(spark)
+    return mart.executive_summary_series(store.fact(), store.dim_date(), start, end)
+
+
 def publish_report_views(spark: SparkSession, folder: str, catalog_root: str | None = None) -> DataFrame:
     """Register the tables and publish the mart views; list the views' columns."""
     views.register_tables(spark, folder, catalog_root or scratch_path(spark, "catalog"))

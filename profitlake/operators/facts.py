@@ -87,14 +87,19 @@ class FactLoad:
 
 
 def load_facts(staged: DataFrame, customers: DataFrame, items: DataFrame,
-               id_base: int, loaded_at=None) -> FactLoad:
+               id_base: int, loaded_at=None, need_invoice: bool = True) -> FactLoad:
     """Fact rows of the loading lines and the count of lines dropped.
 
     The lines are joined to the dimensions once; the stored result is
-    checked, counted and returned, so its ids are final.
+    checked, counted and returned, so its ids are final.  A loading line
+    without an invoice number fails the load, or is dropped if
+    ``need_invoice`` is false.
     """
     ensure_checkpoint_dir(staged.sparkSession)
-    loading = fact_rows(resolve_lines(staged, customers, items), id_base, loaded_at).checkpoint()
+    loading = fact_rows(resolve_lines(staged, customers, items), id_base, loaded_at)
+    if not need_invoice:
+        loading = loading.where(F.col("invoice_no").isNotNull())
+    loading = loading.checkpoint()
     check_invoice_numbers(loading)
     return FactLoad(loading, staged.count() - loading.count())
 
@@ -160,6 +165,14 @@ class WarehouseStore:
             top = self.base["fact_sales_profitability"].agg(F.max("sales_id")).first()[0]
         return int(top or 0)
 
+    def current_paths(self, name: str) -> list[str]:
+        """Folders that hold a table's loaded rows now; none before the first load."""
+        root = f"{self.root}/{name}"
+        if name != "fact":
+            return [path for path in [versions.latest_path(self.spark, root)] if path]
+        return [path for batch in versions.subfolders(self.spark, root, "batch_id=")
+                if (path := versions.latest_path(self.spark, f"{root}/{batch}"))]
+
     def dropped_before(self, turn: str) -> DataFrame | None:
         """Lines that loads before ``turn`` could not load, as the last of them left them."""
         earlier = [t for t in versions.subfolders(self.spark, f"{self.root}/dropped", "turn=")
@@ -180,7 +193,8 @@ class LoadReport:
 
 
 def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
-                   loaded_at=None, strict_names: bool = False) -> LoadReport:
+                   loaded_at=None, strict_names: bool = False,
+                   need_invoice: bool = True) -> LoadReport:
     """Load the staged batch ``since <= created_at [< until]`` into the warehouse.
 
     Without ``until``, the first run takes every line there is, and repeating
@@ -195,11 +209,12 @@ def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
         newest = record.first()
         if newest is not None and newest[0] is not None:
             rows = rows.where(F.col("created_at") <= F.lit(newest[0]))
-    return load_batch(store, rows, batch, loaded_at, strict_names)
+    return load_batch(store, rows, batch, loaded_at, strict_names, need_invoice=need_invoice)
 
 
 def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=None,
-               strict_names: bool = False, turn: str | None = None) -> LoadReport:
+               strict_names: bool = False, turn: str | None = None,
+               need_invoice: bool = True) -> LoadReport:
     """Load one batch of staged rows, and lines dropped before it, into the warehouse.
 
     Dimensions are upserted and dates added from the batch, and its facts are
@@ -223,7 +238,7 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
     dates = dimensions.extend_dates(store.dim_date(), rows).checkpoint()
     dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
     top = store._top_sales_id()
-    load = load_facts(rows, customers, items, top, loaded_at)
+    load = load_facts(rows, customers, items, top, loaded_at, need_invoice)
     tables = {**dims, "fact_sales_profitability": load.facts}
     quality.require_clean({
         "null_violations": quality.null_violations(tables),

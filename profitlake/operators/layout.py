@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitlake.operators.versions import read_latest, write_version
+from profitlake.schemas import STAGING
+
 LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#invoice_no": "true",
     "parquet.bloom.filter.expected.ndv#invoice_no": "1000000",
@@ -41,3 +44,22 @@ def write_for_lookup(fact: DataFrame, path: str, partitions: int | None = None)
 
 def read_for_lookup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def write_staging_for_lookup(staged: DataFrame, path: str) -> None:
+    """Write staging at ``path`` laid out for reads by date, invoice, customer and item.
+
+    Rows are ranged and sorted by invoice date, so the statistics of files and
+    row groups let a date filter skip other dates, and bloom filters let the
+    three lookups by text skip row groups that cannot hold the value.  Each
+    write is a new version; readers take the latest.
+    """
+    options = {f"parquet.bloom.filter.enabled#{c}": "true"
+               for c in ("invoice_no", "cust_code", "item_code")}
+    keys = ["invoice_date", "cust_code", "id"]
+    ordered = staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    write_version(ordered, path, options=options)
+
+
+def read_staging_for_lookup(spark: SparkSession, path: str) -> DataFrame:
+    return read_latest(spark, path, STAGING)

@@ -25,11 +25,11 @@ def new_run_id() -> str:
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                  run_id: str | None = None) -> str:
+                  run_id: str | None = None, options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version under ``root``; return the version's path."""
     run = run_id or new_run_id()
     path = f"{root.rstrip('/')}/run={run}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

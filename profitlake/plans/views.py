@@ -10,6 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitlake.operators.facts import WarehouseStore
+from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
+
+SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_item": DIM_ITEM, "dim_date": DIM_DATE,
+           "fact_sales_profitability": FACT}
 
 SOURCE_TABLES = {
     "staging.staged_lines": "staged_lines",
@@ -101,8 +106,6 @@ def create_warehouse(spark: SparkSession, root: str) -> list[str]:
     Parquet tables store no keys and do not enforce NOT NULL; the quality
     jobs check those rules before every write.
     """
-    from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
-
     root = root.rstrip("/")
     for ns in ("staging", "warehouse", "mart"):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
@@ -124,16 +127,43 @@ def create_warehouse(spark: SparkSession, root: str) -> list[str]:
     return list(tables)
 
 
+def _forget(spark: SparkSession, name: str) -> None:
+    """Take a table or view out of the catalog; the files of external tables stay."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def register_tables(spark: SparkSession, folder: str, catalog_root: str) -> None:
     """Register the tables under ``folder`` as external Parquet tables."""
     for ns in ("staging", "warehouse", "mart"):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{catalog_root}/{ns}.db'")
     for qualified, name in SOURCE_TABLES.items():
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        _forget(spark, qualified)
         location = f"{folder.rstrip('/')}/{name}.parquet"
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
 
 
+def register_loads(spark: SparkSession, folder: str, store: WarehouseStore) -> None:
+    """Let the warehouse tables show the state after the latest loads of ``store``.
+
+    Each becomes a view over the files that are current now, so register again
+    after a load.  ``folder`` holds the tables from before the first load.
+    """
+    for name in ("dim_customer", "dim_item", "dim_date", "fact_sales_profitability"):
+        is_fact = name.startswith("fact")
+        columns = ", ".join(f.name for f in SCHEMAS[name].fields)
+        paths = store.current_paths("fact" if is_fact else name)
+        if is_fact or not paths:
+            paths = [f"{folder.rstrip('/')}/{name}.parquet", *paths]
+        # A load without rows wrote no file that could be read.
+        filled = [p for p in paths if spark.read.schema(SCHEMAS[name]).parquet(p).head(1)]
+        _forget(spark, f"warehouse.{name}")
+        spark.sql(f"CREATE VIEW warehouse.{name} AS "
+                  + " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`"
+                                       for p in filled or paths[:1]))
+
+
 def publish_views(spark: SparkSession) -> list[str]:
     """Create or replace every mart view; return their qualified names."""
     names = []

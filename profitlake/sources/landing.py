@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitlake.functions.joins import broadcast_if_small
+
 
 def duplicate_exports(files: DataFrame) -> DataFrame:
     """Groups of two or more exports with byte-identical content.
@@ -26,3 +28,11 @@ def duplicate_exports(files: DataFrame) -> DataFrame:
             .select(F.element_at("paths", 1).alias("first_path"),
                     F.col("copies").cast("bigint").alias("copies"), "paths",
                     F.col("bytes").cast("bigint").alias("length")))
+
+
+def first_copies(files: DataFrame) -> DataFrame:
+    """Of byte-identical exports only the earliest written (ties: smallest path)."""
+    first = (files.select("path", "modified_at", F.sha2(F.col("content"), 256).alias("sha"))
+             .groupBy("sha").agg(F.min(F.struct("modified_at", "path")).alias("first"))
+             .select("first.path"))
+    return files.join(broadcast_if_small(first), "path", "left_semi")

@@ -9,6 +9,7 @@ from profitlake.operators import versions
 from profitlake.operators.keys import load_time, new_ids
 from profitlake.schemas import STAGING
 from profitlake.sources.csv_export import read_normalized_csv
+from profitlake.sources.reports import accepted_lines, parse_reports
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -19,17 +20,18 @@ def next_id_base(staging: DataFrame) -> int:
     return int(top or 0)
 
 
-def stage_lines(lines: DataFrame, id_base: int, loaded_at=None) -> DataFrame:
+def stage_lines(lines: DataFrame, id_base: int, loaded_at=None, keep=()) -> DataFrame:
     """Staging rows for parsed lines: ids above ``id_base`` and a load time.
 
     Ids come from each task's partition index and row position, so no single
     task numbers the whole batch; they are unique and above every existing
-    id, not consecutive.  All rows of one run share one load time.
+    id, not consecutive.  All rows of one run share one load time.  ``keep``
+    names further columns of the lines to carry along.
     """
     return lines.select(
         new_ids(id_base).alias("id"),
         *[c for c in STAGING_COLUMNS if c not in ("id", "created_at")],
-        load_time(loaded_at).alias("created_at"),
+        load_time(loaded_at).alias("created_at"), *keep,
     )
 
 
@@ -64,3 +66,17 @@ def load_staging(spark: SparkSession, csv_path: str, table_path: str, loaded_at=
     top = next_id_base(before) if before is not None else 0
     stage_lines(lines, top, loaded_at).write.mode("append").parquet(table_path)
     return _written(spark, table_path)
+
+
+def add_exports(existing: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
+    """Stage the accepted lines of report exports at ``table_path``; return all staging rows.
+
+    Each row also names the ``export`` it came from, so a later run can tell
+    which exports are staged.
+    """
+    spark, before = existing.sparkSession, _written(existing.sparkSession, table_path)
+    top = max(next_id_base(t) for t in (existing, before) if t is not None)
+    lines = accepted_lines(parse_reports(files))
+    staged = stage_lines(lines, top, keep=["source_path"]).withColumnRenamed("source_path", "export")
+    staged.write.mode("append").parquet(table_path)
+    return existing.select(*STAGING_COLUMNS).unionByName(_written(spark, table_path))
