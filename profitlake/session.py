@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+LIBRARY_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -46,6 +49,18 @@ def build_session(app_name: str = "profitlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the driver did.
+
+    That is enough where workers see the driver's files, as in local mode.  On
+    a cluster, install the library or add it with ``addPyFile``.
+    """
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if LIBRARY_PARENT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([LIBRARY_PARENT, *filter(None, paths)])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitlake.session import share_library
+
 TABLES = (
     "report_files",
     "staged_lines",
@@ -16,6 +18,7 @@ TABLES = (
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table stored as ``<folder>/<name>.parquet``."""
+    share_library(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
