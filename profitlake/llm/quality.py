@@ -44,7 +44,7 @@ TOXIC, POOR, GOOD = 0, 1, 2
 _SHARES = 5
 #: Stands among the shapes for words that repeat the word before them.
 _AGAIN = "again"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _RUNS = re.compile(r"(.)\1+")
 
