@@ -27,7 +27,7 @@ from profitlake.operators.graph import connected_components
 from profitlake.session import ensure_checkpoint_dir
 
 COSINE = 0.9
-SHARD_ROWS = 16_384
+SHARD_ROWS = 65_536
 #: Neighbours a vector keeps on each level, twice as many on the lowest.
 DEGREE = 12
 #: Places on the lowest level for vectors that nothing else links to.
