@@ -142,6 +142,17 @@ def fingerprint_links(codes: DataFrame, radius: int) -> DataFrame:
             .mapInArrow(_tile_links(radius), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, code) of every row, and (code, first_id, group) of every distinct code."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    coded = docs.select("doc_id", _fingerprints(words)("text").alias("code")).checkpoint()
+    codes = coded.groupBy("code").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    groups = connected_components(fingerprint_links(codes.select("code"), radius))
+    return coded, (codes.join(groups, F.col("code") == F.col("node"), "left")
+                   .select("code", "first_id", F.coalesce("component", "code").alias("group"))
+                   .checkpoint())
+
+
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per document: doc_id, fingerprint (hex) and component_id.
 
@@ -150,13 +161,7 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIU
     links like any other.  Rows with a NULL doc_id belong to their group but
     never name it.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    coded = docs.select("doc_id", _fingerprints(words)("text").alias("code")).checkpoint()
-    codes = coded.groupBy("code").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(fingerprint_links(codes.select("code"), radius))
-    named = (codes.join(groups, F.col("code") == F.col("node"), "left")
-             .select("code", "first_id", F.coalesce("component", "code").alias("group"))
-             .checkpoint())
+    coded, named = _grouped(docs, words, radius)
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = named.join(smallest, "group").select("code", "component_id")
     return coded.join(named, "code").select(
@@ -166,17 +171,27 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIU
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id.
 
-    All columns are kept.  Of rows that repeat this id, one stays; rows with a
-    NULL doc_id give way to any other in their group, and among themselves one
-    stays.  Texts only move for rows with a repeated id.
+    All columns are kept.  Rows with a NULL doc_id give way to any other in
+    their group.  Rows that share an id, or have none, are told apart by their
+    fingerprints, so each group keeps exactly one row.  Texts only move for them.
     """
-    ids = (near_groups(docs)
+    coded, named = _grouped(docs, SHINGLE_WORDS, RADIUS)
+    order = F.struct(F.col("first_id").isNull().alias("missing"), "first_id", "code")
+    first = (named.groupBy("group").agg(F.min(order).alias("first"))
+             .select(F.col("first.code").alias("first_code"), "first.first_id").checkpoint())
+
+    def is_first(doc_id: str):
+        return (F.col("code") == F.col("first_code")) & F.col(doc_id).eqNullSafe(F.col("first_id"))
+
+    ids = (coded.join(first, F.col("code") == F.col("first_code"), "left")
            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"),
-                                  F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                                  .alias("stays"))
+                                  F.max(F.coalesce(is_first("doc_id"), F.lit(False))).alias("stays"))
            .where("rows > 1 or not stays")
            .select(F.col("doc_id").alias("some_id"), "stays").checkpoint())
     same_id = F.col("doc_id").eqNullSafe(F.col("some_id"))
     alone = docs.join(broadcast_if_small(ids), same_id, "left_anti")
-    repeated = docs.join(broadcast_if_small(ids.where("stays")), same_id, "left_semi")
-    return alone.unionByName(repeated.dropDuplicates(["doc_id"]))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    repeated = (docs.join(broadcast_if_small(ids.where("stays")), same_id, "left_semi")
+                .select(_fingerprints(SHINGLE_WORDS)("text").alias("code"), row)
+                .join(first, is_first("row.doc_id"), "left_semi").dropDuplicates(["code"]))
+    return alone.unionByName(repeated.select("row.*"))

@@ -114,3 +114,11 @@ def test_near_copies_with_missing_and_repeated_ids(spark):
     got = simhash.drop_near_copies(frame(spark, rows)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "a b"), (3, "c d"), (8, None)]
     assert simhash.near_groups(frame(spark, [])).count() == 0
+
+
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    rows = [(None, "a b"), (None, "x y z"), (4, "one text"), (4, "another text"), (4, "some words"),
+            (2, "some words"), (None, "one text")]
+    got = simhash.drop_near_copies(frame(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [
+        (0, "a b"), (0, "x y z"), (2, "some words"), (4, "another text"), (4, "one text")]
