@@ -88,10 +88,14 @@ def features(text: str | None) -> np.ndarray:
 
 @dataclass
 class GradeModel:
-    """Weights by feature id, and thresholds in ascending order."""
+    """Weights by feature id, and thresholds in ascending order.
+
+    A model ``fitted`` on no document has no ground to reject any.
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
+    fitted: bool = True
 
     def position(self, text: str | None) -> float:
         return float(self.weights[features(text)].sum())
@@ -140,7 +144,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeModel:
         cuts = np.maximum.accumulate(cuts - 0.3 * by_cut / np.sqrt(past_cuts))
     full = np.zeros(BUCKETS, dtype=np.float32)
     full[used] = weights
-    return GradeModel(full, cuts)
+    return GradeModel(full, cuts, len(rows) > 0)
 
 
 def rated(labels: DataFrame) -> DataFrame:
@@ -174,7 +178,8 @@ def grade(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
 
     ``tail_probability`` is the chance of reaching grade ``wanted``; documents
     where it is at least ``least`` are kept.  NULL and blank texts have no
-    features and get the grades of the average document.
+    features and get the grades of the average document.  A model fitted on no
+    document keeps all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -184,9 +189,9 @@ def grade(docs: DataFrame, model: GradeModel, wanted: int = GOOD,
         return pd.DataFrame({"expected_grade": above.sum(axis=1),
                              "tail_probability": above[:, wanted - 1]})
 
+    kept = F.col("graded.tail_probability") >= least if model.fitted else F.lit(True)
     return (docs.withColumn("graded", graded("text"))
-            .withColumn("graded", F.col("graded").withField(
-                "kept", F.col("graded.tail_probability") >= least)))
+            .withColumn("graded", F.col("graded").withField("kept", kept)))
 
 
 def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

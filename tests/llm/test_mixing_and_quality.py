@@ -109,3 +109,10 @@ def test_without_ratings_or_documents(spark):
     docs = frame(spark, [(1, "s", "some text"), (1, "s", "some text")])
     assert quality.graded_documents(docs, rated).count() == 2
     assert quality.graded_documents(docs.limit(0), rated).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None, 0), (2, 1, None)], [(77, 1, 0), (None, 0, 0)]])
+def test_without_a_rated_document_all_stay(spark, labels):
+    docs = frame(spark, [(1, "s", "some text"), (2, "s", None), (None, "s", "more")])
+    rated = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    assert quality.keep_good(docs, rated).count() == 3
