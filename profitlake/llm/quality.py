@@ -156,8 +156,12 @@ def rated(labels: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, ratings: DataFrame, levels: int = 3,
           rows: int = SAMPLE_ROWS) -> GradeModel:
-    """Fit on at most ``rows`` rated documents, drawn by a hash of their ids."""
-    drawn = ratings.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(rows)
+    """Fit on at most ``rows`` rated documents, drawn by a hash of their ids.
+
+    Rows that repeat a doc_id count once for each grade, so that no more than
+    the sample reaches the driver.
+    """
+    drawn = ratings.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +170,9 @@ def train(docs: DataFrame, ratings: DataFrame, levels: int = 3,
                                   names=["doc_id", "ids", "grade"])
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-              .mapInArrow(extract, "doc_id long, ids binary, grade int").toPandas()
-              .sort_values(["doc_id", "grade", "ids"]).head(rows))
+              .mapInArrow(extract, "doc_id long, ids binary, grade int")
+              .groupBy("doc_id", "grade").agg(F.min("ids").alias("ids")).toPandas()
+              .sort_values(["doc_id", "grade"]))
     return fit([np.frombuffer(b, np.int32) for b in sample["ids"]],
                sample["grade"].to_numpy(np.int64), levels)
 

@@ -116,3 +116,18 @@ def test_without_a_rated_document_all_stay(spark, labels):
     docs = frame(spark, [(1, "s", "some text"), (2, "s", None), (None, "s", "more")])
     rated = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     assert quality.keep_good(docs, rated).count() == 3
+
+
+def test_repeated_documents_reach_the_driver_once(spark, monkeypatch):
+    docs = frame(spark, [(n % 3, "s", f"text {n}") for n in range(300)])
+    rated = spark.createDataFrame([(0, 1, 0), (1, 0, 0), (1, 0, 0), (2, 1, 1)],
+                                  "doc_id long, quality int, toxic int")
+    received, to_pandas = [], type(docs).toPandas
+
+    def counted(frame):
+        received.append(to_pandas(frame))
+        return received[-1]
+
+    monkeypatch.setattr(type(docs), "toPandas", counted)
+    assert quality.train(docs, quality.rated(rated)).fitted
+    assert [sorted(zip(r.doc_id, r.grade)) for r in received] == [[(0, 2), (1, 1), (2, 0)]]
