@@ -18,8 +18,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document placed in training sequences of 2048 tokens."""
-    return packing.packed_documents(read_table(spark, folder, "documents"))
+    """Where every document lies in training sequences of 2048 tokens."""
+    return packing.piece_report(packing.packed_documents(read_table(spark, folder, "documents")))
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:

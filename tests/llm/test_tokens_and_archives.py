@@ -93,7 +93,8 @@ def test_packed_documents(spark):
     rows = [(i, t, 0, "x") for i, t in enumerate(texts())] + [(None, "no id", 0, "x"), (5, "again", 0, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, group int, length string")
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path("word_bpe_49k.json"))
-    got = packing.packed_documents(docs, window=128).toPandas()
+    sequences = packing.packed_documents(docs, window=128).checkpoint()
+    got = packing.piece_report(sequences).toPandas()
     pieces = Counter()
     for doc_id, text, *_ in rows:
         ids = ids_of(tokenizer, text, 1)
@@ -106,6 +107,21 @@ def test_packed_documents(spark):
     assert packing.packed_documents(docs.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 3000)
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").repartition(3)
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_path("word_bpe_49k.json"))
+    found, rows = {}, packing.packed_documents(docs, window=128).collect()
+    for r in rows:
+        assert len(r.tokens) == sum(p.length for p in r.pieces) <= r.padded_length <= 128
+        for p in r.pieces:
+            found.setdefault(p.doc_id, {})[p.start] = r.tokens[p.offset:p.offset + p.length]
+    assert len({r.sequence_id for r in rows}) == len(rows)
+    for doc_id, text in enumerate(texts()):
+        ids = [i for _, part in sorted(found[doc_id].items()) for i in part]
+        assert ids == ids_of(tokenizer, text, 1).tolist()
+
+
 def test_archives_round_trip(spark):
     # Made-up pages, with an address that would break a header if written as it is.
     rows = [(i, f"http://x.test/{i}\r\nWARC-Type: no", f"<p>{i % 7}</p>\r\n\r\n" * (i % 9), i)
