@@ -8,6 +8,8 @@ marks the anchors met more than once.
 Extend: around each shared anchor, the match is extended both ways over all the
 windows that the anchor stands for.  Documents join on the 128-bit hash of a
 window's words, and all but its first place, by doc_id and position, repeat it.
+Documents without a doc_id come last.  Different texts that share an id, or have
+none, are ordered by a hash of the text; rows equal in both are one document.
 
 Keep: adjoining repeated windows merge into maximal repeats, and their words are
 removed.  A window repeated within a task is settled there and travels once, so
@@ -39,6 +41,7 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _BASE, _OTHER = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOW = np.uint64(0xFFFF)
+_LAST = (1 << 63) - 1
 
 
 @lru_cache(maxsize=1)
@@ -138,22 +141,23 @@ class Windows:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Documents in portions of about ``SLICE`` bytes, each in doc_id order."""
+    """(place, part) and text of documents, in portions of about ``SLICE`` bytes, each in order."""
     for batch in batches:
-        held, size = [], 0
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            held.append((doc_id, (text.as_py() or "").encode()))
-            size += len(held[-1][1])
+        held, size = {}, 0
+        for place, part, text in zip(batch["place"].to_pylist(), batch["part"].to_pylist(),
+                                     batch["text"]):
+            held[place, part] = (text.as_py() or "").encode()
+            size += len(held[place, part])
             if size >= SLICE:
-                yield from _portion(held)
-                held, size = [], 0
-        yield from _portion(held)
+                yield _portion(held)
+                held, size = {}, 0
+        if held:
+            yield _portion(held)
 
 
-def _portion(held: list) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    if held:
-        held.sort(key=lambda row: row[0])
-        yield np.array([d for d, _ in held], np.int64), [t for _, t in held]
+def _portion(held: dict[tuple[int, int], bytes]) -> tuple[np.ndarray, list[bytes]]:
+    order = sorted(held)
+    return np.array(order, np.int64), [held[document] for document in order]
 
 
 def _anchor_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +173,7 @@ def _anchor_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield partial_filter(np.concatenate(found), MAX_BITS)
 
 
-def shared_windows(doc_ids: np.ndarray, texts: list[bytes], twice: np.ndarray) -> pa.RecordBatch:
+def shared_windows(documents: np.ndarray, texts: list[bytes], twice: np.ndarray) -> pa.RecordBatch:
     """Windows around shared anchors, with those that repeat one of this portion as runs.
 
     A row with ``settled`` 0 is a window whose other places are not known yet; other
@@ -194,28 +198,44 @@ def shared_windows(doc_ids: np.ndarray, texts: list[bytes], twice: np.ndarray) -
     # Settled runs need no meeting, so their keys only spread them.
     spread = _mix(np.arange(len(settled)).astype(np.uint64) ^ key[settled])
     columns = (np.concatenate([key[alone], spread]).view(np.int64),
-               np.concatenate([check[alone], ~spread]).view(np.int64), doc_ids[doc[rows]],
+               np.concatenate([check[alone], ~spread]).view(np.int64), *documents[doc[rows]].T,
                start[rows].astype(np.int32),
                np.concatenate([np.zeros(len(alone)), sizes]).astype(np.int32))
     return pa.record_batch([pa.array(c) for c in columns],
-                           names=["key", "check", "doc_id", "start", "settled"])
+                           names=["key", "check", "place", "part", "start", "settled"])
+
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """doc_id and text with the document's place in the order: (place, part).
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): runs of windows that start earlier elsewhere, as (start, windows)."""
-    texts = docs.select("doc_id", "text")
-    twice = docs.sparkSession.sparkContext.broadcast(
+    ``part`` is 0 where the doc_id alone tells the document, else a hash of its text.
+    """
+    shared = (docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+              .where("rows > 1").select(F.col("doc_id").alias("shared_id")).checkpoint())
+    alone = F.col("doc_id").isNotNull() & F.col("shared_id").isNull()
+    return (docs.select("doc_id", "text")
+            .join(broadcast_if_small(shared), F.col("doc_id") == F.col("shared_id"), "left")
+            .select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("place"),
+                    F.when(alone, 0).otherwise(F.xxhash64("text")).alias("part")))
+
+
+def repeated_windows(placed: DataFrame) -> DataFrame:
+    """(place, part, spans): runs of windows that start earlier elsewhere, as (start, windows)."""
+    texts = placed.select("place", "part", "text")
+    twice = placed.sparkSession.sparkContext.broadcast(
         merge_filter(texts.mapInArrow(_anchor_parts, PART_SCHEMA), MAX_BITS))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, portion in _slices(batches):
-            yield shared_windows(doc_ids, portion, twice.value)
-
-    places = Window.partitionBy("key", "check").orderBy("doc_id", "start")
-    return (texts.mapInArrow(extend, "key long, check long, doc_id long, start int, settled int")
-            .withColumn("place", F.row_number().over(places))
-            .where("place > 1 or settled > 0")
-            .groupBy("doc_id").agg(F.collect_list(
+        for documents, portion in _slices(batches):
+            yield shared_windows(documents, portion, twice.value)
+
+    # Rows of one document have the same rank, so they never repeat each other.
+    order = Window.partitionBy("key", "check").orderBy("place", "part", "start")
+    return (texts.mapInArrow(extend, "key long, check long, place long, part long, start int, "
+                                     "settled int")
+            .withColumn("rank", F.rank().over(order))
+            .where("rank > 1 or settled > 0")
+            .groupBy("place", "part").agg(F.collect_set(
                 F.struct("start", F.greatest("settled", F.lit(1)).alias("windows"))).alias("spans")))
 
 
@@ -252,16 +272,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_words, n_removed, text (the kept words, one space apart)
     and repeats, an array of word ranges (start, end).  Words are separated by
-    ASCII white space; a NULL text has none.  Rows whose doc_id is NULL or not
-    unique have no place in the order: they stay whole and count as no one's
-    earlier place.
+    ASCII white space; a NULL text has none.  Rows with equal doc_id and text
+    are one document and lose the same passages.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    unordered = (docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-                 .where("rows > 1 or doc_id is null").select("doc_id").checkpoint())
-    ordered = docs.where("doc_id is not null").join(broadcast_if_small(unordered), "doc_id",
-                                                    "left_anti")
-    return (docs.select("doc_id", "text").join(repeated_windows(ordered), "doc_id", "left")
+    placed = _placed(docs)
+    return (placed.join(repeated_windows(placed), ["place", "part"], "left")
+            .select("doc_id", "text", "spans")
             .mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string, "
                                  "repeats array<struct<start: long, end: long>>"))
 

@@ -77,12 +77,23 @@ def test_passages_in_small_slices(spark, monkeypatch):
     substrings._powers.cache_clear()
 
 
-def test_repeated_and_missing_ids_stay_whole(spark):
+@pytest.mark.parametrize("parts", [1, 4])
+def test_passages_with_repeated_and_missing_ids(spark, parts):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "qrs")
+    rows = [(1, first), (2, f"{first} {second}"), (2, f"{first} {second}"), (9, second), (9, "short"),
+            (None, f"{second} {third}"), (None, third), (None, first), (None, first)]
+    got = [(r.doc_id or 0, r.n_words, r.n_removed) for r in
+           substrings.passage_report(frame(spark, rows, parts)).collect()]
+    assert sorted(r for r in got if r[0]) == [(1, 30, 0), (2, 60, 30), (2, 60, 30), (9, 1, 0), (9, 30, 30)]
+    # Of the last passage, one of two rows without an id keeps its words.
+    assert len(got) == len(rows) and sum(r[2] for r in got if not r[0]) == 30 + 30 + 30 + 30
+
+
+def test_rows_of_one_document_keep_its_passages(spark):
     text = " ".join(f"q{i}" for i in range(30))
-    rows = [(1, text), (2, text), (2, text), (None, text), (None, text)]
-    got = sorted((r.doc_id or 0, r.n_removed) for r in
-                 substrings.passage_report(frame(spark, rows)).collect())
-    assert got == [(0, 0), (0, 0), (1, 0), (2, 0), (2, 0)]
+    for doc_id in (2, None):
+        got = substrings.passage_report(frame(spark, [(doc_id, text)] * 3)).collect()
+        assert [r.n_removed for r in got] == [0, 0, 0]
 
 
 def test_passages_of_no_documents(spark):
