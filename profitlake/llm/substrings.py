@@ -40,7 +40,6 @@ _SPACES[[32, *range(9, 14)]] = True
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _OTHER = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_LOW = np.uint64(0xFFFF)
 _LAST = (1 << 63) - 1
 
 
@@ -100,7 +99,7 @@ def _joined(hashes: np.ndarray, words: int, base: int) -> np.ndarray:
 
 
 class Windows:
-    """All windows of some documents: their document, start and anchor occurrence."""
+    """All windows of some documents: their document, start, anchor and where it occurs."""
 
     def __init__(self, texts: list[bytes]):
         offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
@@ -114,23 +113,24 @@ class Windows:
         self.at = first_word[:-1][self.doc] + self.start
         self.hashes = hashes
         if not len(self.at):
-            self.anchors = np.zeros(0, np.uint64)
+            self.anchors, self.occurrences = np.zeros(0, np.uint64), np.zeros(0, np.int32)
             return
-        grams = _mix(_joined(hashes, GRAM, _BASE))
-        # The low bits tell occurrences of one anchor apart.
-        lowest = (grams & ~_LOW) | (np.arange(len(grams)).astype(np.uint64) & _LOW)
+        lowest = _mix(_joined(hashes, GRAM, _BASE))
+        # Of equal hashes the first is the anchor.
+        found = np.arange(len(lowest), dtype=np.int32)
         span, size = WINDOW - GRAM + 1, 1
         while size < span:
             step = min(size, span - size)
+            found = np.where(lowest[step:] < lowest[:-step], found[step:], found[:-step])
             lowest = np.minimum(lowest[:-step], lowest[step:])
             size += step
-        self.anchors = lowest[self.at]
+        self.anchors, self.occurrences = lowest[self.at], found[self.at]
 
     def runs(self) -> np.ndarray:
         """Where the windows of another anchor occurrence or document begin."""
         if not len(self.anchors):
             return np.zeros(0, np.int64)
-        changed = (np.diff(self.anchors) != 0) | (np.diff(self.doc) != 0)
+        changed = (np.diff(self.occurrences) != 0) | (np.diff(self.doc) != 0)
         return np.concatenate([[0], np.flatnonzero(changed) + 1])
 
     def keys(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +164,7 @@ def _anchor_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     found, held = [], 0
     for _, texts in _slices(batches):
         windows = Windows(texts)
-        found.append(windows.anchors[windows.runs()] >> np.uint64(16))
+        found.append(windows.anchors[windows.runs()])
         held += len(found[-1])
         if held >= ANCHORS:
             yield partial_filter(np.concatenate(found), MAX_BITS)
@@ -183,7 +183,7 @@ def shared_windows(documents: np.ndarray, texts: list[bytes], twice: np.ndarray)
     runs = windows.runs()
     lengths = np.diff(np.append(runs, len(windows.anchors)))
     shared = np.flatnonzero(np.repeat(
-        may_repeat(windows.anchors[runs] >> np.uint64(16), twice), lengths))
+        may_repeat(windows.anchors[runs], twice), lengths))
     key, check = windows.keys(shared)
     _, first, group = np.unique(key, return_index=True, return_inverse=True)
     first = first[group]

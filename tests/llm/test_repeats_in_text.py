@@ -96,6 +96,16 @@ def test_rows_of_one_document_keep_its_passages(spark):
         assert [r.n_removed for r in got] == [0, 0, 0]
 
 
+def test_occurrences_of_an_anchor_differ_everywhere():
+    # One word 21 times, at every place around the 65,536th run of words.
+    before = [f"w{i}" for i in range(65_540)]
+    for at in range(65_510, 65_540):
+        windows = substrings.Windows([" ".join(before[:at] + ["same"] * 21 + ["end"]).encode()])
+        inside = (windows.start == at) | (windows.start == at + 1)
+        assert len(set(windows.anchors[inside].tolist())) == 1
+        assert len(set(windows.occurrences[inside].tolist())) == 2
+
+
 def test_passages_of_no_documents(spark):
     assert substrings.passage_report(frame(spark, [])).count() == 0
 
