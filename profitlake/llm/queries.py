@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitlake.llm import (exact_dedup, line_dedup, mixing, packing, quality, simhash, substrings,
-                            token_files, vectors, warc)
+from profitlake.llm import (alignment, exact_dedup, line_dedup, mixing, packing, quality, rules,
+                            simhash, substrings, token_files, vectors, warc)
 from profitlake.tables import read_table
 
 
@@ -61,3 +61,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all embeddings at a cosine of 0.9 or more."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document."""
+    return alignment.alignment_report(read_table(spark, folder, "documents"))
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document judged by what is usual for its language and source."""
+    return rules.rule_report(read_table(spark, folder, "documents"))
