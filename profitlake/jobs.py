@@ -291,9 +291,10 @@ def daily_refresh(spark: SparkSession, folder: str, new_since: str = NEW_EXPORTS
     """The whole daily run, ending in the executive summary of every day in a range.
 
     Exports written since ``new_since`` are parsed and staged, copies and
-    exports staged by an earlier run left out.  The staging loads made since
-    ``since`` go into the warehouse, lines without an invoice number set aside,
-    and the report views then read the warehouse as loaded.
+    exports staged by an earlier run left out; rejected lines are set aside.  The
+    staging loads made since ``since``, new ones included, replace what earlier runs
+    loaded of them; lines that can't load are set aside with their reason.  The
+    report views then read the warehouse as loaded.
     """
     w, root = Warehouse(spark, folder), out_dir or scratch_path(spark, "daily")
     added = f"{root}/staged"
@@ -302,9 +303,9 @@ def daily_refresh(spark: SparkSession, folder: str, new_since: str = NEW_EXPORTS
     if versions.exists(spark, added):
         done = spark.read.schema("export string").parquet(added).distinct()
         new = new.join(done, F.col("path") == F.col("export"), "left_anti")
-    staged = staging.add_exports(w.staged_lines, new, added)
+    staged = staging.add_exports(w.staged_lines, new, added, f"{root}/rejected")
     store = facts.WarehouseStore(spark, f"{root}/warehouse", _base(w))
-    facts.warehouse_load(store, staged, since, need_invoice=False)
+    facts.warehouse_load(store, staged, since, need_invoice=False, renew=True)
     views.register_tables(spark, folder, f"{root}/catalog")
     views.register_loads(spark, folder, store)
     views.publish_views(spark)

@@ -13,8 +13,8 @@ version of each, so repeating a batch replaces it and an interrupted run
 leaves the previous state in force.
 
 Every load also leaves a record (its newest line, its counts and its highest
-fact id) and its dropped lines.  A later load tries the dropped lines again,
-since a code or name they lacked may have arrived.
+fact id) and the lines it dropped, with the reason.  A later load tries those
+with unknown codes again, since the codes may have arrived.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ LOAD_RECORD = T.StructType([
     T.StructField("top_sales_id", T.LongType()), T.StructField("batch_id", T.StringType())])
 
 
+#: Lines that did not load, and those reasons that a later load can lift.
+DROPPED = T.StructType([*STAGING.fields, T.StructField("reason", T.StringType())])
+LIFTED = ("unknown_customer", "unknown_item")
+
+
 class NullInvoiceNumber(quality.ConstraintViolation):
     """A line that would load has no invoice number."""
 
@@ -174,15 +179,20 @@ class WarehouseStore:
                 if (path := versions.latest_path(self.spark, f"{root}/{batch}"))]
 
     def dropped_before(self, turn: str) -> DataFrame | None:
-        """Lines that loads before ``turn`` could not load, as the last of them left them."""
+        """Lines with unknown codes that loads before ``turn`` left, as the last of them did."""
         earlier = [t for t in versions.subfolders(self.spark, f"{self.root}/dropped", "turn=")
                    if t < f"turn={turn}"]
         for folder in reversed(earlier):
-            found = versions.read_latest(self.spark, f"{self.root}/dropped/{folder}", STAGING)
+            found = versions.read_latest(self.spark, f"{self.root}/dropped/{folder}", DROPPED)
             if found is not None:
                 return found
         return None
 
+    def set_aside(self) -> DataFrame | None:
+        """Lines that no load can take, with the ``reason``; each is kept once, with its batch."""
+        return versions.read_latest_per_key(self.spark, f"{self.root}/set_aside", "batch_id",
+                                            T.StructType([*DROPPED.fields, T.StructField("batch_id", T.StringType())]))
+
 
 @dataclass
 class LoadReport:
@@ -194,17 +204,18 @@ class LoadReport:
 
 def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
                    loaded_at=None, strict_names: bool = False,
-                   need_invoice: bool = True) -> LoadReport:
+                   need_invoice: bool = True, renew: bool = False) -> LoadReport:
     """Load the staged batch ``since <= created_at [< until]`` into the warehouse.
 
     Without ``until``, the first run takes every line there is, and repeating
-    the batch takes lines up to the newest of that run.
+    the batch takes lines up to the newest of that run, or with ``renew`` also
+    those staged since.
     """
     batch = batch_name(since)
     rows = staged.where(F.col("created_at") >= _since_literal(since))
     if until is not None:
         rows = rows.where(F.col("created_at") < _since_literal(until))
-    else:
+    elif not renew:
         record = store.loads().where(F.col("batch_id") == batch).select("newest_line")
         newest = record.first()
         if newest is not None and newest[0] is not None:
@@ -231,7 +242,7 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
     ensure_checkpoint_dir(spark)
     rows = rows.select(*[f.name for f in STAGING.fields])
     waiting = store.dropped_before(turn)
-    rows = (rows if waiting is None else rows.unionByName(waiting)).checkpoint()
+    rows = (rows if waiting is None else rows.unionByName(waiting.drop("reason"))).checkpoint()
     customers = dimensions.upsert_customers(store.dim_customer(), rows, loaded_at=loaded_at,
                                             strict=strict_names).checkpoint()
     items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at).checkpoint()
@@ -255,14 +266,13 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
         F.lit(staged_n - load.dropped).cast("long").alias("loaded"),
         F.lit(load.dropped).cast("long").alias("dropped"),
         F.lit(found or top).cast("long").alias("top_sales_id"))
-    # Lines with a date and both codes can still load once a dimension has the codes.
-    complete = rows.dropna(subset=["invoice_date", "cust_code", "item_code"])
-    dropped = complete.join(
-        quality.unloadable_staged_lines(complete, customers, items).select("id"), "id", "left_semi")
+    dropped = rows.join(quality.unloadable_staged_lines(rows, customers, items, need_invoice=True), "id")
+    can_wait = F.col("reason").isin(*LIFTED)
     run = versions.new_run_id()
     for name, df in dims.items():
         versions.write_version(df, f"{store.root}/{name}", run_id=run)
-    versions.write_version(dropped, f"{store.root}/dropped/turn={turn}", run_id=run)
+    versions.write_version(dropped.where(can_wait), f"{store.root}/dropped/turn={turn}", run_id=run)
+    versions.write_version(dropped.where(~can_wait), f"{store.root}/set_aside/batch_id={batch}", run_id=run)
     versions.write_version(record, f"{store.root}/loads/batch_id={batch}", run_id=run)
     # A month's rows go to one file, or to several where a month is large.
     out = (load.facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))

@@ -112,19 +112,24 @@ def duplicate_lines(fact: DataFrame, key: list[str] = DUPLICATE_KEY) -> DataFram
 
 
 def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
-                            dim_item: DataFrame) -> DataFrame:
-    """(id, reason) for each staged line that cannot reach the fact table."""
+                            dim_item: DataFrame, need_invoice: bool = False) -> DataFrame:
+    """(id, reason) for each staged line that cannot reach the fact table.
+
+    With ``need_invoice``, a line that lacks only its invoice number can't either.
+    """
     codes = broadcast_if_small(dim_customer.select("cust_code").distinct()
                                .withColumn("known_customer", F.lit(True)), bound=dim_customer)
     items = broadcast_if_small(dim_item.select("item_code").distinct()
                                .withColumn("known_item", F.lit(True)), bound=dim_item)
-    joined = (staged.select("id", "invoice_date", "cust_code", "item_code")
+    joined = (staged.select("id", "invoice_date", "cust_code", "item_code", "invoice_no")
               .join(codes, "cust_code", "left").join(items, "item_code", "left"))
     reason = (F.when(F.col("invoice_date").isNull(), F.lit("no_invoice_date"))
               .when(F.col("cust_code").isNull(), F.lit("no_customer_code"))
               .when(F.col("known_customer").isNull(), F.lit("unknown_customer"))
               .when(F.col("item_code").isNull(), F.lit("no_item_code"))
               .when(F.col("known_item").isNull(), F.lit("unknown_item")))
+    if need_invoice:
+        reason = reason.when(F.col("invoice_no").isNull(), F.lit("no_invoice_number"))
     return joined.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -42,28 +42,49 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    _, p, fs = _fs(spark, path)
+    return fs, p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     _, p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
-def replace_files(spark: SparkSession, new: str, folder: str) -> None:
-    """Make the files of ``new``, a folder inside ``folder``, the content of ``folder``.
+def write_together(tables: dict[str, DataFrame], root: str,
+                   partition_by: dict[str, list[str]] | None = None) -> str:
+    """Write several tables as one new version under ``root``; return the version's path.
+
+    The version counts as finished once the marker written last is there, so
+    readers see all tables of one version and never a mix of two.
+    """
+    run = f"{root.rstrip('/')}/run={new_run_id()}"
+    for name, df in tables.items():
+        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{run}/{name}")
+    _, marker, fs = _fs(next(iter(tables.values())).sparkSession, f"{run}/_SUCCESS")
+    fs.create(marker, False).close()
+    return run
+
+
+def replace_folder(spark: SparkSession, new: str, folder: str) -> None:
+    """Put the folder ``new`` in the place of ``folder``, whose content moves beside it.
 
-    What was there before moves to a folder whose name starts with ``_``,
-    which readers skip.  Nothing is deleted.
+    Readers find the earlier content, for a moment no folder, then the new
+    content.  Nothing is deleted, and if the new folder can't take the place
+    the earlier one returns to it.
     """
     jvm, target, fs = _fs(spark, folder)
-    path, aside = jvm.org.apache.hadoop.fs.Path, f"_replaced-{new_run_id()}"
-    shown = [st.getPath() for st in fs.listStatus(target)
-             if not st.getPath().getName().startswith(("_", "."))]
-    if shown:
-        fs.mkdirs(path(target, aside))
-    for old in shown:
-        fs.rename(old, path(path(target, aside), old.getName()))
-    for st in fs.listStatus(path(new)):
-        if not st.getPath().getName().startswith(("_", ".")):
-            fs.rename(st.getPath(), path(target, st.getPath().getName()))
+    path = jvm.org.apache.hadoop.fs.Path
+    aside = path(target.getParent(), f"_{target.getName()}-replaced-{new_run_id()}")
+    had = fs.exists(target)
+    if had and not fs.rename(target, aside):
+        raise OSError(f"cannot move {folder} aside")
+    if not fs.rename(path(new), target):
+        if had:
+            fs.rename(aside, target)
+        raise OSError(f"cannot move {new} to {folder}")
 
 
 def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:

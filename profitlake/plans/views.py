@@ -9,6 +9,7 @@ so they answer as of the day they are queried.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from profitlake.operators.facts import WarehouseStore
 from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
@@ -16,6 +17,8 @@ from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
 SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_item": DIM_ITEM, "dim_date": DIM_DATE,
            "fact_sales_profitability": FACT}
 
+MONTH_KEY = T.StructField("month_key", T.IntegerType())
+
 SOURCE_TABLES = {
     "staging.staged_lines": "staged_lines",
     "warehouse.dim_customer": "dim_customer",
@@ -100,38 +103,58 @@ VIEWS = {
 }
 
 
+#: The typed tables with their schema; the fact is partitioned by month.
+TYPED_TABLES = {
+    "staging.customer_item_profitability": STAGING,
+    "warehouse.dim_customer": DIM_CUSTOMER,
+    "warehouse.dim_item": DIM_ITEM,
+    "warehouse.dim_date": DIM_DATE,
+    "warehouse.fact_sales_profitability": T.StructType([*FACT.fields, MONTH_KEY]),
+}
+
+
+class OtherTable(ValueError):
+    """A table or view of the wanted name exists, but isn't the wanted one."""
+
+
+def _columns(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
+
+
 def create_warehouse(spark: SparkSession, root: str) -> list[str]:
     """Create the three layers and the five typed tables, empty, under ``root``.
 
+    Tables that exist with the same columns stay.  Any other table or view of
+    one of the names raises ``OtherTable`` before anything is created.
     Parquet tables store no keys and do not enforce NOT NULL; the quality
     jobs check those rules before every write.
     """
     root = root.rstrip("/")
+    for name, schema in TYPED_TABLES.items():
+        if spark.catalog.tableExists(name) and (
+                spark.catalog.getTable(name).tableType == "VIEW"
+                or _columns(spark.table(name).schema) != _columns(schema)):
+            raise OtherTable(f"{name} exists as a view or with other columns")
     for ns in ("staging", "warehouse", "mart"):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{root}/{ns}.db'")
-    tables = {
-        "staging.customer_item_profitability": (STAGING, None),
-        "warehouse.dim_customer": (DIM_CUSTOMER, None),
-        "warehouse.dim_item": (DIM_ITEM, None),
-        "warehouse.dim_date": (DIM_DATE, None),
-        "warehouse.fact_sales_profitability": (FACT, "month_key"),
-    }
-    for name, (schema, part) in tables.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        if part:
-            cols += f", `{part}` int"
-        spec = f" PARTITIONED BY ({part})" if part else ""
-        location = f"{root}/{name.replace('.', '/')}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{spec} "
-                  f"LOCATION '{location}'")
-    return list(tables)
+    for name, schema in TYPED_TABLES.items():
+        cols = ", ".join(f"`{column}` {kind}" for column, kind in _columns(schema))
+        parts = f"PARTITIONED BY ({MONTH_KEY.name})" if MONTH_KEY in schema.fields else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet {parts} "
+                  f"LOCATION '{root}/{name.replace('.', '/')}'")
+    return list(TYPED_TABLES)
 
 
 def _forget(spark: SparkSession, name: str) -> None:
-    """Take a table or view out of the catalog; the files of external tables stay."""
+    """Take a view or an external table, whose files stay, out of the catalog.
+
+    A managed table would lose its data and raises ``OtherTable``.
+    """
     if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} {name}")
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise OtherTable(f"{name} is a managed table, whose data would go with it")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def register_tables(spark: SparkSession, folder: str, catalog_root: str) -> None:

@@ -1,9 +1,9 @@
 """The normalized CSV exchanged between report ingest and staging.
 
-An export is first written to a hidden folder inside the target folder.  Once
-it is complete its files take the place of the earlier ones, which move to
-another hidden folder.  Any reader of the target folder sees one whole export,
-and an export that fails part-way is never seen.
+An export is first written to a hidden folder beside the target folder.  Once
+it is complete it takes the target's place, and the earlier export moves to
+another hidden folder.  A reader never sees files of two exports together, and
+an export that fails part-way is never seen.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ CSV_OPTIONS = {
 def write_normalized_csv(sales: DataFrame, path: str) -> None:
     """Write the 13-column normalized lines as the new content of ``path``."""
     path = path.rstrip("/")
-    new = f"{path}/_new-{versions.new_run_id()}"
+    name = path.rpartition("/")[2]
+    new = f"{path.removesuffix(name)}_{name}-new-{versions.new_run_id()}"
     sales.select(*CSV_COLUMNS).write.options(**CSV_OPTIONS).csv(new)
-    versions.replace_files(sales.sparkSession, new, path)
+    versions.replace_folder(sales.sparkSession, new, path)
 
 
 def read_normalized_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from profitlake.operators import versions
 from profitlake.operators.keys import load_time, new_ids
 from profitlake.schemas import STAGING
 from profitlake.sources.csv_export import read_normalized_csv
-from profitlake.sources.reports import accepted_lines, parse_reports
+from profitlake.sources.reports import accepted_lines, parse_reports, rejected_lines
 
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 
@@ -68,15 +68,23 @@ def load_staging(spark: SparkSession, csv_path: str, table_path: str, loaded_at=
     return _written(spark, table_path)
 
 
-def add_exports(existing: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
+def add_exports(existing: DataFrame, files: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
     """Stage the accepted lines of report exports at ``table_path``; return all staging rows.
 
     Each row also names the ``export`` it came from, so a later run can tell
-    which exports are staged.
+    which exports are staged.  Rejected lines go to ``rejects_path`` first: a run
+    that stops in between repeats them, so ``read_rejects`` takes each once.
     """
     spark, before = existing.sparkSession, _written(existing.sparkSession, table_path)
     top = max(next_id_base(t) for t in (existing, before) if t is not None)
-    lines = accepted_lines(parse_reports(files))
-    staged = stage_lines(lines, top, keep=["source_path"]).withColumnRenamed("source_path", "export")
+    parsed = parse_reports(files)
+    rejected_lines(parsed).write.mode("append").parquet(rejects_path)
+    staged = (stage_lines(accepted_lines(parsed), top, keep=["source_path"])
+              .withColumnRenamed("source_path", "export"))
     staged.write.mode("append").parquet(table_path)
     return existing.select(*STAGING_COLUMNS).unionByName(_written(spark, table_path))
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Report lines that ``add_exports`` rejected, with the failing field and a preview."""
+    return spark.read.parquet(rejects_path).dropDuplicates(["source_path", "line_no"])

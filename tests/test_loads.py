@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from profitlake.operators import dimensions, facts, quality
 from profitlake.schemas import DIM_CUSTOMER, DIM_DATE, DIM_ITEM, FACT, STAGING
 
@@ -132,7 +133,7 @@ def test_checks_find_planted_faults(spark, store):
     assert {r.column_name: r.nulls for r in nulls.collect()} == {"cust_code": 0, "customer_name": 2}
 
 
-def test_csv_to_staging_and_catalog(spark, tmp_path_factory):
+def test_csv_to_staging_and_catalog(spark, catalog):
     from profitlake.plans import views
     from profitlake.sources import csv_export, staging as staging_mod
 
@@ -146,9 +147,19 @@ def test_csv_to_staging_and_catalog(spark, tmp_path_factory):
     for rows in (2, 4):
         out = staging_mod.load_staging(spark, csv_dir, table)
         assert out.count() == rows == out.select("id").distinct().count()
-    names = views.create_warehouse(spark, tempfile.mkdtemp(prefix="cat-", dir=root))
+    folder = tempfile.mkdtemp(prefix="cat-", dir=root)
+    for _ in range(2):
+        assert len(views.create_warehouse(spark, folder)) == 5
     assert spark.table("warehouse.fact_sales_profitability").columns[-1] == "month_key"
-    assert len(names) == 5
+
+    # A view or another table of the same name is neither taken for the wanted one nor dropped.
+    spark.sql("DROP TABLE warehouse.dim_item")
+    spark.sql("CREATE TABLE warehouse.dim_item (item_id long) USING parquet")
+    with pytest.raises(views.OtherTable):
+        views.create_warehouse(spark, folder)
+    with pytest.raises(views.OtherTable):
+        views.register_tables(spark, data_dir("sf0.001"), folder)
+    assert spark.catalog.tableExists("warehouse.dim_item")
 
 
 def test_repeating_an_older_batch_leaves_newer_lines_out(spark, store):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from conftest import drop_catalog
 from duck import canonical
 from profitlake import jobs
 
@@ -17,7 +18,8 @@ PAIRS = {
 
 @pytest.fixture(scope="module")
 def published(spark, sf001):
-    return {r.view_name for r in jobs.publish_report_views(spark, sf001).collect()}
+    yield {r.view_name for r in jobs.publish_report_views(spark, sf001).collect()}
+    drop_catalog(spark)
 
 
 @pytest.mark.parametrize("view,job", sorted(PAIRS.items()))
