@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlake.operators import dimensions, facts, graph, layout, quality, sketches, versions
-from profitlake.plans import affinity, customers, lookups, mart, models, profitability, views
+from profitlake.operators import (dimensions, facts, graph, layout, numbering, quality, rebuild, sketches,
+                                  versions)
+from profitlake.plans import (affinity, customers, lookups, mart, models, pricing, profitability, restatements,
+                              returns, views)
 from profitlake.schemas import FACT
 from profitlake.session import ensure_checkpoint_dir, scratch_path
-from profitlake.sources import csv_export, landing, reports, staging
+from profitlake.sources import csv_export, landing, overlaps, reports, staging
 from profitlake.tables import Warehouse
 
 PERIOD_START = "2026-01-01"
@@ -135,6 +137,11 @@ def staging_append(spark: SparkSession, folder: str, out_dir: str | None = None)
     return staging.append_staging(w.staged_lines, report_ingest(spark, folder), path)
 
 
+def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of exports that repeat part of each other, with line ranges and sales."""
+    return overlaps.overlapping_exports(Warehouse(spark, folder).report_files)
+
+
 def duplicate_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of byte-identical report exports."""
     return landing.duplicate_exports(Warehouse(spark, folder).report_files)
@@ -207,6 +214,13 @@ def batch_reload(spark: SparkSession, folder: str, since: str = BATCH_SINCE,
     return store.fact()
 
 
+def warehouse_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the star schema from all of staging, each invoice once; return its labelled facts."""
+    w, root = Warehouse(spark, folder), out_dir or scratch_path(spark, "rebuilt-warehouse")
+    rebuild.rebuild_warehouse(w.staged_lines, _base(w), root)
+    return rebuild.labelled_facts(rebuild.read_warehouse(spark, root))
+
+
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NOT NULL violations per checked warehouse column."""
     return quality.null_violations(_base(Warehouse(spark, folder)))
@@ -229,6 +243,12 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_lines(Warehouse(spark, folder).fact)
 
 
+def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of invoice numbers that the warehouse lacks, with the dates around them."""
+    w = Warehouse(spark, folder)
+    return numbering.invoice_number_gaps(w.fact, w.dim_date)
+
+
 def unloadable_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines that cannot load, with the first reason."""
     w = Warehouse(spark, folder)
@@ -312,6 +332,25 @@ def daily_refresh(spark: SparkSession, folder: str, new_since: str = NEW_EXPORTS
     return mart.executive_summary_series(store.fact(), store.dim_date(), start, end)
 
 
+def credits_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credit line with the sale it most likely reverses."""
+    w = Warehouse(spark, folder)
+    return returns.credits_matched_to_sales(w.fact, w.dim_date)
+
+
+def sales_restatements(spark: SparkSession, folder: str, first: str = "2021-01-31",
+                       last: str = "2026-12-31") -> DataFrame:
+    """Sales of every month as known at each month end, and what changed since the one before."""
+    return restatements.sales_restatements(Warehouse(spark, folder).staged_lines, first, last)
+
+
+def customer_price_level(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
+                         to_date: str = PERIOD_END) -> DataFrame:
+    """What each customer paid against the typical prices of the same items and months."""
+    w = Warehouse(spark, folder)
+    return pricing.customer_price_level(w.fact, w.dim_date, from_date, to_date)
+
+
 def publish_report_views(spark: SparkSession, folder: str, catalog_root: str | None = None) -> DataFrame:
     """Register the tables and publish the mart views; list the views' columns."""
     views.register_tables(spark, folder, catalog_root or scratch_path(spark, "catalog"))

@@ -266,7 +266,8 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
         F.lit(staged_n - load.dropped).cast("long").alias("loaded"),
         F.lit(load.dropped).cast("long").alias("dropped"),
         F.lit(found or top).cast("long").alias("top_sales_id"))
-    dropped = rows.join(quality.unloadable_staged_lines(rows, customers, items, need_invoice=True), "id")
+    dropped = (quality.with_load_reason(rows, customers, items, need_invoice=True)
+               .where(F.col("reason").isNotNull()))
     can_wait = F.col("reason").isin(*LIFTED)
     run = versions.new_run_id()
     for name, df in dims.items():

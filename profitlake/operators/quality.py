@@ -111,9 +111,9 @@ def duplicate_lines(fact: DataFrame, key: list[str] = DUPLICATE_KEY) -> DataFram
             .where(F.col("rows") > 1))
 
 
-def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
-                            dim_item: DataFrame, need_invoice: bool = False) -> DataFrame:
-    """(id, reason) for each staged line that cannot reach the fact table.
+def with_load_reason(staged: DataFrame, dim_customer: DataFrame, dim_item: DataFrame,
+                     need_invoice: bool = False) -> DataFrame:
+    """Staged lines with the ``reason`` why they cannot reach the fact table, NULL if they can.
 
     With ``need_invoice``, a line that lacks only its invoice number can't either.
     """
@@ -121,8 +121,6 @@ def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
                                .withColumn("known_customer", F.lit(True)), bound=dim_customer)
     items = broadcast_if_small(dim_item.select("item_code").distinct()
                                .withColumn("known_item", F.lit(True)), bound=dim_item)
-    joined = (staged.select("id", "invoice_date", "cust_code", "item_code", "invoice_no")
-              .join(codes, "cust_code", "left").join(items, "item_code", "left"))
     reason = (F.when(F.col("invoice_date").isNull(), F.lit("no_invoice_date"))
               .when(F.col("cust_code").isNull(), F.lit("no_customer_code"))
               .when(F.col("known_customer").isNull(), F.lit("unknown_customer"))
@@ -130,7 +128,15 @@ def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
               .when(F.col("known_item").isNull(), F.lit("unknown_item")))
     if need_invoice:
         reason = reason.when(F.col("invoice_no").isNull(), F.lit("no_invoice_number"))
-    return joined.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (staged.join(codes, "cust_code", "left").join(items, "item_code", "left")
+            .select(*staged.columns, reason.alias("reason")))
+
+
+def unloadable_staged_lines(staged: DataFrame, dim_customer: DataFrame,
+                            dim_item: DataFrame) -> DataFrame:
+    """(id, reason) for each staged line that cannot reach the fact table."""
+    return (with_load_reason(staged, dim_customer, dim_item)
+            .where(F.col("reason").isNotNull()).select("id", "reason"))
 
 
 def staging_fact_reconciliation(staged: DataFrame, fact: DataFrame) -> DataFrame:

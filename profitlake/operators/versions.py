@@ -53,19 +53,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_together(tables: dict[str, DataFrame], root: str,
-                   partition_by: dict[str, list[str]] | None = None) -> str:
-    """Write several tables as one new version under ``root``; return the version's path.
+def begin(root: str) -> str:
+    """Path of a new version of several tables under ``root``, unseen until ``finish``."""
+    return f"{root.rstrip('/')}/run={new_run_id()}"
 
-    The version counts as finished once the marker written last is there, so
-    readers see all tables of one version and never a mix of two.
+
+def finish(spark: SparkSession, version: str) -> None:
+    """Publish a version whose tables are all written.
+
+    One marker file makes it the newest finished version, so readers see all
+    tables of one version and never a mix of two.
     """
-    run = f"{root.rstrip('/')}/run={new_run_id()}"
-    for name, df in tables.items():
-        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{run}/{name}")
-    _, marker, fs = _fs(next(iter(tables.values())).sparkSession, f"{run}/_SUCCESS")
+    _, marker, fs = _fs(spark, f"{version}/_SUCCESS")
     fs.create(marker, False).close()
-    return run
 
 
 def replace_folder(spark: SparkSession, new: str, folder: str) -> None:

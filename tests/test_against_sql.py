@@ -17,6 +17,7 @@ WITH_SQL = {
         "period_over_period", "rolling_90_day_sales", "customer_rfm",
         "customer_cohort_retention", "new_customers_by_month", "customer_lifetime_summary",
         "purchase_gap_overdue", "price_changes", "invoice_lookup", "customer_item_history",
+        "credits_matched_to_sales", "sales_restatements", "customer_price_level",
         "item_pair_affinity", "executive_summary_series", "lost_customers_by_month",
     ],
     "profitlake.operators": [
@@ -24,7 +25,7 @@ WITH_SQL = {
         "unloadable_staged_lines", "staging_fact_reconciliation", "measure_consistency",
         "customer_name_conflicts", "customer_name_history", "late_and_future_lines",
         "extend_dates", "staging_profile", "write_for_lookup", "approx_heavy_hitter_items",
-        "invoice_membership_filter",
+        "invoice_membership_filter", "invoice_number_gaps", "warehouse_rebuild",
     ],
     "profitlake.sources": ["duplicate_exports"],
 }
