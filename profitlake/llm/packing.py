@@ -27,7 +27,9 @@ from profitlake.session import ensure_checkpoint_dir
 WINDOW = 2048
 END_ID = 1
 #: Most pieces, and about the most tokens, packed together by one task.
-GROUP_PIECES, GROUP_TOKENS = 100_000, 1 << 23
+GROUP_PIECES, GROUP_TOKENS = 1 << 15, 1 << 21
+#: Tokens that a task cutting documents hands on at once.
+_BATCH_TOKENS = 1 << 20
 
 _PIECE = "doc_id: long, start: long, offset: long, length: long, doc_tokens: long"
 
@@ -89,15 +91,22 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
+        rows, size = [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(encode(text.as_py()), end_id).astype("<u2")
                 rows += [(doc_id, at, len(part), len(ids), part.tobytes())
                          for at in range(0, len(ids), window)
                          for part in [ids[at:at + window]]]
-            columns = zip(*rows) if rows else [[]] * len(types)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                size += len(ids)
+                if size > _BATCH_TOKENS:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
     types = [pa.int64()] * 4 + [pa.binary()]
@@ -107,6 +116,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
 
 def _sequences(rows: pa.Table, window: int, groups: int) -> pa.Table:
     """The packed sequences of one group of pieces."""
+    encoder.cache_clear()  # a worker that cut documents before no longer needs its words
     lengths = rows["length"].to_numpy()
     sequence, offset = pack(lengths, window)
     order = np.lexsort((offset, sequence))

@@ -74,7 +74,7 @@ class _Pieces(dict):
             found = self.word(piece)
         elif piece[-1] in _PUNCTUATION and piece[:-1].isalpha():
             # Letters and the mark after them are separate words.
-            found = self[piece[:-1]] + self.line_starts.encode(piece[-1])
+            found = self[piece[:-1]] + self.line_starts[piece[-1]]
         else:
             found = self.encode(self.before + piece)
         self[piece] = found
