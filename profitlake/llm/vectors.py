@@ -4,8 +4,12 @@ Distinct vectors are dealt into shards, and each shard gets a hierarchical
 navigable small-world graph (HNSW).  Every vector queries every shard.  A search
 keeps a beam of the nearest vectors met; where a whole beam lies within the
 threshold, it is widened for that query, so dense groups are followed to their
-end.  In every search a sample of queries is audited against all vectors of the
-shard, and all beams double until the audit finds nearly all links.
+end.  In every search, queries are audited against all vectors of the shard until
+enough links to other vectors were seen, and all beams double until the search
+finds nearly all of them.
+
+A task loads a graph once, and blocks of queries stream past it.  Where there are
+fewer shards than cores, several tasks load the same graph.
 
 Each candidate's cosine is computed again in double precision.  A search returns
 link counts and only those links that connect new groups; components are the
@@ -27,13 +31,17 @@ from profitlake.operators.graph import connected_components
 from profitlake.session import ensure_checkpoint_dir
 
 COSINE = 0.9
-SHARD_ROWS = 65_536
+SHARD_ROWS, BLOCK_ROWS = 32_768, 4_096
 #: Neighbours a vector keeps on each level, twice as many on the lowest.
 DEGREE = 12
 #: Places on the lowest level for vectors that nothing else links to.
 ADOPTED = 4
-BEAM, QUERIES_AT_ONCE = 48, 256
-AUDITED, RECALL = 256, 0.99
+#: Beam that links new vectors, the one that searches start with, and queries searched together.
+BEAM, FIRST_BEAM, QUERIES_AT_ONCE = 24, 12, 256
+#: Partitions for each core, for graphs and searches.
+SPREAD = 4
+#: Queries audited at a time and at most, links after which an audit ends, and those to be found.
+AUDITED, AUDITED_MOST, AUDITED_LINKS, RECALL = 256, 2_048, 200, 0.99
 
 
 def _spread(similar: np.ndarray, pairwise: np.ndarray, most: int) -> np.ndarray:
@@ -221,16 +229,28 @@ class Graph:
         ids, values = self._beam(queries, 0, width, entry, len(self.unit))
         return np.where(ids < 0, -1, self.order[ids]), values
 
-    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
-        """(query, ids) of the vectors at least ``least`` similar, for queries with any."""
+    def within(self, queries: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+        """(query, ids) of the vectors at least ``least`` similar, for queries with any.
+
+        ``own`` is the place of each query among the vectors, or -1; matches with it don't count
+        in the audit.
+        """
         # A margin for single precision; the caller checks each pair again.
-        least, width, rng = least - 1e-5, min(BEAM, len(self.unit)), np.random.default_rng(1)
-        audited = rng.choice(len(queries), min(AUDITED, len(queries)), replace=False)
-        truth = queries[audited] @ self.unit.T >= least
-        while True:
-            found = dict(self._within(queries[audited], least, width))
-            hits = sum(map(len, found.values()))
-            if hits >= RECALL * truth.sum() or width == len(self.unit):
+        least, width = least - 1e-5, min(FIRST_BEAM, len(self.unit))
+        linked, links, order = [], 0, np.random.default_rng(1).permutation(len(queries))[:AUDITED_MOST]
+        for at in range(0, len(order), AUDITED):
+            part = order[at:at + AUDITED]
+            near = queries[part] @ self.unit.T >= least
+            near &= self.order != own[part, None]
+            linked.append(part[near.any(axis=1)])
+            links += int(near.sum())
+            if links >= AUDITED_LINKS:
+                break
+        linked = np.concatenate([*linked, np.zeros(0, int)])
+        while links and width < len(self.unit):
+            found = sum(int((ids != own[linked[row]]).sum())
+                        for row, ids in self._within(queries[linked], least, width))
+            if found >= RECALL * links:
                 break
             width = min(2 * width, len(self.unit))
         yield from self._within(queries, least, width)
@@ -272,41 +292,66 @@ _SHARD = ["dims", "shard", "classes", "copies", "vectors", "graph"]
 
 def shard_links(queries: np.ndarray, query_classes: np.ndarray, vectors: np.ndarray,
                 classes: np.ndarray, copies: np.ndarray, graph: Graph, least: float) -> np.ndarray:
-    """Rows (class, other class or -1, links): counts, and links that join new groups.
-
-    Counts include a class's own copies, where it is in the shard.
-    """
+    """Rows (class, other class or -1, links): links to other classes, and those that join new groups."""
     place = {c: n for n, c in enumerate(classes.tolist())}
+    own = np.array([place.get(c, -1) for c in query_classes.tolist()])
     # A query that is itself in the shard shares its item with it.
-    items = [place.get(c, len(classes) + n) for n, c in enumerate(query_classes.tolist())]
+    items = np.where(own < 0, len(classes) + np.arange(len(queries)), own).tolist()
     groups, out = Groups(len(classes) + len(queries)), []
-    for query, ids in graph.within(queries.astype(np.float32), least):
-        own = query_classes[query]
-        ids = ids[(vectors[ids] @ queries[query] >= least) | (classes[ids] == own)]
+    for query, ids in graph.within(queries.astype(np.float32), own, least):
+        ids = ids[(vectors[ids] @ queries[query] >= least) & (ids != own[query])]
         if len(ids):
-            out.append((own, -1, copies[ids].sum()))
-            out += [(own, classes[n], 0) for n in groups.join(items[query], ids)]
+            out.append((query_classes[query], -1, copies[ids].sum()))
+            out += [(query_classes[query], classes[n], 0) for n in groups.join(items[query], ids)]
     return np.array(out, dtype=np.int64).reshape(-1, 3)
 
 
 def _links(element: str, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                packed = {name: batch[name][row].as_buffer() for name in
-                          ("classes", "copies", "vectors", "graph", "q_classes", "q_vectors")}
-                classes, copies, q_classes = (np.frombuffer(packed[x], np.int64)
-                                              for x in ("classes", "copies", "q_classes"))
-                vectors, queries = (
-                    unit_vectors(np.frombuffer(packed[x], element).reshape(len(n), -1))
-                    for x, n in (("vectors", classes), ("q_vectors", q_classes)))
-                graph = Graph.restored(vectors, *pickle.loads(packed["graph"]))
-                found = shard_links(queries, q_classes, vectors, classes, copies, graph, least)
-                yield pa.record_batch([pa.array(c) for c in found.T.copy()],
-                                      names=["class", "other", "links"])
+        shard = None
+        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+            classes = np.frombuffer(row["classes"][0].as_buffer(), np.int64)
+            vectors = unit_vectors(np.frombuffer(row["vectors"][0].as_buffer(), element).reshape(len(classes), -1))
+            if row["graph"][0].is_valid:  # a graph comes before the queries it is for
+                copies = np.frombuffer(row["copies"][0].as_buffer(), np.int64)
+                graph = Graph.restored(vectors, *pickle.loads(row["graph"][0].as_buffer()))
+                shard = vectors, classes, copies, graph
+                continue
+            found = shard_links(vectors, classes, *shard, least)
+            yield pa.record_batch([pa.array(c) for c in found.T.copy()], names=["class", "other", "links"])
     return search
 
 
+def _blocks(element: str):
+    """Cuts the vectors of a shard into blocks of queries."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dims, shard, classes, vectors in zip(*(batch[c] for c in ("dims", "shard", "classes", "vectors"))):
+                dims, classes, vectors = dims.as_py(), classes.as_py(), vectors.as_py()
+                width = dims * np.dtype(element).itemsize
+                for n, at in enumerate(range(0, len(classes) // 8, BLOCK_ROWS)):
+                    yield pa.record_batch(
+                        [pa.array([dims], pa.int32()), pa.array([n + shard.as_py()], pa.int32()),
+                         pa.array([classes[8 * at:8 * (at + BLOCK_ROWS)]]),
+                         pa.array([vectors[width * at:width * (at + BLOCK_ROWS)]])],
+                        names=["dims", "block", "classes", "vectors"])
+    return cut
+
+
+def _searches(shards: DataFrame, sizes: DataFrame, element: str) -> DataFrame:
+    """Graphs and the blocks of queries for them, sorted so that each graph comes before its blocks."""
+    count = sizes.agg(F.coalesce(F.sum("shards"), F.lit(1))).first()[0]
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, -(-2 * cores // count))
+    graphs = shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    queries = (shards.mapInArrow(_blocks(element), "dims int, block int, classes binary, vectors binary")
+               .join(F.broadcast(sizes), "dims")
+               .select("dims", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+                       (F.col("block") % parts).alias("part"), "classes", "vectors"))
+    return (graphs.unionByName(queries, allowMissingColumns=True).repartition(SPREAD * cores, "dims", "shard", "part")
+            .sortWithinPartitions("dims", "shard", "part", F.col("graph").isNull()))
+
+
 def near_vectors(rows: DataFrame, least: float = COSINE) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
@@ -329,21 +374,22 @@ def near_vectors(rows: DataFrame, least: float = COSINE) -> DataFrame:
                        F.monotonically_increasing_id().alias("class")).checkpoint())
     sizes = classes.groupBy("dims").agg(
         F.ceil(F.count(F.lit(1)) / SHARD_ROWS).cast("int").alias("shards"))
+    cores = spark.sparkContext.defaultParallelism
+    # Shards are few and small, but long to build; a fixed number of partitions keeps them apart.
     shards = (classes.join(sizes, "dims")
               .withColumn("shard", F.pmod(F.xxhash64("class"), "shards").cast("int"))
-              .groupBy("dims", "shard").applyInArrow(
+              .repartition(SPREAD * cores, "dims", "shard").groupBy("dims", "shard").applyInArrow(
                   _build_shard, "dims int, shard int, classes binary, copies binary, "
                                 "vectors binary, graph binary").checkpoint())
-    queries = shards.select("dims", F.col("shard").alias("q_shard"),
-                            F.col("classes").alias("q_classes"), F.col("vectors").alias("q_vectors"))
     element = "<f4" if dict(rows.dtypes)["embedding"] == "array<float>" else "<f8"
-    found = (shards.join(queries, "dims").repartition("shard", "q_shard", "dims")
+    found = (_searches(shards, sizes, element)
              .mapInArrow(_links(element, least), "class long, other long, links long").checkpoint())
     counts = found.where("other < 0").groupBy("class").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other >= 0"), "class", "other")
     grouped = (classes.join(counts, "class", "left")
                .join(groups.withColumnRenamed("node", "class"), "class", "left")
-               .select("embedding", "first_id", (F.col("links") - 1).alias("n_links"),
+               .select("embedding", "first_id",
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "class").alias("group")).checkpoint())
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     linked = (marked.where("usable").join(

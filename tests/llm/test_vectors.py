@@ -53,3 +53,23 @@ def test_odd_vectors(spark):
 
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_equal_vectors_link_even_if_a_search_finds_nothing(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_links", lambda element, least: lambda batches: iter(()))
+    rows = [(n, [float(n // 3), 1.0], "x", 0) for n in range(9)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(n, 2, n // 3 * 3) for n in range(9)}
+
+
+def test_audit_widens_beams_that_miss_other_vectors(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = vectors.unit_vectors(np.repeat(rng.normal(size=(400, 24)), 3, axis=0) + rng.normal(size=(1200, 24)) * 0.05)
+    graph, own, widths = vectors.Graph(rows), np.arange(1200), []
+    search = graph._within
+    monkeypatch.setattr(vectors, "FIRST_BEAM", 2)
+    monkeypatch.setattr(graph, "_within", lambda q, least, width: widths.append(width) or search(q, least, width))
+    found = {q: set(ids.tolist()) - {q} for q, ids in graph.within(rows.astype(np.float32), own, 0.9)}
+    wanted = {q: set(np.flatnonzero(near).tolist()) - {q} for q, near in enumerate(rows @ rows.T >= 0.9)}
+    hits = sum(len(found.get(q, set()) & near) for q, near in wanted.items())
+    assert hits >= 0.97 * sum(map(len, wanted.values())) and widths[-1] >= 2
