@@ -114,11 +114,10 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeModel:
     sizes = np.array([len(r) for r in rows], dtype=np.int64)
     ids = np.concatenate([*rows, np.zeros(0, np.int32)])
     owner = np.repeat(np.arange(len(rows)), sizes)
-    used, ids, met = np.unique(ids, return_inverse=True, return_counts=True)
     # The penalty outweighs whatever rarer features could say.
-    common = met > EVIDENCE
+    common = np.bincount(ids, minlength=BUCKETS) > EVIDENCE
     owner, ids = owner[common[ids]], (np.cumsum(common) - 1)[ids[common[ids]]]
-    used = used[common]
+    used = np.flatnonzero(common)
     shares = np.array([(np.sum(grades <= k) + 1) / (n + 2) for k in range(levels - 1)])
     cuts = np.maximum.accumulate(np.log(shares / (1 - shares)))
     weights, past, past_cuts = np.zeros(len(used)), np.full(len(used), 1e-12), 1e-12
