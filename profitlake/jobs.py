@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from profitlake.operators import (dimensions, facts, graph, layout, numbering, quality, rebuild, sketches,
                                   versions)
-from profitlake.plans import (affinity, customers, lookups, mart, models, pricing, profitability, restatements,
-                              returns, views)
+from profitlake.plans import (affinity, customers, first_load, lookups, mart, models, pricing, profitability,
+                              restatements, returns, views)
 from profitlake.schemas import FACT
 from profitlake.session import ensure_checkpoint_dir, scratch_path
 from profitlake.sources import csv_export, landing, overlaps, reports, staging
@@ -221,6 +221,12 @@ def warehouse_rebuild(spark: SparkSession, folder: str, out_dir: str | None = No
     return rebuild.labelled_facts(rebuild.read_warehouse(spark, root))
 
 
+def warehouse_first_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Set up the typed tables, fill them from the exports and publish the views; return the labelled facts."""
+    first_load.first_load(Warehouse(spark, folder).report_files, out_dir or scratch_path(spark, "first-load"))
+    return rebuild.labelled_facts(first_load.warehouse_tables(spark))
+
+
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NOT NULL violations per checked warehouse column."""
     return quality.null_violations(_base(Warehouse(spark, folder)))

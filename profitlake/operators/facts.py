@@ -251,11 +251,14 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
     top = store._top_sales_id()
     load = load_facts(rows, customers, items, top, loaded_at, need_invoice)
     tables = {**dims, "fact_sales_profitability": load.facts}
+    before = {"dim_customer": store.dim_customer(), "dim_item": store.dim_item(), "dim_date": store.dim_date()}
+    keys_checked = {"dim_customer": ["customer_id", "cust_code"], "dim_item": ["item_id", "item_code"],
+                    "dim_date": ["date_key"], "fact_sales_profitability": ["sales_id"]}
     quality.require_clean({
         "null_violations": quality.null_violations(tables),
-        "key_violations": quality.key_violations(tables, {
-            "dim_customer": ["customer_id", "cust_code"], "dim_item": ["item_id", "item_code"],
-            "dim_date": ["date_key"], "fact_sales_profitability": ["sales_id"]}),
+        # Keys that were repeated before don't stop new lines; key_violations reports them.
+        "key_violations": quality.key_violations(tables, keys_checked).join(
+            quality.key_violations(before, keys_checked), ["table_name", "key_column", "key_value"], "left_anti"),
         "orphan_facts": quality.orphan_facts(load.facts, dims),
     })
 

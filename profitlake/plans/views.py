@@ -19,8 +19,9 @@ SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_item": DIM_ITEM, "dim_date": DIM_D
 
 MONTH_KEY = T.StructField("month_key", T.IntegerType())
 
+STAGED_LINES = "staging.staged_lines"
 SOURCE_TABLES = {
-    "staging.staged_lines": "staged_lines",
+    STAGED_LINES: "staged_lines",
     "warehouse.dim_customer": "dim_customer",
     "warehouse.dim_item": "dim_item",
     "warehouse.dim_date": "dim_date",
@@ -55,10 +56,10 @@ _IMPORTANT = f"""
     GROUP BY customer_id HAVING sum(sales_amount) >= 3000"""
 
 VIEWS = {
-    "vw_staging_customer_item_profitability": """
+    "vw_staging_customer_item_profitability": f"""
         SELECT cust_code, customer_name, item_code, item_description, invoice_date, invoice_no,
                quantity, price, cost, profit, margin, source_file, created_at
-        FROM staging.staged_lines""",
+        FROM {STAGED_LINES}""",
     "vw_executive_summary": f"""
         SELECT sum(CASE WHEN full_date = current_date() THEN sales_amount END) AS sales_today,
                sum(CASE WHEN full_date >= trunc(current_date(), 'week') THEN sales_amount END) AS sales_wtd,
@@ -145,7 +146,7 @@ def create_warehouse(spark: SparkSession, root: str) -> list[str]:
     return list(TYPED_TABLES)
 
 
-def _forget(spark: SparkSession, name: str) -> None:
+def forget(spark: SparkSession, name: str) -> None:
     """Take a view or an external table, whose files stay, out of the catalog.
 
     A managed table would lose its data and raises ``OtherTable``.
@@ -162,7 +163,7 @@ def register_tables(spark: SparkSession, folder: str, catalog_root: str) -> None
     for ns in ("staging", "warehouse", "mart"):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{catalog_root}/{ns}.db'")
     for qualified, name in SOURCE_TABLES.items():
-        _forget(spark, qualified)
+        forget(spark, qualified)
         location = f"{folder.rstrip('/')}/{name}.parquet"
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
 
@@ -181,17 +182,20 @@ def register_loads(spark: SparkSession, folder: str, store: WarehouseStore) -> N
             paths = [f"{folder.rstrip('/')}/{name}.parquet", *paths]
         # A load without rows wrote no file that could be read.
         filled = [p for p in paths if spark.read.schema(SCHEMAS[name]).parquet(p).head(1)]
-        _forget(spark, f"warehouse.{name}")
+        forget(spark, f"warehouse.{name}")
         spark.sql(f"CREATE VIEW warehouse.{name} AS "
                   + " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`"
                                        for p in filled or paths[:1]))
 
 
-def publish_views(spark: SparkSession) -> list[str]:
-    """Create or replace every mart view; return their qualified names."""
+def publish_views(spark: SparkSession, staged: str = STAGED_LINES) -> list[str]:
+    """Create or replace every mart view; return their qualified names.
+
+    ``staged`` names the table with the staged lines.
+    """
     names = []
     for name, body in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW mart.{name} AS {body}")
+        spark.sql(f"CREATE OR REPLACE VIEW mart.{name} AS {body.replace(STAGED_LINES, staged)}")
         names.append(f"mart.{name}")
     return names
 
