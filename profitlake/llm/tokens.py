@@ -25,17 +25,24 @@ class _SpaceAtEdge(Exception):
     """A piece begins or ends with white space, so its text is not cut here."""
 
 
+#: Stands for a letter that is not one word, in what the model sees.
+_NOT_A_WORD = "\uffff"
+
+
 class _Letters(dict):
-    """letter -> what the model sees of it, after normalising and splitting; "" if not one word."""
+    """Code point -> what the model sees of the letter, after normalising and splitting."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.normal, self.split = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def __missing__(self, letters: str) -> str:
+    def shown(self, letters: str) -> str:
         text = self.normal.normalize_str(letters) if self.normal else letters
         words = self.split.pre_tokenize_str(text)
-        self[letters] = found = words[0][0] if len(words) == 1 else ""
+        return words[0][0] if len(words) == 1 else _NOT_A_WORD
+
+    def __missing__(self, code: int) -> str:
+        self[code] = found = self.shown(chr(code))
         return found
 
 
@@ -47,7 +54,7 @@ class _Pieces(dict):
         self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
         self.line_starts = self if line_starts is None else line_starts
         self.letters = _Letters(tokenizer)
-        self.shown_before = self.letters[before + "a"].removesuffix(self.letters["a"])
+        self.shown_before = self.letters.shown(before + "a").removesuffix(self.letters.shown("a"))
         self.newline = self.encode("\n")
 
     def encode(self, text: str) -> bytes:
@@ -56,10 +63,10 @@ class _Pieces(dict):
 
     def word(self, piece: str) -> bytes:
         """Ids of a piece of letters, which is one word, straight from the model."""
-        shown = [self.letters[letter] for letter in piece]
-        if "" in shown or not is_normalized("NFC", piece):
+        shown = piece.translate(self.letters)
+        if _NOT_A_WORD in shown or not is_normalized("NFC", piece):
             return self.encode(self.before + piece)
-        ids = [token.id for token in self.model.tokenize(self.shown_before + "".join(shown))]
+        ids = [token.id for token in self.model.tokenize(self.shown_before + shown)]
         return struct.pack(f"<{len(ids)}H", *ids)
 
     def __missing__(self, piece: str) -> bytes:
