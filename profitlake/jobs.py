@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from profitlake.operators import (dimensions, facts, graph, layout, numbering, quality, rebuild, sketches,
                                   versions)
 from profitlake.plans import (affinity, customers, first_load, lookups, mart, models, pricing, profitability,
-                              restatements, returns, views)
+                              restatements, returns, running_totals, views)
 from profitlake.schemas import FACT
 from profitlake.session import ensure_checkpoint_dir, scratch_path
 from profitlake.sources import csv_export, landing, overlaps, reports, staging
@@ -350,6 +350,14 @@ def sales_restatements(spark: SparkSession, folder: str, first: str = "2021-01-3
     return restatements.sales_restatements(Warehouse(spark, folder).staged_lines, first, last)
 
 
+def report_totals_update(spark: SparkSession, folder: str, since: str = BATCH_SINCE,
+                         out_dir: str | None = None) -> DataFrame:
+    """Sales to date and lost customers after every load: history first, then the batch since ``since``."""
+    staged, root = Warehouse(spark, folder).staged_lines, out_dir or scratch_path(spark, "report-totals")
+    running_totals.update_totals(staged.where(F.col("created_at") < F.lit(since).cast("timestamp")), root)
+    return running_totals.update_totals(staged, root)
+
+
 def customer_price_level(spark: SparkSession, folder: str, from_date: str = PERIOD_START,
                          to_date: str = PERIOD_END) -> DataFrame:
     """What each customer paid against the typical prices of the same items and months."""
