@@ -83,13 +83,15 @@ class ReportLayout:
     ``fields`` holds (name, 1-based start, length); a length of ``None`` runs
     to the end of the line.  ``banners`` are the prefixes that mark page
     headers, column titles and the report total, tested on the stripped line.
-    The line that starts with ``total_prefix`` ends with the sum of all amounts.
+    The line that starts with ``total_prefix`` ends with the sum of all amounts;
+    lines that start with ``title_prefix`` hold the column titles.
     """
 
     fields: tuple[tuple[str, int, int | None], ...]
     banners: tuple[str, ...]
     preview_chars: int = 120
     total_prefix: str = "Rpt Total:"
+    title_prefix: str = "Cust Code"
     date_fields: tuple[str, ...] = ("invoice_date",)
     number_fields: tuple[str, ...] = field(default=tuple(MEASURE_FIELDS))
 

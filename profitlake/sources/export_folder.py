@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from profitlake.operators import versions
 from profitlake.schemas import PROFITABILITY_REPORT, ReportLayout
 from profitlake.session import scratch_path, share_library
-from profitlake.sources import csv_export, reports
+from profitlake.sources import csv_export, layouts, reports
 
 #: Encoding and byte-order mark -> the bytes of a line feed and of a carriage return.
 ENCODINGS = {"UTF-16LE": (b"\xff\xfe", b"\n\0", b"\r\0"), "UTF-16BE": (b"\xfe\xff", b"\0\n", b"\0\r")}
@@ -146,23 +146,27 @@ def read_export_lines(spark: SparkSession, exports: dict[str | None, list[str]])
 
 @dataclass
 class FolderIngest:
-    """What one run over a folder left: typed lines, rejects, and an account of every file."""
+    """What one run over a folder left: typed lines, rejects, an account of every file, and the layout used."""
 
     accepted: DataFrame
     rejected: DataFrame
     summary: DataFrame
+    layout: ReportLayout
 
 
 def ingest_folder(spark: SparkSession, folder: str, csv_path: str, out_dir: str | None = None,
-                  layout: ReportLayout = PROFITABILITY_REPORT) -> FolderIngest:
+                  layout: ReportLayout | None = PROFITABILITY_REPORT) -> FolderIngest:
     """Parse all exports below ``folder`` into the normalized CSV at ``csv_path``.
 
     The CSV replaces what the path held.  All lines are stored as a new version
     below ``out_dir`` with their status, so each is parsed once; the summary has a
-    row for each file, unreadable ones included.
+    row for each file, unreadable ones included.  Without a ``layout``, the columns
+    are found from the exports, which must then share one.
     """
     exports = find_exports(spark, folder)
-    parsed = reports.classify_lines(read_export_lines(spark, exports), layout)
+    lines = read_export_lines(spark, exports)
+    layout = layout or layouts.find_layout(lines)
+    parsed = reports.classify_lines(lines, layout)
     path = versions.write_version(parsed, out_dir or scratch_path(spark, "parsed-exports"), ["status"])
     classified = spark.read.schema(parsed.schema).parquet(path)
     accepted = reports.accepted_lines(classified)
@@ -177,4 +181,4 @@ def ingest_folder(spark: SparkSession, folder: str, csv_path: str, out_dir: str
         "source_path", reports.base_name(F.col("source_path")).alias("source_file"), "readable",
         *(F.when(F.col("readable"), F.coalesce(c, F.lit(0))).alias(c)
           for c in ("skipped", "accepted", "rejected")))
-    return FolderIngest(accepted, reports.rejected_lines(classified, layout), summary)
+    return FolderIngest(accepted, reports.rejected_lines(classified, layout), summary, layout)
