@@ -18,7 +18,7 @@ def write_blocks(blocks: DataFrame, column: str, path: str, separator: bytes) ->
      .write.option("lineSep", separator.decode("ascii")).text(path))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """(path, content) of every file that ``write_blocks`` wrote under ``path``."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+def read_files(spark: SparkSession, path: str, names: str = "part-*") -> DataFrame:
+    """(path, content) of the files under ``path``; by default those that ``write_blocks`` wrote."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", names).load(path)
             .select("path", "content"))

@@ -6,9 +6,11 @@ Empty skippable frames may stand between records.
 
 Pages with equal content are stored once: the page with the largest id is a
 ``response`` record with the content, the others are ``revisit`` records that
-refer to it and hold only its HTTP headers.  The reader checks each record's
-headers, its lengths and, for responses, the SHA-1 digest of the content, and
-raises on the first that is wrong.
+refer to it and hold only its HTTP headers.
+
+Archives from elsewhere are read too: any record type and id, and a dictionary that
+is itself compressed.  The reader checks each record's headers, its lengths and the
+SHA-1 digest of its content where one is stated, and raises on the first that is wrong.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from profitlake.session import ensure_checkpoint_dir, scratch_path
 DICTIONARY_MAGIC = 0x184D2A5D
 GAP = struct.pack("<II", 0x184D2A50, 0)
 FRAME_MAGIC = 0xFD2FB528
+RECORD_TYPES = {"warcinfo", "response", "resource", "request", "metadata", "revisit", "conversion", "continuation"}
 #: The dictionary is made of the first bytes of the first records of a file.
 DICTIONARY_RECORDS, DICTIONARY_BYTES_EACH = 32, 2048
 PAGE_ID = "urn:page:"
@@ -63,48 +66,77 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _headers(lines: bytes) -> tuple[str, dict[str, str]]:
-    first, *fields = lines.decode().split("\r\n")
-    found = {}
-    for field in fields:
-        name, colon, value = field.partition(":")
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name; a line that starts with white space continues the one before."""
+    found, name = {}, None
+    for line in lines:
+        text = line.decode("utf-8", "replace")
+        if name and text[:1] in (" ", "\t"):
+            found[name] += f" {text.strip()}"
+            continue
+        name, colon, value = text.partition(":")
         if not colon:
-            raise WarcError(f"header without a colon: {field[:80]!r}")
-        found[name.strip().lower()] = value.strip()
-    return first, found
+            raise WarcError(f"header without a colon: {text[:80]!r}")
+        name = name.strip().lower()
+        found[name] = value.strip()
+    return found
+
 
+def _page_id(uri: str | None) -> int | None:
+    """The page that a record id of this library's own archives stands for."""
+    match = re.fullmatch(rf"<{PAGE_ID}(-?\d+)>", uri or "")
+    return int(match[1]) if match else None
 
-def _page_id(uri: str) -> int | None:
-    match = re.fullmatch(rf"<{PAGE_ID}(-?\d*)>", uri)
-    if not match:
-        raise WarcError(f"unknown record id {uri[:80]!r}")
-    return int(match[1]) if match[1] else None
+
+def _check_digest(name: str, stated: str | None, content: bytes) -> None:
+    if stated and stated.lower().startswith("sha1:") and stated[5:].upper() != _digest(content):
+        raise WarcError(f"content of {name} does not match its digest")
 
 
 def parse_record(record: bytes) -> dict:
-    """Check one record and return its page_id, type, reference, digest and payload."""
+    """Check one record and return its ids, type, reference, digest and payload.
+
+    The payload of an HTTP response or request is its body, that of other records the
+    whole block.  ``payload_bytes`` of a revisit is the length its HTTP headers state,
+    NULL without one.  Bodies sent in chunks or cut off by the crawler are taken as
+    they are, since their stated length and digest may mean the whole content.
+    """
     head, blank, rest = record.partition(b"\r\n\r\n")
-    version, fields = _headers(head)
-    if not version.startswith("WARC/") or not blank:
+    version, *lines = head.split(b"\r\n")
+    if not version.startswith(b"WARC/") or not blank:
         raise WarcError("record does not start with WARC headers")
+    fields = _fields(lines)
     try:
-        length, kind = int(fields["content-length"]), fields["warc-type"]
-        digest, record_id = fields["warc-payload-digest"], fields["warc-record-id"]
+        length, kind, record_id = int(fields["content-length"]), fields["warc-type"], fields["warc-record-id"]
     except (KeyError, ValueError) as error:
         raise WarcError(f"missing or malformed header: {error}") from error
+    if kind not in RECORD_TYPES:
+        raise WarcError(f"record {record_id} has the unknown type {kind[:80]!r}")
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise WarcError(f"record {record_id} does not have the {length} bytes it states")
-    status, blank, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(_headers(status)[1].get("content-length", -1))
-    if kind == "response":
-        if len(payload) != size or digest != f"sha1:{_digest(payload)}":
-            raise WarcError(f"payload of {record_id} does not match its length or digest")
-    elif kind != "revisit" or payload or "warc-refers-to" not in fields:
-        raise WarcError(f"record {record_id} is neither a response nor a revisit")
+    block, http = rest[:length], {}
+    _check_digest(record_id, fields.get("warc-block-digest"), block)
+    payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        status, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(status.rstrip(b"\r\n").split(b"\r\n")[1:])
+    stated, digest = http.get("content-length", ""), fields.get("warc-payload-digest")
+    size = int(stated) if stated.isdecimal() else None
+    if kind == "revisit":
+        if not {"warc-refers-to", "warc-refers-to-target-uri"} & fields.keys():
+            raise WarcError(f"revisit {record_id} does not say what it refers to")
+    else:
+        if "transfer-encoding" not in http and "warc-truncated" not in fields:
+            if kind == "response" and size not in (None, len(payload)):
+                raise WarcError(f"payload of {record_id} does not have the {size} bytes it states")
+            _check_digest(record_id, digest, payload)
+        size = len(payload)
     return {"page_id": _page_id(record_id), "payload_bytes": size,
-            "payload_digest": digest.removeprefix("sha1:"), "record_type": kind,
-            "refers_to": _page_id(fields["warc-refers-to"]) if kind == "revisit" else None,
-            "url": fields.get("warc-target-uri"), "payload": payload}
+            "payload_digest": digest and digest.removeprefix("sha1:"), "record_type": kind,
+            "refers_to": _page_id(fields.get("warc-refers-to")), "url": fields.get("warc-target-uri"),
+            "record_id": record_id.strip("<>"),
+            "refers_to_id": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+            "payload": payload}
 
 
 def _frame_end(data: memoryview, at: int) -> int:
@@ -128,14 +160,16 @@ def records(archive: bytes) -> Iterator[dict]:
             raise WarcError("archive is cut off between records")
         magic, size = struct.unpack_from("<II", data, at)
         if magic == DICTIONARY_MAGIC and at == 0:
-            reader = zstandard.ZstdDecompressor(
-                dict_data=zstandard.ZstdCompressionDict(bytes(data[8:8 + size])))
+            shared = bytes(data[8:8 + size])
+            if shared.startswith(struct.pack("<I", FRAME_MAGIC)):
+                shared = zstandard.ZstdDecompressor().decompressobj().decompress(shared)
+            reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared))
             at += 8 + size
         elif magic & ~0xF == 0x184D2A50 and at + 8 + size <= len(data):
             at += 8 + size
         elif magic == FRAME_MAGIC and reader:
             end = _frame_end(data, at)
-            yield parse_record(reader.decompress(data[at:end]))
+            yield parse_record(reader.decompressobj().decompress(data[at:end]))
             at = end
         else:
             raise WarcError(f"no frame or no dictionary at byte {at}")
@@ -180,10 +214,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all archives under ``path``, with their payload and url."""
+    """Records of all archives under ``path``, whatever their file names.
+
+    ``page_id`` and ``refers_to`` are NULL where a record's id names no page;
+    ``record_id`` and ``refers_to_id`` hold the ids as written.
+    """
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())])
+                        ("refers_to", pa.int64()), ("url", pa.string()), ("record_id", pa.string()),
+                        ("refers_to_id", pa.string()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,9 +236,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return read_files(spark, path).mapInArrow(
+    return read_files(spark, path, "*").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
-              "refers_to long, url string, payload binary")
+              "refers_to long, url string, record_id string, refers_to_id string, payload binary")
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
@@ -209,4 +248,5 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """
     path = scratch_path(pages.sparkSession, "warc")
     write_archives(pages, path)
-    return read_archives(pages.sparkSession, path).drop("url", "payload")
+    return read_archives(pages.sparkSession, path).drop(
+        "url", "record_id", "refers_to_id", "payload")

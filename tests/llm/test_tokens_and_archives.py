@@ -151,3 +151,37 @@ def test_archives_with_wrong_records_are_refused():
             warc.parse_record(bad)
     with pytest.raises(warc.WarcError):  # a record before any dictionary
         list(warc.records(zstandard.compress(good)))
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    # Made-up records as a crawler writes them, with a trained and compressed dictionary.
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Date: 2020-01-01T00:00:00Z", *fields,
+                f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http, ids = "Content-Type: application/http; msgtype=response", [f"<urn:uuid:{n}>" for n in range(5)]
+    body = b"<p>made up</p>"
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    made = [record("warcinfo", b"software: made up\r\n", f"WARC-Record-ID: {ids[0]}"),
+            record("request", b"GET / HTTP/1.1\r\nHost: x.test\r\n\r\n", f"WARC-Record-ID: {ids[1]}", http),
+            record("response", b"HTTP/1.1 200 OK\r\nX-Long: a\r\n b\r\n\r\n" + body, f"WARC-Record-ID: {ids[2]}",
+                   http, f"WARC-Payload-Digest: sha1:{digest}"),
+            record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n0\r\n\r\n",
+                   f"WARC-Record-ID: {ids[3]}", http, f"WARC-Payload-Digest: sha1:{digest}"),
+            record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", f"WARC-Record-ID: {ids[4]}", http,
+                   f"WARC-Refers-To: {ids[2]}")]
+    samples = [record("metadata", f"sample {n} {n * n}".encode() * 9, f"WARC-Record-ID: {n}") for n in range(300)]
+    shared = zstandard.train_dictionary(4096, samples)
+    packed = zstandard.compress(shared.as_bytes())
+    writer = zstandard.ZstdCompressor(dict_data=shared, write_content_size=False)
+    (tmp_path / "crawl-0001.warc.zst").write_bytes(
+        (0x184D2A5D).to_bytes(4, "little") + len(packed).to_bytes(4, "little") + packed
+        + b"".join(map(writer.compress, made)))
+    got = {r.record_id: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert [got[i.strip("<>")].record_type for i in ids] == ["warcinfo", "request", "response", "response", "revisit"]
+    assert got["urn:uuid:2"].payload == body and got["urn:uuid:2"].payload_digest == digest
+    assert got["urn:uuid:3"].payload.startswith(b"2\r\nab") and got["urn:uuid:0"].payload.startswith(b"software")
+    assert got["urn:uuid:4"].refers_to_id == "urn:uuid:2" and got["urn:uuid:4"].payload_bytes is None
+    with pytest.raises(warc.WarcError, match="digest"):
+        warc.parse_record(made[2].replace(b"made up", b"mad3 up"))
