@@ -267,6 +267,13 @@ def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.staging_fact_reconciliation(w.staged_lines, w.fact)
 
 
+def export_invoice_check(spark: SparkSession, folder: str, until: str = BATCH_SINCE) -> DataFrame:
+    """Invoices missing, loaded twice or with other amounts, against the exports written before ``until``."""
+    w = Warehouse(spark, folder)
+    files = w.report_files.where(F.col("modified_at") < F.lit(until).cast("timestamp"))
+    return quality.export_invoice_check(files, reports.parse_reports(files), w.fact)
+
+
 def measure_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Fact lines whose amount, profit or margin disagree with the other measures."""
     return quality.measure_consistency(Warehouse(spark, folder).fact)
@@ -461,6 +468,12 @@ def customer_rfm(spark: SparkSession, folder: str, as_of: str = CLOSE_DATE) -> D
     return customers.customer_rfm(w.fact, w.dim_date, as_of)
 
 
+def customer_win_backs(spark: SparkSession, folder: str, until: str = CLOSE_DATE) -> DataFrame:
+    """Each time an important customer was lost, whether they came back and what they spent then."""
+    w = Warehouse(spark, folder)
+    return customers.customer_win_backs(w.fact, w.dim_date, until)
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention of first-purchase cohorts."""
     w = Warehouse(spark, folder)

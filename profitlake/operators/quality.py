@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from profitlake.functions.calendar import utc_date, utc_text
 from profitlake.functions.joins import broadcast_if_small
+from profitlake.schemas import TOTAL
 
 # NOT NULL columns of the warehouse tables.
 NOT_NULL = {
@@ -158,6 +159,32 @@ def staging_fact_reconciliation(staged: DataFrame, fact: DataFrame) -> DataFrame
         "fact_amount")
 
 
+def export_invoice_check(files: DataFrame, classified: DataFrame, fact: DataFrame) -> DataFrame:
+    """Invoices whose lines or amount in the warehouse differ from the latest export that prints them.
+
+    ``classified`` holds the parsed lines of ``files``.  A rejected line is printed too, but
+    its amount can't be trusted, so its invoice has no ``printed_amount`` and only lines are
+    compared.  Invoices that no export prints give no row.
+    """
+    written = broadcast_if_small(files.groupBy(F.col("path").alias("source_path"))
+                                 .agg(F.max("modified_at").alias("modified_at")))
+    amount = F.when(F.count_if(F.col("status") == "rejected") == 0, F.sum("amount"))
+    printed = (classified.where((F.col("status") != "skipped") & F.col("invoice_no").isNotNull())
+               .groupBy("invoice_no", "source_path")
+               .agg(F.count(F.lit(1)).alias("printed_lines"), amount.cast(TOTAL).alias("printed_amount"))
+               .join(written, "source_path")
+               .groupBy("invoice_no")
+               .agg(F.max_by(F.struct("source_path", "printed_lines", "printed_amount"),
+                             F.struct("modified_at", "source_path")).alias("latest"))
+               .select("invoice_no", "latest.*"))
+    loaded = fact.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("loaded_lines"),
+                                            F.sum("sales_amount").cast(TOTAL).alias("loaded_amount"))
+    return (printed.join(loaded, "invoice_no", "left")
+            .withColumn("loaded_lines", F.coalesce("loaded_lines", F.lit(0)).cast("long"))
+            .where((F.col("printed_lines") != F.col("loaded_lines"))
+                   | (F.col("printed_amount") != F.col("loaded_amount"))))
+
+
 def measure_consistency(fact: DataFrame) -> DataFrame:
     """(sales_id, rule) for lines whose measures disagree, in exact decimals.
 

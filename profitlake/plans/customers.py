@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from profitlake.plans.mart import DAYS, IDLE_DAYS, MIN_SALES
 from profitlake.plans.star import customers, dated_lines, to_date
 from profitlake.schemas import TOTAL
 
@@ -178,3 +179,31 @@ def customer_margin_drift(fact, dim_date, months: int = 6, min_history: int = 3,
             .select("customer_id", "item_id", "month", F.col("sales").cast(TOTAL).alias("sales"),
                     "margin_pct", "norm_margin_pct",
                     (F.col("norm_margin_pct") - F.col("margin_pct")).alias("drop_points")))
+
+
+def customer_win_backs(fact, dim_date, until, days: int = DAYS, min_sales=MIN_SALES, idle_days: int = IDLE_DAYS):
+    """Each time an important customer was lost: when they came back, and their sales before and after.
+
+    A customer is lost at an order day that no other follows within ``idle_days`` + 1 days,
+    if they are important on the last of these.  ``sales_before`` and ``sales_after`` cover
+    ``days`` days, up to the last order and from the return on; the latter is NULL where
+    those days end after ``until``.
+    """
+    until, day = to_date(until), F.col("full_date")
+    daily = (dated_lines(fact, dim_date, ["customer_id", "sales_amount"], until=until)
+             .groupBy("customer_id", "full_date").agg(F.sum("sales_amount").alias("sales")))
+    order = Window.partitionBy("customer_id").orderBy(F.unix_date("full_date"))
+
+    def sales(first: int, last: int):
+        return F.sum("sales").over(order.rangeBetween(first, last)).cast(TOTAL)
+
+    return (daily.withColumns({"return_date": F.lead("full_date").over(order),
+                               "recent": sales(idle_days + 1 - days, 0),
+                               "sales_before": sales(1 - days, 0), "sales_from": sales(0, days - 1)})
+            .withColumn("sales_after", F.lead("sales_from").over(order))
+            .where((F.date_add(day, idle_days + 1) <= F.lit(until)) & (F.col("recent") >= F.lit(min_sales))
+                   & (F.col("return_date").isNull() | (F.datediff("return_date", day) > idle_days + 1)))
+            .select("customer_id", day.alias("last_order_date"), "return_date",
+                    F.datediff("return_date", day).alias("days_away"), "sales_before",
+                    F.when(F.date_add("return_date", days - 1) <= F.lit(until), F.col("sales_after"))
+                    .alias("sales_after")))

@@ -18,7 +18,7 @@ WITH_SQL = {
         "customer_cohort_retention", "new_customers_by_month", "customer_lifetime_summary",
         "purchase_gap_overdue", "price_changes", "invoice_lookup", "customer_item_history",
         "credits_matched_to_sales", "sales_restatements", "customer_price_level",
-        "report_totals_update",
+        "report_totals_update", "customer_win_backs",
         "item_pair_affinity", "executive_summary_series", "lost_customers_by_month",
     ],
     "profitlake.operators": [
