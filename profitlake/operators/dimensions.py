@@ -36,11 +36,12 @@ CUSTOMER = DimensionSpec("customer_id", "cust_code", "customer_name")
 ITEM = DimensionSpec("item_id", "item_code", "item_description")
 
 
-def proposed_labels(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per code, the label an upsert keeps, and how many distinct labels it saw."""
+def proposed_labels(staged: DataFrame, spec: DimensionSpec, by_load: bool = False) -> DataFrame:
+    """Per code, the label an upsert keeps; with ``by_load``, one of the latest load that has any."""
+    order = ["created_at", "invoice_date"] if by_load else ["invoice_date"]
     cands = staged.where(F.col(spec.code).isNotNull() & F.col(spec.label).isNotNull())
     return cands.groupBy(spec.code).agg(
-        F.max(F.struct("invoice_date", spec.label)).getField(spec.label).alias("proposed"))
+        F.max(F.struct(*order, spec.label)).getField(spec.label).alias("proposed"))
 
 
 def one_row_per_code(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -53,7 +54,7 @@ def one_row_per_code(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def upsert_dimension(dim: DataFrame, staged: DataFrame, spec: DimensionSpec,
-                     loaded_at=None, strict: bool = False) -> DataFrame:
+                     loaded_at=None, strict: bool = False, by_load: bool = False) -> DataFrame:
     """The dimension after a type-1 upsert from staged lines.
 
     With ``strict=True`` a code proposed under two different labels in the
@@ -68,7 +69,7 @@ def upsert_dimension(dim: DataFrame, staged: DataFrame, spec: DimensionSpec,
         if conflicts:
             raise ValueError(f"{spec.code} {conflicts[0][0]!r} has several {spec.label} values")
     current = one_row_per_code(dim, spec)
-    proposals = proposed_labels(staged, spec)
+    proposals = proposed_labels(staged, spec, by_load)
     top = dim.agg(F.max(spec.id)).first()[0] or 0
     merged = current.join(proposals, spec.code, "full")
     is_new = F.col(spec.id).isNull()

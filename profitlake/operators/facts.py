@@ -158,7 +158,7 @@ class WarehouseStore:
         return base if loaded is None else base.unionByName(loaded.select(*FACT_COLUMNS))
 
     def loads(self) -> DataFrame:
-        """The latest record of every batch: newest line, counts and highest fact id."""
+        """The latest records of every batch, one for each load in it: newest line, counts and highest fact id."""
         found = versions.read_latest_per_key(self.spark, f"{self.root}/loads", "batch_id",
                                              LOAD_RECORD)
         return found if found is not None else self.spark.createDataFrame([], LOAD_RECORD)
@@ -225,7 +225,7 @@ def warehouse_load(store: WarehouseStore, staged: DataFrame, since, until=None,
 
 def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=None,
                strict_names: bool = False, turn: str | None = None,
-               need_invoice: bool = True) -> LoadReport:
+               need_invoice: bool = True, by_load: bool = False) -> LoadReport:
     """Load one batch of staged rows, and lines dropped before it, into the warehouse.
 
     Dimensions are upserted and dates added from the batch, and its facts are
@@ -237,15 +237,20 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
     The counts returned and recorded include the lines taken over from earlier
     loads.  ``turn`` orders loads among those that hand on dropped lines; by default it
     is the batch name.  Repeating a load starts from the same dropped lines.
+
+    With ``by_load`` the batch holds several staging loads, each with its own
+    ``created_at``.  The warehouse then is as after loading them in that order, and each
+    has a record of its own; lines taken over count for the first of them.
     """
     spark, turn = store.spark, turn or batch
     ensure_checkpoint_dir(spark)
     rows = rows.select(*[f.name for f in STAGING.fields])
     waiting = store.dropped_before(turn)
+    first = rows.agg(F.min("created_at").alias("first")) if by_load else None
     rows = (rows if waiting is None else rows.unionByName(waiting.drop("reason"))).checkpoint()
     customers = dimensions.upsert_customers(store.dim_customer(), rows, loaded_at=loaded_at,
-                                            strict=strict_names).checkpoint()
-    items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at).checkpoint()
+                                            strict=strict_names, by_load=by_load).checkpoint()
+    items = dimensions.upsert_items(store.dim_item(), rows, loaded_at=loaded_at, by_load=by_load).checkpoint()
     dates = dimensions.extend_dates(store.dim_date(), rows).checkpoint()
     dims = {"dim_customer": customers, "dim_item": items, "dim_date": dates}
     top = store._top_sales_id()
@@ -264,13 +269,15 @@ def load_batch(store: WarehouseStore, rows: DataFrame, batch: str, loaded_at=Non
 
     staged_n = rows.count()
     found = load.facts.agg(F.max("sales_id")).first()[0]
-    record = rows.agg(F.max("created_at").alias("newest_line")).select(
-        "newest_line", F.lit(staged_n).cast("long").alias("staged"),
-        F.lit(staged_n - load.dropped).cast("long").alias("loaded"),
-        F.lit(load.dropped).cast("long").alias("dropped"),
-        F.lit(found or top).cast("long").alias("top_sales_id"))
-    dropped = (quality.with_load_reason(rows, customers, items, need_invoice=True)
-               .where(F.col("reason").isNotNull()))
+    judged = quality.with_load_reason(rows, customers, items, need_invoice=True)
+    grouped = (judged.crossJoin(F.broadcast(first)).groupBy(F.greatest("created_at", "first").alias("load"))
+               if by_load else judged.groupBy())
+    record = grouped.agg(
+        F.max("created_at").alias("newest_line"), F.count(F.lit(1)).alias("staged"),
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("dropped"),
+        F.lit(found or top).cast("long").alias("top_sales_id")).drop("load")
+    dropped = judged.where(F.col("reason").isNotNull())
     can_wait = F.col("reason").isin(*LIFTED)
     run = versions.new_run_id()
     for name, df in dims.items():

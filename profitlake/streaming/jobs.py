@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profitlake.operators import facts
+from profitlake.operators import facts, quality
 from profitlake.schemas import PROFITABILITY_REPORT, STAGING, ReportLayout
 from profitlake.sources import reports
 from profitlake.streaming import sinks
@@ -110,11 +110,12 @@ def start_fact_append(staged: DataFrame, store: facts.WarehouseStore, checkpoint
                       since, available_now=True):
     """Load each staging load (one ``created_at``) into the warehouse, in order.
 
-    A micro-batch may hold several loads; they are loaded one after another
-    in load-time order, dimensions before facts.  A load may also span several
-    micro-batches, so its part in each is a batch of its own.  A replayed
-    micro-batch replaces exactly the facts it wrote, so each line lands once.
-    ``store.loads()`` has the counts of every batch.
+    A micro-batch may hold many loads; they are taken in one pass that leaves the
+    warehouse as loading them one after another would, dimensions before facts.
+    If one breaks a rule, those before it are loaded and the stream stops.  A load
+    may also span several micro-batches.  A replayed micro-batch replaces exactly
+    the facts it wrote, so each line lands once.  ``store.loads()`` has the counts
+    of every load, by its part in each micro-batch.
     """
     rows = staged.where(F.col("created_at") >= facts._since_literal(since))
 
@@ -123,10 +124,26 @@ def start_fact_append(staged: DataFrame, store: facts.WarehouseStore, checkpoint
         try:
             loads = [r[0] for r in batch.select("created_at").distinct()
                      .orderBy("created_at").collect()]
-            for load_time in loads:
-                name = facts.batch_name(load_time)
-                facts.load_batch(store, batch.where(F.col("created_at") == F.lit(load_time)),
-                                 f"{name}e{epoch_id}", turn=f"s{epoch_id:012d}{name}")
+            if not loads:
+                return
+            name = facts.batch_name(loads[0])
+
+            def load_first(n: int) -> None:
+                facts.load_batch(store, batch.where(F.col("created_at") <= F.lit(loads[n - 1])),
+                                 f"{name}e{epoch_id}", turn=f"s{epoch_id:012d}{name}", by_load=True)
+
+            try:
+                load_first(len(loads))
+            except quality.ConstraintViolation:
+                good, bad = 0, len(loads)
+                while bad - good > 1:
+                    middle = (good + bad) // 2
+                    try:
+                        load_first(middle)
+                        good = middle
+                    except quality.ConstraintViolation:
+                        bad = middle
+                raise
         finally:
             batch.unpersist()
 

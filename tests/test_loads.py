@@ -208,3 +208,36 @@ def test_one_load_in_many_files_streams_in_once(spark, store, tmp_path):
     drain()
     got = sorted(r.invoice_no for r in store.fact().collect())
     assert got == ["0", "1", "2", "3", "90", "92"]
+
+
+def test_many_loads_at_once_are_taken_in_one_pass(spark, store, tmp_path):
+    from profitlake.operators import versions
+    from profitlake.streaming import jobs as streams
+
+    def lines(n, *rows):
+        return staged(spark, rows, T0 + dt.timedelta(days=n), 10 * n)
+
+    def drain():
+        stream = streams.staging_stream(spark, landing, files_per_trigger=9)
+        streams.start_fact_append(stream, store, str(tmp_path / "checkpoint"), T0).awaitTermination()
+
+    landing, item = str(tmp_path / "staging"), ("I1", "Widget", D1)
+    loads = lines(0, ("C7", "Old name", *item, "1", "1"), ("C8", None, *item, "2", "1")).union(
+        lines(1, ("C7", "New name", *item, "3", "1"), ("C9", None, *item, "4", "1"))).union(
+        lines(2, ("C8", "Eighth", *item, "5", "1")))
+    loads.coalesce(1).write.parquet(landing)
+    drain()
+    assert len(versions.finished_runs(spark, f"{store.root}/dim_customer")) == 1
+    assert sorted(r.invoice_no for r in store.fact().collect()) == ["1", "2", "3", "5"]
+    names = {r.cust_code: r.customer_name for r in store.dim_customer().collect()}
+    assert names == {"C7": "New name", "C8": "Eighth"}
+    counts = store.loads().orderBy("newest_line").select("staged", "loaded", "dropped").collect()
+    assert [tuple(r) for r in counts] == [(2, 2, 0), (2, 1, 1), (1, 1, 0)]
+
+    # A load without an invoice number stops the stream; the loads before it are kept.
+    faulty = lines(3, ("C7", "New name", *item, "6", "1")).union(
+        lines(4, ("C7", "New name", *item, None, "1"))).union(lines(5, ("C7", "New name", *item, "8", "1")))
+    faulty.coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="without an invoice number"):
+        drain()
+    assert sorted(r.invoice_no for r in store.fact().collect()) == ["1", "2", "3", "5", "6"]
