@@ -52,3 +52,32 @@ def test_stream_keeps_its_state_over_a_restart(spark, tiny, tmp_path):
             alerts.start_lost_customer_alerts(stream, out, checkpoint).awaitTermination()
     wanted = duck_rows(tiny, reference_sql("profitlake.streaming", "lost_customer_alerts"))
     assert canonical(sinks.read_epochs(spark, out).collect()) == canonical(wanted) and wanted
+
+
+def made_up(spark, *rows):
+    return spark.createDataFrame(rows, "customer_id long, day string, amount long").select(
+        "customer_id", F.to_date("day").alias("full_date"), F.col("amount").cast("decimal(18,4)").alias("sales_amount"))
+
+
+def test_customers_are_not_taken_group_by_group(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for month in "1234":
+        made_up(spark, (1, f"2026-0{month}-01", 4000), (None, f"2026-0{month}-20", None)).coalesce(1).write.mode(
+            "append").parquet(landing)
+    stream = spark.readStream.schema("customer_id long, full_date date, sales_amount decimal(18,4)").option(
+        "maxFilesPerTrigger", 1).parquet(landing)
+    query = alerts.start_lost_customer_alerts(stream, out, checkpoint)
+    query.awaitTermination()
+    assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
+    assert sorted(str(row.alert_date) for row in sinks.read_epochs(spark, out).collect()) == [
+        f"2026-0{month}-09" for month in "1234"]
+    assert len(list((tmp_path / "checkpoint/customers").glob("epoch=*/run=*"))) == 2
+
+
+def test_a_micro_batch_may_run_again(spark, tmp_path):
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+    alerts.take_lines(made_up(spark, (1, "2026-01-01", 2000), (2, "2026-01-02", 9000)), 0, out, state)
+    for _ in range(2):
+        alerts.take_lines(made_up(spark, (1, "2026-01-03", 1000), (None, "2026-01-20", None)), 1, out, state)
+    found = {(row.customer_id, str(row.alert_date), int(row.sales_90d)) for row in sinks.read_epochs(spark, out).collect()}
+    assert found == {(1, "2026-01-11", 3000), (2, "2026-01-10", 9000)}
