@@ -160,7 +160,9 @@ def churn_risk(fact, dim_date, train_until="2026-07-31", score_at="2026-09-30",
     train_until, score_at = to_date(train_until), to_date(score_at)
     if score_at != _month_ends(score_at.replace(day=1), score_at)[-1]:
         raise ValueError("the scoring cutoff must be a month end")
-    daily = daily_customer_sales(fact, dim_date)
+    ensure_checkpoint_dir(fact.sparkSession)
+    # Every set of examples starts from these rows, so the fact is read and summed once.
+    daily = daily_customer_sales(fact, dim_date).checkpoint()
     cuts = _month_ends(dt.date(2000, 1, 1), train_until - dt.timedelta(days=horizon))
     cuts = cuts[-train_months:]
     history = daily.where(F.col("full_date") <= F.lit(train_until))
@@ -168,11 +170,10 @@ def churn_risk(fact, dim_date, train_until="2026-07-31", score_at="2026-09-30",
                          cuts[0], cuts[-1], horizon).cache()
     past = daily.where(F.col("full_date") <= F.lit(score_at))
     current = customer_features(past, score_at, score_at, window).cache()
-    scored = current.select("customer_id")
+    scored = current
     for i, pipe in enumerate(_churn_pipelines(seed)):
-        p = (pipe.fit(train).transform(current)
-             .select("customer_id", vector_to_array("probability")[1].alias(f"p{i}")))
-        scored = scored.join(p, "customer_id")
+        kept = [name for name in scored.columns if name not in ("features", "probability")]
+        scored = pipe.fit(train).transform(scored).select(*kept, vector_to_array("probability")[1].alias(f"p{i}"))
     scores = scored.select("customer_id", ((F.col("p0") + F.col("p1") + F.col("p2")) / 3.0)
                            .alias("risk"))
     auc = None

@@ -25,6 +25,12 @@ def test_churn_uses_no_lines_after_scoring(spark, sf001):
     assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
+def test_churn_reads_the_fact_once(spark, sf001):
+    w = Warehouse(spark, sf001)
+    scores = models.churn_risk(w.fact, w.dim_date, check_from=None).scores
+    assert "FileScan" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segments_cover_every_customer_once(spark, sf001):
     df = jobs.customer_segments(spark, sf001)
     assert df.count() == df.select("customer_id").distinct().count() > 0
