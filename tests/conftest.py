@@ -4,6 +4,8 @@ import tempfile
 
 import pytest
 
+from catalogs import drop_catalog
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -41,12 +43,6 @@ def tiny():
     return data_dir("sf0.001")
 
 
-def drop_catalog(spark):
-    """Take the tables and views of the layers out of the session."""
-    for namespace in ("mart", "warehouse", "staging"):
-        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
-
-
 @pytest.fixture
 def catalog(spark):
     """For tests that create tables or views."""

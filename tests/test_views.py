@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import drop_catalog
+from catalogs import drop_catalog
 from duck import canonical
 from profitlake import jobs
 
