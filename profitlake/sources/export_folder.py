@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from profitlake.operators import versions
 from profitlake.schemas import PROFITABILITY_REPORT, ReportLayout
-from profitlake.session import scratch_path, share_library
+from profitlake.session import scratch_path, setting, share_library
 from profitlake.sources import csv_export, layouts, reports
 
 #: Encoding and byte-order mark -> the bytes of a line feed and of a carriage return.
@@ -167,7 +167,9 @@ def ingest_folder(spark: SparkSession, folder: str, csv_path: str, out_dir: str
     lines = read_export_lines(spark, exports)
     layout = layout or layouts.find_layout(lines)
     parsed = reports.classify_lines(lines, layout)
-    path = versions.write_version(parsed, out_dir or scratch_path(spark, "parsed-exports"), ["status"])
+    # A task keeps a file open for each status, so it need not sort its lines by status first.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        path = versions.write_version(parsed, out_dir or scratch_path(spark, "parsed-exports"), ["status"])
     classified = spark.read.schema(parsed.schema).parquet(path)
     accepted = reports.accepted_lines(classified)
     csv_export.write_normalized_csv(accepted, csv_path)

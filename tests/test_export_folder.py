@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duck import canonical
 from profitlake import jobs
 from profitlake.functions.parsing import parse_decimal
+from profitlake.operators import versions
 from profitlake.sources import csv_export, export_folder, reports
 
 # Made-up lines with line ends, letters and blanks in every place.
@@ -69,6 +70,28 @@ def test_folder_ingest_equals_the_landing_table(spark, tiny, tmp_path, small_ran
         assert csv_export.read_normalized_csv(spark, target).count() == run.accepted.count()
 
 
+def test_lines_are_stored_by_status_without_a_sort(spark, tmp_path, monkeypatch):
+    # Made-up lines: a banner, a sale, and one on a day that doesn't exist.
+    lines = ["From here", "A1".ljust(102) + "Jan 5, 2026", "A2".ljust(102) + "Feb 30, 2026"]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "1.txt").write_bytes("\r\n".join(["\ufeff" + lines[0], *lines[1:]]).encode("utf-16-le"))
+    name, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", versions.write_version, []
+    before = spark.conf.get(name)
+
+    def watched(*args):
+        open_files.append(int(spark.conf.get(name)))
+        return write(*args)
+
+    monkeypatch.setattr(versions, "write_version", watched)
+    run = export_folder.ingest_folder(spark, str(tmp_path / "landing"), str(tmp_path / "csv"), str(tmp_path / "parsed"))
+    stored = {p.name for p in (tmp_path / "parsed").glob("run=*/status=*")}
+    assert stored == {"status=skipped", "status=accepted", "status=rejected"}
+    # Spark sorts a task's lines unless it may keep a file open for each status.
+    assert open_files[0] >= len(stored) and spark.conf.get(name) == before
+    assert [r.cust_code for r in run.accepted.collect()] == ["A1"]
+    assert [r.line_no for r in run.rejected.collect()] == [3]
+
+
 def test_huge_exponents_are_not_expanded(spark):
     texts = {"1e-99999999": 0, "-.5E-100000": 0, "0e99999999999": 0, "0.00e+123456": 0, "1e99999999": None,
              "1e3": 1000, "5e-5": 0.0001, "4e-5": 0, "1e-0000000001": 0.1, "1e0003": 1000, "1e14": None, ".e5": None}
