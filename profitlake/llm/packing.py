@@ -93,8 +93,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
         encode = encoder(tokenizer)
         rows, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py()), end_id).astype("<u2")
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encode.each(batch["text"])):
+                ids = np.append(own, end_id).astype("<u2")
                 rows += [(doc_id, at, len(part), len(ids), part.tobytes())
                          for at in range(0, len(ids), window)
                          for part in [ids[at:at + window]]]

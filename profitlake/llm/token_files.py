@@ -185,9 +185,9 @@ def _plain_blocks(tokenizer: str, end_id: int):
         encode, end = encoder(tokenizer), np.array([end_id], "<u2")
         doc_ids, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.each(batch["text"])):
                 doc_ids.append(doc_id)
-                texts.append(np.concatenate([encode(text.as_py()), end]))
+                texts.append(np.concatenate([ids, end]))
                 held += len(texts[-1])
                 if held >= BLOCK_IDS:
                     yield block(doc_ids, texts)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -38,6 +39,33 @@ def test_remembered_pieces_give_the_same_ids(name):
         assert encode(text).tolist() == ids_of(whole, text, 0).tolist()[:-1], text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("size", [1, 3000, 1 << 20])
+def test_texts_cut_together_give_the_same_ids(name, size, monkeypatch):
+    monkeypatch.setattr(tokens, "_TEXT_BYTES", size)
+    path = tokens.tokenizer_path(name)
+    # Made-up words with runs of marks, and letters that are not composed.
+    rows = ["x"] + texts() + ["well,*** (so) it's,, a\xa0b c\u0301a, 12%% élan!? Çà\xa0 ok"] + texts(4)
+    whole, encode = Tokenizer.from_file(path), tokens.TextEncoder(path)
+    got = [ids.tolist() for ids in encode.each(pa.array(rows)[1:])]
+    assert got == [ids_of(whole, text, 0).tolist()[:-1] for text in rows[1:]]
+
+
+def test_the_model_takes_many_new_words_at_once():
+    encode, calls = tokens.TextEncoder(tokens.tokenizer_path("byte_bpe_50k.json")), []
+
+    class Model:
+        def tokenize(self, text, model=encode.pieces.model):
+            calls.append(text)
+            return model.tokenize(text)
+
+    encode.pieces.model = Model()
+    rng = random.Random(5)
+    words = {"".join(rng.choices("abcdefgé", k=9)) for _ in range(2000)}
+    encode("Start " + ", ".join(words))
+    assert len(calls) < len(words) / 20
+
+
 def test_token_files_round_trip(spark, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 500)
     rows = [(i * 3 - 40, t, "x", 0) for i, t in enumerate(texts())] + [(None, "no id", "x", 0), (2, "b", "x", 0)]
