report_layout_detection: text of exports is read without numbering its lines

Symptom: Finding the columns of exports read the stored lines twice as often as it had to.
Evidence: Both steps that look only at the text also counted the lines of every file range and joined the counts to each line, just to number lines. At sf0.1 the query read 603,484 rows in all, with 8 broadcast joins.
Fix: The counts are now attached with a left join. Every line has its range, so the rows are the same, and Spark leaves the join and its scan out where no line number is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2658 -> 1591 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.16 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 13435 -> 9256 s, shuffle 3.15 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 36.86 GB, longest task 139 -> 92 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2396 -> 2304 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.16 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -139,7 +139,8 @@ def read_export_lines(spark: SparkSession, exports: dict[str | None, list[str]])
               .select("path", "start", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("first")))
     with reports.replacing_bad_characters(spark):
         text = F.coalesce(*(F.when(F.col("encoding") == name, F.decode("bytes", name)) for name in ENCODINGS))
-        return (stored.join(F.broadcast(ranges), ["path", "start"])
+        # Every line has its range, so a left join keeps the same rows; Spark drops it for readers of the text alone.
+        return (stored.join(F.broadcast(ranges), ["path", "start"], "left")
                 .select(F.col("path").alias("source_path"), reports.base_name(F.col("path")).alias("source_file"),
                         (F.col("first") + F.col("n") + 1).alias("line_no"), text.alias("line")))
 

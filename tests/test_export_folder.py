@@ -49,6 +49,16 @@ def test_lines_are_numbered_through_all_ranges(spark, tmp_path, small_ranges):
     assert {r.source_path.rpartition("/")[0].removeprefix("file:") for r in got} == {str(path.parent)}
 
 
+def test_text_alone_is_read_without_counting_the_lines_of_ranges(spark, tmp_path):
+    (tmp_path / "1.txt").write_bytes("\ufeffone\r\ntwo".encode("utf-16-le"))
+    lines = export_folder.read_export_lines(spark, export_folder.find_exports(spark, str(tmp_path)))
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "Join" in plan(lines) and "Join" not in plan(lines.select("line"))
+
+
 @pytest.mark.parametrize("small_ranges", ["100000b"], indirect=True)
 def test_folder_ingest_equals_the_landing_table(spark, tiny, tmp_path, small_ranges):
     landing, target = tmp_path / "landing", str(tmp_path / "csv")
