report_layout_detection: columns of exports are found in one pass over their lines

Symptom: Finding where the columns stand took most of the CPU time of reading exports with moved columns.
Fix: The first title line found tells which places to look at, and one pass then counts titles and lines by their pattern of blanks there. The places are tested on the few patterns only. If another title line proves more frequent, the lines are counted again for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2658 -> 1591 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.16 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 13435 -> 9256 s, shuffle 3.15 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 36.86 GB, longest task 139 -> 92 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2396 -> 2304 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.16 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlake.functions.text import starts_with_any, strip_ws
+from profitlake.functions.text import WS_CLASS, starts_with_any, strip_ws
 from profitlake.schemas import PROFITABILITY_REPORT, ReportLayout
 
 
@@ -23,27 +23,55 @@ def title_cells(line: str) -> list[tuple[int, int]]:
     return [(cell.start() + 1, cell.end()) for cell in re.finditer(r"\S+(?: \S+)*", line)]
 
 
+def number_places(title: str, known: ReportLayout) -> dict[str, range]:
+    """Where the column of each number may start: behind the title before, up to its own.
+
+    Empty if the line ``title`` doesn't have a title for each field.
+    """
+    names, cells = [name for name, _, _ in known.fields], title_cells(title)
+    if len(cells) != len(names):
+        return {}
+    return {name: range(before + 1, first + 1) for name, (_, before), (first, _)
+            in zip(names[1:], cells, cells[1:]) if name in known.number_fields}
+
+
+def count_crossed(lines: DataFrame, known: ReportLayout, places: dict[str, range]) -> tuple[str, dict[int, int]]:
+    """The most frequent title line, and how many lines of data have a value running across each place.
+
+    Numbers leave few patterns of blanks before their titles, so lines are first counted by pattern.
+    """
+    text, line = strip_ws(F.col("line")), F.col("line")
+    data = (text != "") & ~starts_with_any(text, known.banners)
+    filled = WS_CLASS.replace("[", "[^", 1)
+    patterns = [F.when(data, F.regexp_replace(F.substring(line, between.start - 1, len(between) + 1), filled, "x"))
+                .alias(name) for name, between in places.items()]
+    alike = lines.groupBy(F.when(text.startswith(known.title_prefix), line).alias("title"), *patterns).count()
+    crossed = {place: F.substring(name, place - between.start + 1, 2) == "xx"
+               for name, between in places.items() for place in between}
+    found = alike.agg(
+        F.min(F.when(F.col("title").isNotNull(), F.struct(-F.col("count"), "title"))).alias("title"),
+        *(F.sum(F.when(both, F.col("count")).otherwise(0)).alias(str(place)) for place, both in crossed.items())).first()
+    return found.title.title, {place: found[str(place)] for place in crossed}
+
+
 def find_layout(lines: DataFrame, known: ReportLayout = PROFITABILITY_REPORT) -> ReportLayout:
     """``known`` with the field positions that the exports' ``lines`` have.
 
     All exports must share their layout; of several title lines the most frequent one
     counts.  Raises ``ValueError`` if it doesn't have a title for each field.
     """
-    text, line = strip_ws(F.col("line")), F.col("line")
-    title = (lines.where(text.startswith(known.title_prefix)).groupBy("line").count()
-             .orderBy(F.desc("count"), "line").first())
-    cells = title_cells(title.line) if title else []
-    names = [name for name, _, _ in known.fields]
+    some = lines.where(strip_ws(F.col("line")).startswith(known.title_prefix)).select("line").first()
+    title, places, crossed = some.line if some else "", None, {}
+    # Every page repeats the titles, so any of them mostly tells the places; if not, they are counted again.
+    while title and places != number_places(title, known):
+        places = number_places(title, known)
+        title, crossed = count_crossed(lines, known, places)
+    cells, names = title_cells(title), [name for name, _, _ in known.fields]
     if len(cells) != len(names):
         raise ValueError(f"the exports have {len(cells)} column titles, not {len(names)}")
 
     starts = {name: first for name, (first, _) in zip(names, cells)}
-    places = {name: range(before + 1, first + 1) for name, (_, before), (first, _)
-              in zip(names[1:], cells, cells[1:]) if name in known.number_fields}
-    data = lines.where((text != "") & ~starts_with_any(text, known.banners))
-    crossed = data.agg(*(F.count_if(F.length(strip_ws(F.substring(line, place - 1, 2))) == 2).alias(str(place))
-                         for between in places.values() for place in between)).first()
-    starts |= {name: min(between, key=lambda place: crossed[str(place)]) for name, between in places.items()}
+    starts |= {name: min(between, key=crossed.get) for name, between in places.items()}
     ends = [*list(starts.values())[1:], None]
     return replace(known, fields=tuple((name, start, end and end - start)
                                        for (name, start), end in zip(starts.items(), ends)))

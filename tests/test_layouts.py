@@ -14,6 +14,33 @@ def test_known_layout_is_found(spark, tiny):
     assert layouts.find_layout(lines) == PROFITABILITY_REPORT
 
 
+def test_lines_are_counted_once_if_all_pages_have_the_same_titles(spark, tiny, monkeypatch):
+    # A made-up rare title line comes first, then one that lacks titles.
+    lines = reports.read_report_lines(spark.read.parquet(f"{tiny}/report_files.parquet")).select("line")
+    usual = lines.where(F.col("line").startswith("Cust Code")).first().line
+    count, places = layouts.count_crossed, []
+    monkeypatch.setattr(layouts, "count_crossed", lambda *args: places.append(args[2]) or count(*args))
+    assert layouts.find_layout(lines) == PROFITABILITY_REPORT and len(places) == 1
+    for odd in (usual.replace("Quantity", "     Quantity"), "Cust Code  Customer Name"):
+        places.clear()
+        first = spark.createDataFrame([(odd,)], "line string")
+        assert layouts.find_layout(first.unionByName(lines)) == PROFITABILITY_REPORT
+        assert len(places) == 2 and places[0] != places[1]
+
+
+def test_values_are_counted_across_each_place(spark):
+    # Made-up lines, some short, blank or NULL, with several kinds of blanks.
+    lines = ["Cust Code", "Cust Code ", "Cust Code ", None, "", " \t ", "From here", "ab cd", "abcdef", " é🙂x\u00a0y", "a\tbc",
+             "abcdefghijkl", "a\u3000\u2003bcd  ef", "abcdefg\x85h", "x"]
+    places = {"price": range(2, 5), "cost": range(7, 10)}
+    title, crossed = layouts.count_crossed(spark.createDataFrame([(x,) for x in lines], "line string"),
+                                           PROFITABILITY_REPORT, places)
+    data = [x for x in lines if x and x.strip() and not x.strip().startswith(PROFITABILITY_REPORT.banners)]
+    assert title == "Cust Code "
+    assert crossed == {place: sum(len(x[place - 2:place].strip()) == 2 for x in data)
+                       for between in places.values() for place in between}
+
+
 def test_folder_with_moved_columns_gives_the_same_lines(spark, tiny, tmp_path):
     # Two blanks before each line, and seven more before the item code.
     files = spark.read.parquet(f"{tiny}/report_files.parquet")
