@@ -149,6 +149,18 @@ def test_byte_order_and_truncation(spark):
     assert (summary["/a/le.txt"].skipped, summary["/a/le.txt"].accepted) == (1, 2)
 
 
+def test_each_text_is_decoded_and_split_once(spark):
+    # Made-up exports: two lines, no text behind the mark, one line end, nothing, and no content at all.
+    mark = b"\xff\xfe"
+    rows = [("/two", mark + "a\nb".encode("utf-16-le")), ("/none", mark), ("/end", mark + b"\n\0"), ("/empty", b""),
+            ("/null", None)]
+    lines = reports.read_report_lines(spark.createDataFrame(rows, "path string, content binary"))
+    assert sorted((r.source_path, r.line_no, r.line) for r in lines.collect()) == [
+        ("/end", 1, ""), ("/two", 1, "a"), ("/two", 2, "b")]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("decode(") == plan.count("split(") == 1
+
+
 def test_number_and_date_helpers():
     assert parse_number("1e3") == (Decimal("1000.0000"), True)
     assert parse_number("NaN")[1] is False
